@@ -141,7 +141,8 @@ GROUP BY video_id, kind
 
 VALIDATE_CLIP_REQUESTS_SQL = """
 WITH latest AS (
-  SELECT video_id, arg_max(duration_us, probed_at) AS duration_us FROM videos GROUP BY video_id
+  SELECT video_id, duration_us FROM (
+    SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY probed_at DESC) AS rk FROM videos) WHERE rk = 1
 ), r AS (SELECT DISTINCT request_id, video_id, start_us, end_us FROM clip_requests)
 SELECT r.request_id, r.video_id, r.start_us, r.end_us,
        CASE WHEN l.video_id IS NULL THEN 'unknown_video'

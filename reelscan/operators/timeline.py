@@ -166,3 +166,132 @@ def frames_between(keys: DataFrame, start_us: int, end_us: int | None, bucket: i
         F.lit(0).alias("_rid"),
     )
     return frames_in_requests(keys, videos, "_rid", bucket).drop("_rid")
+
+
+# DuckDB reference SQL over the raw tables (views named after them).
+LATEST_PROBE_CTE = """
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id ORDER BY probed_at DESC) AS rk FROM videos)
+  WHERE rk = 1),
+keys AS (
+  SELECT DISTINCT video_id, frame_no, ts_us FROM frames
+  WHERE data IS NOT NULL AND width > 0 AND height > 0 AND octet_length(data) = 3 * width * height),
+ordered AS (
+  SELECT *, lag(ts_us) OVER (PARTITION BY video_id ORDER BY ts_us, frame_no) AS prev_ts,
+         lag(frame_no) OVER (PARTITION BY video_id ORDER BY ts_us, frame_no) AS prev_no
+  FROM keys),
+slots AS (
+  SELECT video_id, slot_start_us, least(slot_start_us + 30000000, duration_us) AS slot_end_us
+  FROM (SELECT video_id, duration_us, unnest(range(0, duration_us, 30000000)) AS slot_start_us
+        FROM latest WHERE duration_us > 0))
+"""
+
+VIDEO_TIME_SLOTS_SQL = "WITH " + LATEST_PROBE_CTE + "SELECT video_id, slot_start_us, slot_end_us FROM slots"
+
+SAMPLE_FRAMES_PER_SLOT_SQL = (
+    "WITH RECURSIVE "
+    + LATEST_PROBE_CTE
+    + """,
+slotted AS (
+  SELECT k.video_id, k.frame_no, k.ts_us, k.ts_us - k.ts_us % 30000000 AS slot_start_us
+  FROM keys k JOIN slots s ON s.video_id = k.video_id AND s.slot_start_us = k.ts_us - k.ts_us % 30000000
+  WHERE k.ts_us >= 0),
+o AS (SELECT *, row_number() OVER (PARTITION BY video_id, slot_start_us ORDER BY ts_us, frame_no) AS rn FROM slotted),
+nxt AS (
+  SELECT a.video_id, a.slot_start_us, a.rn, min(b.rn) AS next_rn
+  FROM o a JOIN o b ON a.video_id = b.video_id AND a.slot_start_us = b.slot_start_us
+                   AND b.ts_us >= a.ts_us + 1000000
+  GROUP BY a.video_id, a.slot_start_us, a.rn),
+pick(video_id, slot_start_us, rn) AS (
+  SELECT video_id, slot_start_us, rn FROM o WHERE rn = 1
+  UNION ALL
+  SELECT n.video_id, n.slot_start_us, n.next_rn FROM pick p
+  JOIN nxt n ON n.video_id = p.video_id AND n.slot_start_us = p.slot_start_us AND n.rn = p.rn)
+SELECT o.video_id, o.slot_start_us, o.frame_no, o.ts_us
+FROM pick JOIN o USING (video_id, slot_start_us, rn)
+"""
+)
+
+SLOT_COVERAGE_SQL = (
+    "WITH "
+    + SAMPLE_FRAMES_PER_SLOT_SQL[len("WITH RECURSIVE ") :].replace(
+        "SELECT o.video_id, o.slot_start_us, o.frame_no, o.ts_us\nFROM pick JOIN o USING (video_id, slot_start_us, rn)\n",
+        "",
+    ).rstrip()
+    + """,
+sampled AS (SELECT video_id, slot_start_us, count(*) AS n FROM pick GROUP BY ALL),
+present AS (SELECT video_id, slot_start_us, count(*) AS n, min(ts_us) AS first_ts FROM slotted GROUP BY ALL)
+SELECT s.video_id, s.slot_start_us, coalesce(p.n, 0) AS n_frames, coalesce(x.n, 0) AS n_sampled,
+       p.first_ts AS first_ts_us
+FROM slots s LEFT JOIN present p USING (video_id, slot_start_us) LEFT JOIN sampled x USING (video_id, slot_start_us)
+"""
+)
+SLOT_COVERAGE_SQL = "WITH RECURSIVE " + SLOT_COVERAGE_SQL[len("WITH ") :]
+
+FRAMES_25S_TO_35S_SQL = (
+    "WITH "
+    + LATEST_PROBE_CTE
+    + """SELECT video_id, frame_no, ts_us FROM ordered
+WHERE ts_us >= 25000000 AND (prev_ts IS NULL OR prev_ts < 35000000)
+"""
+)
+
+CLIP_FRAME_MEMBERSHIP_SQL = (
+    "WITH "
+    + LATEST_PROBE_CTE
+    + """SELECT s.video_id, s.slot_start_us AS clip_start_us, o.frame_no, o.ts_us
+FROM slots s JOIN ordered o ON o.video_id = s.video_id
+WHERE o.ts_us >= s.slot_start_us AND (o.prev_ts IS NULL OR o.prev_ts < s.slot_start_us + 30000000)
+"""
+)
+
+HALF_OPEN_CLIP_MEMBERSHIP_SQL = (
+    "WITH "
+    + LATEST_PROBE_CTE
+    + """SELECT s.video_id, s.slot_start_us AS clip_start_us, k.frame_no, k.ts_us
+FROM slots s JOIN keys k ON k.video_id = s.video_id
+WHERE k.ts_us >= s.slot_start_us AND k.ts_us < s.slot_start_us + 30000000
+"""
+)
+
+OK_REQUESTS_CTE = """,
+ok AS (
+  SELECT DISTINCT r.request_id, r.video_id, r.start_us, r.end_us FROM clip_requests r
+  JOIN (SELECT DISTINCT video_id FROM videos) v USING (video_id)
+  LEFT JOIN latest l USING (video_id)
+  WHERE r.start_us >= 0 AND (r.end_us IS NULL OR r.end_us >= r.start_us)
+    AND NOT (l.duration_us > 0 AND r.start_us >= l.duration_us))
+"""
+
+FRAMES_FOR_CLIP_REQUESTS_SQL = (
+    "WITH "
+    + LATEST_PROBE_CTE
+    + OK_REQUESTS_CTE
+    + """SELECT ok.request_id, o.video_id, o.frame_no, o.ts_us
+FROM ok JOIN ordered o ON o.video_id = ok.video_id
+WHERE o.ts_us >= ok.start_us AND (o.prev_ts IS NULL OR ok.end_us IS NULL OR o.prev_ts < ok.end_us)
+"""
+)
+
+FRAME_GAPS_SQL = (
+    "WITH "
+    + LATEST_PROBE_CTE
+    + """SELECT o.video_id, o.prev_no AS prev_frame_no, o.frame_no, o.prev_ts AS prev_ts_us, o.ts_us,
+       o.ts_us - o.prev_ts AS gap_us
+FROM ordered o JOIN latest l USING (video_id)
+WHERE l.frame_rate > 0 AND o.prev_ts IS NOT NULL AND (o.ts_us - o.prev_ts)::DOUBLE > 2000000.0 / l.frame_rate
+"""
+)
+
+DURATION_CHECK_SQL = (
+    "WITH "
+    + LATEST_PROBE_CTE
+    + """, implied AS (
+  SELECT video_id, CASE WHEN count(*) = 1 THEN max(ts_us) + 1
+                        ELSE max(ts_us) + (max(ts_us) - min(ts_us)) // (count(*) - 1) END AS d
+  FROM keys GROUP BY video_id)
+SELECT l.video_id, l.duration_us AS catalogue_duration_us, i.d AS frames_duration_us,
+       l.duration_us - i.d AS diff_us
+FROM latest l LEFT JOIN implied i USING (video_id)
+"""
+)
