@@ -41,8 +41,13 @@ def _take(batch: pa.RecordBatch, keys: Sequence[str], index: np.ndarray) -> list
     return [batch.column(k).take(idx) for k in keys]
 
 
-def hs_histogram_kernel(keys: Sequence[str], h_bins: int, s_bins: int):
-    """Kernel: rows (keys..., width, height, data) -> (keys..., bin, n), non-empty bins only."""
+def hs_histogram_kernel(keys: Sequence[str], h_bins: int, s_bins: int, with_totals: bool = False):
+    """Kernel: rows (keys..., width, height, data) -> (keys..., bin, n), non-empty bins only.
+
+    With ``with_totals`` every row also carries its image's pixel count
+    (``total``) and sum of squared bin counts (``sumsq``), the per-image terms
+    of the correlation, so no second pass over the histogram is needed.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,11 +59,14 @@ def hs_histogram_kernel(keys: Sequence[str], h_bins: int, s_bins: int):
             )
             flat = _contiguous_pixels(batch, "data")
             owner, bins, counts = px.histogram_counts(flat, n_px, h_bins, s_bins)
-            cols = _take(batch, keys, owner)
-            yield pa.RecordBatch.from_arrays(
-                cols + [pa.array(bins, pa.int32()), pa.array(counts, pa.int64())],
-                names=list(keys) + ["bin", "n"],
-            )
+            cols = _take(batch, keys, owner) + [pa.array(bins, pa.int32()), pa.array(counts, pa.int64())]
+            names = list(keys) + ["bin", "n"]
+            if with_totals:
+                sumsq = np.zeros(batch.num_rows, dtype=np.int64)
+                np.add.at(sumsq, owner, counts * counts)
+                cols += [pa.array(n_px[owner]), pa.array(sumsq[owner])]
+                names += ["total", "sumsq"]
+            yield pa.RecordBatch.from_arrays(cols, names=names)
 
     return run
 

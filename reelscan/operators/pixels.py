@@ -29,15 +29,27 @@ def _key_fields(images: DataFrame, keys: Sequence[str]) -> list[T.StructField]:
 
 
 def hs_histograms(
-    images: DataFrame, keys: Sequence[str], h_bins: int = H_BINS, s_bins: int = S_BINS
+    images: DataFrame,
+    keys: Sequence[str],
+    h_bins: int = H_BINS,
+    s_bins: int = S_BINS,
+    with_totals: bool = False,
 ) -> DataFrame:
-    """Joint hue-saturation pixel counts: one row (keys..., bin, n) per non-empty bin."""
+    """Joint hue-saturation pixel counts: one row (keys..., bin, n) per non-empty bin.
+
+    ``with_totals`` adds each image's ``total`` pixel count and ``sumsq`` (sum
+    of squared counts) to every row.
+    """
     keys = list(keys)
+    extra = [T.StructField("total", T.LongType()), T.StructField("sumsq", T.LongType())] if with_totals else []
     schema = T.StructType(
         _key_fields(images, keys)
         + [T.StructField("bin", T.IntegerType()), T.StructField("n", T.LongType())]
+        + extra
+    )
+    return _inputs(images, keys).mapInArrow(
+        kernels.hs_histogram_kernel(keys, h_bins, s_bins, with_totals), schema
     )
-    return _inputs(images, keys).mapInArrow(kernels.hs_histogram_kernel(keys, h_bins, s_bins), schema)
 
 
 def hsv_pixels(images: DataFrame, keys: Sequence[str]) -> DataFrame:

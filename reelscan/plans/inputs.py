@@ -56,8 +56,8 @@ def probe_images(spark: SparkSession, root: str, alpha: str = "drop") -> DataFra
     return read_png_images(read_table(spark, root, "probes"), keys=["query_id"], alpha=alpha)
 
 
-def probe_histograms(spark: SparkSession, root: str) -> DataFrame:
-    return pixel_ops.hs_histograms(probe_images(spark, root), ["query_id"])
+def probe_histograms(spark: SparkSession, root: str, with_totals: bool = False) -> DataFrame:
+    return pixel_ops.hs_histograms(probe_images(spark, root), ["query_id"], with_totals=with_totals)
 
 
 def readable_probe_ids(probe_hists: DataFrame) -> DataFrame:

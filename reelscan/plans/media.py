@@ -47,6 +47,7 @@ def clean_frames(spark: SparkSession, root: str) -> DataFrame:
         job_output(spark, root, "clean_frames"),
         partition_by=["video_id"],
         replace="partitions",
+        spread=[timeline.slot_start("ts_us")],
     ).select(*frame_ops.FRAME_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelscan.operators import pixels as pixel_ops
 from reelscan.operators import search as search_ops
@@ -41,9 +42,9 @@ def hsv_planes(spark: SparkSession, root: str) -> DataFrame:
     return pixel_ops.hsv_planes(inputs.clean(spark, root), ["video_id", "frame_no"])
 
 
-def sampled_histograms(spark: SparkSession, root: str) -> DataFrame:
+def sampled_histograms(spark: SparkSession, root: str, with_totals: bool = False) -> DataFrame:
     """Histogram rows of the sampled frames, carrying slot and time."""
-    return pixel_ops.hs_histograms(inputs.sampled_pixels(spark, root), SAMPLED_KEYS)
+    return pixel_ops.hs_histograms(inputs.sampled_pixels(spark, root), SAMPLED_KEYS, with_totals=with_totals)
 
 
 def build_histogram_index(spark: SparkSession, root: str) -> DataFrame:
@@ -53,12 +54,13 @@ def build_histogram_index(spark: SparkSession, root: str) -> DataFrame:
         job_output(spark, root, "histogram_index"),
         partition_by=["video_id"],
         replace="partitions",
+        spread=["slot_start_us"],
     ).select("video_id", "slot_start_us", "frame_no", "ts_us", "bin", "n")
 
 
 def _scored(spark: SparkSession, root: str, index: DataFrame | None = None):
-    hists = index if index is not None else sampled_histograms(spark, root)
-    probes = inputs.probe_histograms(spark, root)
+    hists = index if index is not None else sampled_histograms(spark, root, with_totals=True)
+    probes = inputs.probe_histograms(spark, root, with_totals=True)
     bound = inputs.probe_count(spark, root)
     scores = search_ops.score_overlapping(hists, SAMPLED_KEYS, probes, bound)
     return scores, inputs.readable_probe_ids(probes), bound
@@ -66,9 +68,9 @@ def _scored(spark: SparkSession, root: str, index: DataFrame | None = None):
 
 def frame_probe_scores(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of every sampled frame with every readable probe, disjoint pairs included."""
-    probes = inputs.probe_histograms(spark, root)
+    probes = inputs.probe_histograms(spark, root, with_totals=True)
     bound = inputs.probe_count(spark, root)
-    scores = search_ops.score_all_pairs(sampled_histograms(spark, root), SAMPLED_KEYS, probes, bound)
+    scores = search_ops.score_all_pairs(sampled_histograms(spark, root, True), SAMPLED_KEYS, probes, bound)
     return scores.select("query_id", "video_id", "frame_no", "ts_us", "score")
 
 
@@ -79,7 +81,15 @@ def search_slot_maxima(spark: SparkSession, root: str) -> DataFrame:
 
 def search_with_index(spark: SparkSession, root: str, index: DataFrame) -> DataFrame:
     """The search answered from a stored histogram index instead of decoding frames."""
-    scores, probe_ids, bound = _scored(spark, root, index.select(*SAMPLED_KEYS, "bin", "n"))
+    per_frame = Window.partitionBy("video_id", "frame_no")
+    hists = index.select(
+        *SAMPLED_KEYS,
+        "bin",
+        "n",
+        F.sum("n").over(per_frame).alias("total"),
+        F.sum(F.col("n") * F.col("n")).over(per_frame).alias("sumsq"),
+    )
+    scores, probe_ids, bound = _scored(spark, root, hists)
     return search_ops.best_per_video(
         search_ops.slot_winners(scores), inputs.videos_with_slots(spark, root), probe_ids, bound
     )
@@ -127,8 +137,8 @@ def search_image_files_by_colour(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql.window import Window
 
     images = read_png_images(read_table(spark, root, "image_files"))
-    hists = pixel_ops.hs_histograms(images, ["path"])
-    probes = inputs.probe_histograms(spark, root)
+    hists = pixel_ops.hs_histograms(images, ["path"], with_totals=True)
+    probes = inputs.probe_histograms(spark, root, with_totals=True)
     bound = inputs.probe_count(spark, root)
     scores = search_ops.score_all_pairs(hists, ["path"], probes, bound)
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("path"))
