@@ -59,8 +59,14 @@ def test_frame_probe_scores_cover_every_pair(spark, small_root):
 
 
 def _score(spark, a: dict[int, int], b: dict[int, int]) -> float:
-    fh = spark.createDataFrame([(1, k, v) for k, v in a.items()], "frame long, bin int, n long")
-    ph = spark.createDataFrame([("q", k, v) for k, v in b.items()], "query_id string, bin int, n long")
+    ta, sa = sum(a.values()), sum(v * v for v in a.values())
+    tb, sb = sum(b.values()), sum(v * v for v in b.values())
+    fh = spark.createDataFrame(
+        [(1, k, v, ta, sa) for k, v in a.items()], "frame long, bin int, n long, total long, sumsq long"
+    )
+    ph = spark.createDataFrame(
+        [("q", k, v, tb, sb) for k, v in b.items()], "query_id string, bin int, n long, total long, sumsq long"
+    )
     return search.score_all_pairs(fh, ["frame"], ph, 1).collect()[0].score
 
 
