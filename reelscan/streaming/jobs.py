@@ -278,7 +278,9 @@ def run_search_frames(spark: SparkSession, root: str, max_files: int | None = No
 
     def update(batch: DataFrame, batch_id: int) -> None:
         valid = frame_ops.valid_frames(batch).dropDuplicates(["video_id", "frame_no"])
-        slotted = timeline.frames_in_slots(valid, catalogue)
+        # Every valid frame is stored under its slot start, whether or not the
+        # catalogue has that slot now; slot existence is applied when scoring.
+        slotted = valid.withColumn("slot_start_us", timeline.slot_start("ts_us"))
         hists = pixel_ops.hs_histograms(slotted, SAMPLED_KEYS, with_totals=True)
         stored = merge_into(
             hists,
@@ -286,7 +288,10 @@ def run_search_frames(spark: SparkSession, root: str, max_files: int | None = No
             lambda df: df.dropDuplicates(["video_id", "frame_no", "bin"]),
             ["video_id", "slot_start_us"],
         )
-        touched = slotted.select("video_id", "slot_start_us").distinct()
+        live = timeline.time_slots(catalogue).select("video_id", "slot_start_us")
+        touched = slotted.select("video_id", "slot_start_us").distinct().join(
+            live, ["video_id", "slot_start_us"], "left_semi"
+        )
         slot_hists = stored.join(touched, ["video_id", "slot_start_us"], "left_semi")
         keys = slot_hists.select(*SAMPLED_KEYS).distinct()
         picked = timeline.sample_frames(keys.select("video_id", "slot_start_us", "frame_no", "ts_us"))
