@@ -39,7 +39,7 @@ def merge_into(
     checkpoint_dir(spark)
     combined = incoming
     if table_exists(spark, path):
-        stored = spark.read.parquet(path)
+        stored = spark.read.schema(incoming.schema).parquet(path)
         if partition_by:
             touched = incoming.select(*partition_by).distinct()
             stored = stored.join(touched, list(partition_by), "left_semi")
@@ -49,7 +49,7 @@ def merge_into(
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
 
 
 def keep_newest(key: Sequence[str], order: str) -> Callable[[DataFrame], DataFrame]:
