@@ -84,6 +84,36 @@ def hash_pairs(hashes: DataFrame, max_distance: int = 15, min_distance: int = 1)
     )
 
 
+# Largest number of rows of one group that a single join task pairs against the whole group.
+GROUP_SPLIT_ROWS = 4096
+
+
+def pairs_within_groups(
+    items: DataFrame, group: str, key: str, split_rows: int = GROUP_SPLIT_ROWS
+) -> DataFrame:
+    """Every unordered pair (``key``_a < ``key``_b) of rows sharing ``group``, each once.
+
+    A group of n rows yields n(n-1)/2 pairs, which the result needs; to keep a
+    hot group (a solid colour, a black frame) from landing in one task, the
+    left side of a group larger than ``split_rows`` is split into
+    ceil(n / split_rows) salted parts and the right side is copied to each part,
+    so the pair work of one group spreads over that many tasks.
+    """
+    a, b = f"{key}_a", f"{key}_b"
+    rows = items.select(group, key)
+    sizes = rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).select(
+        group, F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(split_rows))).cast("int").alias("_parts")
+    )
+    sized = rows.join(sizes, group)
+    left = sized.select(
+        group, F.col(key).alias(a), F.pmod(F.xxhash64(F.col(key)), F.col("_parts")).cast("int").alias("_salt")
+    )
+    right = sized.select(
+        group, F.col(key).alias(b), F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_salt")
+    )
+    return left.join(right, [group, "_salt"]).where(F.col(a) < F.col(b)).select(group, a, b)
+
+
 def item_pairs(items: DataFrame, key: str, max_distance: int = 15) -> DataFrame:
     """Unordered pairs of items (``key``, hash_hex, w0..w3) within ``max_distance`` bits, identical hashes included.
 
@@ -91,12 +121,7 @@ def item_pairs(items: DataFrame, key: str, max_distance: int = 15) -> DataFrame:
     """
     a, b = f"{key}_a", f"{key}_b"
     by_hash = items.select(key, "hash_hex")
-    same = (
-        by_hash.alias("x")
-        .join(by_hash.alias("y"), "hash_hex")
-        .where(F.col(f"x.{key}") < F.col(f"y.{key}"))
-        .select(F.col(f"x.{key}").alias(a), F.col(f"y.{key}").alias(b), F.lit(0).alias("distance"))
-    )
+    same = pairs_within_groups(by_hash, "hash_hex", key).select(a, b, F.lit(0).alias("distance"))
     pairs = hash_pairs(items, max_distance, 1)
     near = (
         pairs.join(by_hash.withColumnRenamed("hash_hex", "hash_a").withColumnRenamed(key, "_ka"), "hash_a")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelscan.operators.ordered import DEFAULT_BUCKET_US, first_at_or_after, rows_in_ranges
 
@@ -100,26 +101,35 @@ def clip_membership(
     """Frames of each clip c: c <= ts_us < c + slot_us, plus (by default) the first frame at or past the end.
 
     Returns (video_id, clip_start_us, frame_no, ts_us). With ``closing_frame``
-    a boundary frame belongs to both neighbouring clips.
+    a boundary frame belongs to both neighbouring clips. The closing frame of
+    clip c is the first frame of the next non-empty slot after c, found with
+    one partial aggregate (first frame per slot) and a window over one row per
+    slot, so no window ever holds a video's frames.
     """
     clips = slots.select("video_id", F.col("slot_start_us").alias("clip_start_us"))
-    inside = (
-        keys.withColumn("clip_start_us", slot_start("ts_us", slot_us))
-        .join(clips, ["video_id", "clip_start_us"])
-        .select("video_id", "clip_start_us", "frame_no", "ts_us")
-    )
+    slotted = keys.withColumn("clip_start_us", slot_start("ts_us", slot_us))
+    inside = slotted.join(clips, ["video_id", "clip_start_us"]).select("video_id", "clip_start_us", "frame_no", "ts_us")
     if not closing_frame:
         return inside
-    ends = clips.withColumn("_end", F.col("clip_start_us") + slot_us)
-    closers = closing_frames(keys, ends, ["clip_start_us"], "_end").where(F.col("close_ts_us").isNotNull())
-    return inside.unionByName(
-        closers.select(
+    firsts = slotted.groupBy("video_id", "clip_start_us").agg(F.min(F.struct("ts_us", "frame_no")).alias("first"))
+    later = (
+        Window.partitionBy("video_id")
+        .orderBy(F.col("clip_start_us").desc())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    closers = (
+        clips.withColumn("is_clip", F.lit(True))
+        .join(firsts, ["video_id", "clip_start_us"], "full")
+        .withColumn("close", F.min("first").over(later))
+        .where(F.col("is_clip") & F.col("close").isNotNull())
+        .select(
             "video_id",
             "clip_start_us",
-            F.col("close_frame_no").alias("frame_no"),
-            F.col("close_ts_us").alias("ts_us"),
+            F.col("close.frame_no").alias("frame_no"),
+            F.col("close.ts_us").alias("ts_us"),
         )
     )
+    return inside.unionByName(closers)
 
 
 def frames_in_requests(
@@ -157,15 +167,23 @@ def frames_in_requests(
     )
 
 
-def frames_between(keys: DataFrame, start_us: int, end_us: int | None, bucket: int = DEFAULT_BUCKET_US) -> DataFrame:
-    """Every video's frames from ``start_us`` through the first frame at or past ``end_us``."""
-    videos = keys.select("video_id").distinct().select(
-        "video_id",
-        F.lit(start_us).cast("long").alias("start_us"),
-        F.lit(end_us).cast("long").alias("end_us"),
-        F.lit(0).alias("_rid"),
+def frames_between(keys: DataFrame, start_us: int, end_us: int | None) -> DataFrame:
+    """Every video's frames from ``start_us`` through the first frame at or past ``end_us``.
+
+    With fixed bounds this is a range filter that reaches the Parquet scan,
+    plus each video's first frame at or past the end from one partial
+    aggregate.
+    """
+    body = keys.where(F.col("ts_us") >= start_us)
+    if end_us is None:
+        return body.select("video_id", "frame_no", "ts_us")
+    closers = (
+        keys.where(F.col("ts_us") >= max(start_us, end_us))
+        .groupBy("video_id")
+        .agg(F.min(F.struct("ts_us", "frame_no")).alias("c"))
+        .select("video_id", F.col("c.frame_no").alias("frame_no"), F.col("c.ts_us").alias("ts_us"))
     )
-    return frames_in_requests(keys, videos, "_rid", bucket).drop("_rid")
+    return body.where(F.col("ts_us") < end_us).select("video_id", "frame_no", "ts_us").unionByName(closers)
 
 
 # DuckDB reference SQL over the raw tables (views named after them).

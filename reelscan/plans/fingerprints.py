@@ -312,10 +312,8 @@ def video_pairs_shared_hashes(spark: SparkSession, root: str) -> DataFrame:
     per_video = inputs.frame_fingerprints(spark, root).select("video_id", "hash_hex").distinct()
     sizes = per_video.groupBy("video_id").agg(F.count(F.lit(1)).alias("n"))
     shared = (
-        per_video.alias("a")
-        .join(per_video.alias("b"), "hash_hex")
-        .where(F.col("a.video_id") < F.col("b.video_id"))
-        .groupBy(F.col("a.video_id").alias("video_a"), F.col("b.video_id").alias("video_b"))
+        sim_ops.pairs_within_groups(per_video, "hash_hex", "video_id")
+        .groupBy(F.col("video_id_a").alias("video_a"), F.col("video_id_b").alias("video_b"))
         .agg(F.count(F.lit(1)).alias("n_shared"))
     )
     return (

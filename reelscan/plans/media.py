@@ -252,4 +252,7 @@ def frames_for_clip_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def frames_25s_to_35s(spark: SparkSession, root: str) -> DataFrame:
     start, end = DEFAULT_RANGE_US
-    return timeline.frames_between(inputs.keys(spark, root), start, end)
+    # Valid rows, not yet de-duplicated, so the time filter reaches the scan;
+    # repeated rows are identical and removed at the end.
+    raw = frame_ops.valid_frames(read_table(spark, root, "frames")).select("video_id", "frame_no", "ts_us")
+    return timeline.frames_between(raw, start, end).dropDuplicates(["video_id", "frame_no"])

@@ -89,3 +89,13 @@ def test_connected_components_match_union_find(spark):
     e = spark.createDataFrame([(f"v{a:03d}", f"v{b:03d}") for a, b in edges], "src string, dst string")
     got = {r.id: r.component for r in connected_components(verts, e).collect()}
     assert got == {f"v{v:03d}": c for v, c in expected.items()}
+
+
+def test_salted_group_pairs_equal_all_pairs(spark):
+    rows = [("hot", f"k{i:03d}") for i in range(70)] + [("cold", f"c{i}") for i in range(3)] + [("one", "z")]
+    df = spark.createDataFrame(rows, "g string, k string")
+    got = [tuple(r) for r in similarity.pairs_within_groups(df, "g", "k", split_rows=8).collect()]
+    expected = {
+        (g, x, y) for g in ("hot", "cold", "one") for x, y in itertools.combinations(sorted(k for gg, k in rows if gg == g), 2)
+    }
+    assert len(got) == len(set(got)) and set(got) == expected
