@@ -1,0 +1,77 @@
+"""Uncompressed AVI (RIFF) writing for clips of BGR frames.
+
+An AVI with 24-bit DIB frames plays in common players without any codec
+library; it is the playable clip format when no encoder binding is present.
+"""
+
+from __future__ import annotations
+
+import struct
+
+import numpy as np
+
+
+def _chunk(fourcc: bytes, data: bytes) -> bytes:
+    pad = b"\x00" if len(data) % 2 else b""
+    return fourcc + struct.pack("<I", len(data)) + data + pad
+
+
+def _list(kind: bytes, body: bytes) -> bytes:
+    return b"LIST" + struct.pack("<I", len(body) + 4) + kind + body
+
+
+def dib_frame(bgr: bytes, width: int, height: int) -> bytes:
+    """Row-major top-down BGR bytes as a bottom-up DIB with rows padded to 4 bytes."""
+    rows = np.frombuffer(bgr, dtype=np.uint8, count=width * height * 3).reshape(height, width * 3)[::-1]
+    stride = (width * 3 + 3) & ~3
+    if stride != width * 3:
+        padded = np.zeros((height, stride), dtype=np.uint8)
+        padded[:, : width * 3] = rows
+        rows = padded
+    return rows.tobytes()
+
+
+def encode_avi(frames: list[bytes], width: int, height: int, frame_rate: float) -> bytes:
+    """A playable AVI of ``frames`` (BGR bytes, each width x height) at ``frame_rate``."""
+    rate = max(frame_rate, 1e-6)
+    scale, fps = 1000, max(1, int(round(rate * 1000)))
+    usec = int(round(1_000_000 / rate))
+    images = [dib_frame(f, width, height) for f in frames]
+    size = len(images[0]) if images else ((width * 3 + 3) & ~3) * height
+    avih = struct.pack(
+        "<IIIIIIIIII16x", usec, size * fps // scale, 0, 0x10, len(images), 0, 1, size, width, height
+    )
+    strh = struct.pack(
+        "<4s4sIHHIIIIIIIIhhhh", b"vids", b"DIB ", 0, 0, 0, 0, scale, fps, 0, len(images), size, 0xFFFFFFFF, 0,
+        0, 0, width, height,
+    )
+    strf = struct.pack("<IiiHHIIiiII", 40, width, height, 1, 24, 0, size, 0, 0, 0, 0)
+    hdrl = _list(b"hdrl", _chunk(b"avih", avih) + _list(b"strl", _chunk(b"strh", strh) + _chunk(b"strf", strf)))
+    movi_body = b""
+    index = b""
+    offset = 4
+    for img in images:
+        chunk = _chunk(b"00db", img)
+        index += b"00db" + struct.pack("<III", 0x10, offset, len(img))
+        movi_body += chunk
+        offset += len(chunk)
+    movi = _list(b"movi", movi_body)
+    body = b"AVI " + hdrl + movi + _chunk(b"idx1", index)
+    return b"RIFF" + struct.pack("<I", len(body)) + body
+
+
+def read_avi_frames(data: bytes) -> tuple[int, int, list[bytes]]:
+    """Width, height and top-down BGR frames of an AVI written by :func:`encode_avi`."""
+    strf_at = data.index(b"strf") + 8
+    width, height = struct.unpack_from("<ii", data, strf_at + 4)
+    stride = (width * 3 + 3) & ~3
+    frames = []
+    pos = data.index(b"movi") + 4
+    end = data.index(b"idx1")
+    while pos < end:
+        fourcc, n = data[pos : pos + 4], struct.unpack_from("<I", data, pos + 4)[0]
+        if fourcc == b"00db":
+            rows = np.frombuffer(data, dtype=np.uint8, count=n, offset=pos + 8).reshape(height, stride)
+            frames.append(rows[::-1, : width * 3].tobytes())
+        pos += 8 + n + (n % 2)
+    return width, height, frames
