@@ -4,7 +4,9 @@ Min-label propagation with pointer jumping: every vertex repeatedly takes the
 smallest label among itself and its neighbours, then the label of its label.
 Each round is a join and an aggregate; the labels are checkpointed to the
 shared checkpoint folder every round so lineage stays short and a lost
-executor costs at most one round. Rounds stop when no label changes.
+executor costs at most one round. Rounds stop when no label changes, with no
+cap on their number: pointer jumping halves label chains each round, so long
+paths still finish in a logarithmic number of rounds.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from reelscan.session import checkpoint_dir
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex (column ``id``) with the smallest id in its component.
 
     ``edges`` holds (src, dst) pairs of ids; direction does not matter.
@@ -25,7 +27,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = vertices.select("id", F.col("id").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels.withColumnRenamed("id", "src"), "src").select(
             F.col("dst").alias("id"), "label"
         )

@@ -72,7 +72,11 @@ def ok_requests(verdicts: DataFrame) -> DataFrame:
 
 
 def extract_ranges(
-    packets: DataFrame, ranges: DataFrame, id_col: str = "request_id", bucket: int = DEFAULT_BUCKET_US
+    packets: DataFrame,
+    ranges: DataFrame,
+    id_col: str = "request_id",
+    bucket: int = DEFAULT_BUCKET_US,
+    payload_bytes: bool = False,
 ) -> DataFrame:
     """Cut each range with its audio, stopping after the first packet of either kind at or past the end.
 
@@ -84,8 +88,12 @@ def extract_ranges(
 
     Both bounds come from bucketed nearest-packet lookups and the cut is a
     bucketed range join on seq, so a long video is never one task's work.
+    With ``payload_bytes`` each packet also carries its payload length
+    ``n_bytes`` (0 when the payload is null), taken before de-duplication so
+    the payload itself never reaches a shuffle.
     """
-    uniq = distinct_packets(packets.select("video_id", "seq", "ts_us", "kind", "is_key"))
+    extra = [F.coalesce(F.length("data"), F.lit(0)).cast("long").alias("n_bytes")] if payload_bytes else []
+    uniq = distinct_packets(packets.select("video_id", "seq", "ts_us", "kind", "is_key", *extra))
     reqs = ranges.select(id_col, "video_id", "start_us", "end_us")
     firsts = first_at_or_after(uniq, reqs, ["video_id"], [id_col], "ts_us", "start_us", F.col("seq"), bucket, "_first")
     bounds = first_at_or_after(uniq, firsts, ["video_id"], [id_col], "ts_us", "end_us", F.col("seq"), bucket, "_stop")
@@ -96,7 +104,28 @@ def extract_ranges(
         .select(id_col, "video_id", F.col("_first").alias("_lo"), F.coalesce("_stop", "_max_seq").alias("_hi"))
     )
     return rows_in_ranges(uniq, spans, ["video_id"], [id_col], "seq", "_lo", "_hi", SEQ_BUCKET).select(
-        id_col, "video_id", "seq", "ts_us", "kind", "is_key"
+        id_col, "video_id", "seq", "ts_us", "kind", "is_key", *(["n_bytes"] if payload_bytes else [])
+    )
+
+
+def clip_manifest(cut: DataFrame, id_col: str = "request_id") -> DataFrame:
+    """One row per cut range: packet span, counts by kind, key frames and payload bytes.
+
+    ``cut`` is the output of ``extract_ranges(..., payload_bytes=True)``.
+    first_ts_us and last_ts_us ignore packets without a timestamp; n_no_ts
+    counts them. A partial aggregate, so a long clip is combined map-side.
+    """
+    return cut.groupBy(id_col, "video_id").agg(
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.min("ts_us").alias("first_ts_us"),
+        F.max("ts_us").alias("last_ts_us"),
+        F.count(F.lit(1)).alias("n_packets"),
+        F.count_if(F.col("kind") == "video").alias("n_video"),
+        F.count_if(F.col("kind") == "audio").alias("n_audio"),
+        F.count_if(F.col("is_key")).alias("n_key"),
+        F.count_if(F.col("ts_us").isNull()).alias("n_no_ts"),
+        F.sum("n_bytes").cast("long").alias("n_bytes"),
     )
 
 
@@ -192,3 +221,24 @@ SELECT p.video_id, p.seq, p.ts_us, p.kind, p.is_key
 FROM b JOIN p ON p.video_id = b.video_id AND p.seq BETWEEN b.lo AND b.hi
 WHERE b.lo IS NOT NULL
 """
+
+CLIP_REQUEST_MANIFEST_SQL = """
+WITH ok AS (SELECT request_id, video_id, start_us, end_us FROM (""" + VALIDATE_CLIP_REQUESTS_SQL + """)
+            WHERE verdict = 'ok'),
+p AS (SELECT DISTINCT ON (video_id, seq) video_id, seq, ts_us, kind, is_key,
+             coalesce(octet_length(data), 0) AS n_bytes FROM packets),
+b AS (
+  SELECT ok.request_id, ok.video_id,
+         (SELECT min(seq) FROM p WHERE p.video_id = ok.video_id AND p.ts_us >= ok.start_us) AS lo,
+         coalesce((SELECT min(seq) FROM p WHERE p.video_id = ok.video_id AND p.ts_us >= ok.end_us),
+                  (SELECT max(seq) FROM p WHERE p.video_id = ok.video_id)) AS hi
+  FROM ok)
+SELECT b.request_id, p.video_id, min(p.seq) AS first_seq, max(p.seq) AS last_seq,
+       min(p.ts_us) AS first_ts_us, max(p.ts_us) AS last_ts_us, count(*) AS n_packets,
+       count(*) FILTER (WHERE p.kind = 'video') AS n_video, count(*) FILTER (WHERE p.kind = 'audio') AS n_audio,
+       count(*) FILTER (WHERE p.is_key) AS n_key, count(*) FILTER (WHERE p.ts_us IS NULL) AS n_no_ts,
+       sum(p.n_bytes)::BIGINT AS n_bytes
+FROM b JOIN p ON p.video_id = b.video_id AND p.seq BETWEEN b.lo AND b.hi
+WHERE b.lo IS NOT NULL
+GROUP BY b.request_id, p.video_id
+"""

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscan.operators.hashes import WORDS, hamming, similarity
+from reelscan.operators.search import bounded_broadcast
 
 N_BANDS = 8
 BAND_BITS = 32
@@ -84,6 +85,53 @@ def hash_pairs(hashes: DataFrame, max_distance: int = 15, min_distance: int = 1)
     )
 
 
+
+def probe_matches(
+    items: DataFrame,
+    item_keys: list[str],
+    probes: DataFrame,
+    n_probes_bound: int,
+    max_distance: int = 15,
+) -> DataFrame:
+    """Every (probe, item) pair within ``max_distance`` bits, without forming the item x probe product.
+
+    ``items`` holds (item_keys..., w0..w3) and ``probes`` (query_id, w0..w3).
+    Each item contributes its 8 exact bands; each probe contributes every band
+    value within ``max_distance div 8`` bits of its own. The probe side has at
+    most ``n_probes_bound`` x 8 x (number of masks) rows, so it is broadcast
+    under that bound and the item side is joined map-side with no shuffle.
+    A pair is kept at its first qualifying band only, so it appears once.
+    Returns (query_id, item_keys..., distance).
+    """
+    radius = max_distance // N_BANDS
+    masks = radius_masks(radius)
+    bands = F.explode(
+        F.array(*[F.struct(F.lit(j).alias("j"), band_value("", j).alias("v")) for j in range(N_BANDS)])
+    ).alias("band")
+    indexed = items.select(*item_keys, *[F.col(w).alias(f"a_{w}") for w in WORDS], bands).select(
+        *item_keys, *[f"a_{w}" for w in WORDS], F.col("band.j").alias("j"), F.col("band.v").alias("v")
+    )
+    mask_col = F.array(*[F.lit(m).cast("long") for m in masks])
+    variants = (
+        probes.select("query_id", *[F.col(w).alias(f"b_{w}") for w in WORDS], *WORDS, bands)
+        .select("query_id", *[f"b_{w}" for w in WORDS], F.col("band.j").alias("j"), F.col("band.v").alias("v0"))
+        .select(
+            "query_id",
+            *[f"b_{w}" for w in WORDS],
+            "j",
+            F.explode(F.transform(mask_col, lambda m: F.col("v0").bitwiseXOR(m))).alias("v"),
+        )
+    )
+    probe_side = bounded_broadcast(variants, n_probes_bound * N_BANDS * len(masks))
+    first_band = F.coalesce(*[F.when(_band_diff_bits(j) <= radius, F.lit(j)) for j in range(N_BANDS)])
+    return (
+        indexed.join(probe_side, ["j", "v"])
+        .withColumn("distance", hamming("a_", "b_"))
+        .where((F.col("distance") <= max_distance) & (F.col("j") == first_band))
+        .select("query_id", *item_keys, "distance")
+    )
+
+
 # Largest number of rows of one group that a single join task pairs against the whole group.
 GROUP_SPLIT_ROWS = 4096
 

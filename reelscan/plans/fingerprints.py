@@ -150,6 +150,28 @@ def frames_vs_probe_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def near_duplicate_frames_of_probes(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid frame within 15 bits of a readable probe's fingerprint, with distance and similarity.
+
+    The same pairs as ``frames_vs_probe_fingerprints`` limited to 15 bits, found
+    by the banded join: frames are scanned once against the broadcast band
+    variants of the probes, so the work grows with the frames, not with
+    frames times probes.
+    """
+    frames = inputs.frame_fingerprints(spark, root)
+    probes = inputs.probe_fingerprints(spark, root).select("query_id", *WORDS)
+    bound = inputs.probe_count(spark, root)
+    matches = sim_ops.probe_matches(frames, ["video_id", "frame_no", "ts_us"], probes, bound, 15)
+    return matches.select(
+        "query_id",
+        "video_id",
+        "frame_no",
+        "ts_us",
+        "distance",
+        hash_ops.similarity(F.col("distance")).alias("similarity"),
+    )
+
+
 def fingerprint_search_by_video(spark: SparkSession, root: str) -> DataFrame:
     """Per probe and video, the frame with the closest fingerprint (earliest, then lowest frame_no, on ties)."""
     pairs = frames_vs_probe_fingerprints(spark, root)

@@ -219,6 +219,17 @@ def extract_clip_with_audio(spark: SparkSession, root: str) -> DataFrame:
     ).select("request_id", "video_id", "seq", "ts_us", "kind", "is_key")
 
 
+def clip_request_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Per served clip request: packet span, counts by kind, key frames and payload bytes.
+
+    The same cut as ``extract_clip_with_audio``; a request whose range holds
+    no packet gets no row. Used to bill served clips and to check them
+    against the stored clip partitions.
+    """
+    cut = packet_ops.extract_ranges(read_table(spark, root, "packets"), _ok_requests(spark, root), payload_bytes=True)
+    return packet_ops.clip_manifest(cut)
+
+
 def extract_clips_25s_to_35s(spark: SparkSession, root: str) -> DataFrame:
     """The 25 s to 35 s cut with audio of every video, one clip per video named by start and source file."""
     packets = read_table(spark, root, "packets")

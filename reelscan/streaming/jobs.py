@@ -99,8 +99,9 @@ def run_validate_frames(spark: SparkSession, root: str, max_files: int | None =
 
     Two queries share the source: valid frames, de-duplicated on the key in
     the state store, go to the clean table; failing rows, with their reason
-    (unknown videos found by a join with the static catalogue), go to the
-    quarantine. Both use the exactly-once file sink.
+    (unknown videos found by a join with the static catalogue, which Spark
+    broadcasts only while its measured size is under the broadcast
+    threshold), go to the quarantine. Both use the exactly-once file sink.
     """
     ship_package(spark)
     known = read_table(spark, root, "videos").select("video_id").distinct().withColumn("known", F.lit(True))
@@ -110,7 +111,7 @@ def run_validate_frames(spark: SparkSession, root: str, max_files: int | None =
     clean = frame_ops.valid_frames(src.select(*frame_ops.FRAME_COLUMNS)).dropDuplicates(["video_id", "frame_no"])
     failing = (
         src.select("video_id", "frame_no", "ts_us", F.length("data").alias("n_bytes"), frame_ops.frame_fault().alias("fault"))
-        .join(F.broadcast(known), "video_id", "left")
+        .join(known, "video_id", "left")
         .withColumn(
             "reason",
             F.when(F.col("fault").isNotNull(), F.col("fault")).when(F.col("known").isNull(), F.lit("unknown_video")),
@@ -302,7 +303,7 @@ def run_search_frames(spark: SparkSession, root: str, max_files: int | None = No
             bound,
         )
         fresh = search_ops.slot_winners(scores).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        cleared = touched.crossJoin(F.broadcast(probe_ids)).select(
+        cleared = touched.crossJoin(search_ops.bounded_broadcast(probe_ids, bound)).select(
             "query_id",
             "video_id",
             "slot_start_us",

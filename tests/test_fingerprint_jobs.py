@@ -5,10 +5,13 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
+import pytest
 
 from reelscan.plans import fingerprints as jobs
 
 from . import oracles
+from .conftest import data_root
+from .helpers import assert_same_rows
 
 
 def test_image_file_hashes_match_per_file(spark, mid_root):
@@ -71,3 +74,13 @@ def test_compare_requests_symmetric_and_null_for_unknown(spark, mid_root):
             assert r.similarity == (256 - r.distance) / 256
         else:
             assert r.distance is None and r.similarity is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_near_duplicate_frames_of_probes_equal_filtered_product(spark, scale):
+    root = data_root(scale)
+    key = ["query_id", "video_id", "frame_no", "ts_us", "distance", "similarity"]
+    got = jobs.near_duplicate_frames_of_probes(spark, root).toPandas()
+    full = jobs.frames_vs_probe_fingerprints(spark, root).where("distance <= 15").toPandas()
+    assert len(got) == len(full) > 0
+    assert_same_rows(got, full, key)

@@ -23,6 +23,7 @@ CASES = {
     "keyframe_seek_points": (media.keyframe_seek_points, packets.KEYFRAME_SEEK_POINTS_SQL),
     "extract_clip_with_audio": (media.extract_clip_with_audio, packets.EXTRACT_CLIP_WITH_AUDIO_SQL),
     "extract_clips_25s_to_35s": (media.extract_clips_25s_to_35s, packets.EXTRACT_CLIPS_25S_TO_35S_SQL),
+    "clip_request_manifest": (media.clip_request_manifest, packets.CLIP_REQUEST_MANIFEST_SQL),
     "audit_hash_records": (fingerprints.audit_hash_records, hashes.AUDIT_HASH_RECORDS_SQL),
     "video_time_slots": (media.video_time_slots, timeline.VIDEO_TIME_SLOTS_SQL),
     "sample_frames_per_slot": (media.sample_frames_per_slot, timeline.SAMPLE_FRAMES_PER_SLOT_SQL),

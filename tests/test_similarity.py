@@ -99,3 +99,30 @@ def test_salted_group_pairs_equal_all_pairs(spark):
         (g, x, y) for g in ("hot", "cold", "one") for x, y in itertools.combinations(sorted(k for gg, k in rows if gg == g), 2)
     }
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+def test_probe_matches_equal_brute_force(spark):
+    bits = _planted(5, n_base=12, per=4)
+    rows = _hash_rows(bits)
+    # Frames repeat some hashes, as static scenes do; probes are near copies of a few of them.
+    frames = [(i % 7, i, *rows[i % len(rows)][1:]) for i in range(len(rows) + 20)]
+    rng = np.random.default_rng(9)
+    probe_bits = []
+    for k, src in enumerate((0, 3, 12, 40)):
+        b = bits[src].copy()
+        b[rng.choice(256, size=k * 4, replace=False)] ^= 1
+        probe_bits.append(b)
+    probe_bits.append(np.zeros(256, dtype=np.uint8))
+    probes = [(f"q{k}", *_hash_rows(np.array([b]))[0][1:]) for k, b in enumerate(probe_bits)]
+    fdf = spark.createDataFrame(frames, "video_id long, frame_no long, w0 long, w1 long, w2 long, w3 long")
+    pdf = spark.createDataFrame(probes, "query_id string, w0 long, w1 long, w2 long, w3 long")
+    expected = set()
+    for vid, fno, *_ in frames:
+        fb = bits[fno % len(rows)]
+        for k, pb in enumerate(probe_bits):
+            d = int((fb != pb).sum())
+            if d <= 15:
+                expected.add((f"q{k}", vid, fno, d))
+    got = [tuple(r) for r in similarity.probe_matches(fdf, ["video_id", "frame_no"], pdf, len(probes), 15).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == expected
