@@ -246,3 +246,36 @@ def png_decode_kernel(keys: Sequence[str], alpha: str):
             )
 
     return run
+
+
+def spark_image_kernel(keys: Sequence[str], alpha: str):
+    """Kernel: rows of Spark's image source (keys..., width, height, channels, data) -> BGR rows.
+
+    Spark stores gray images as one byte per pixel, colour as B, G, R and
+    transparent images as B, G, R, A; each is brought to three-channel BGR with
+    the same alpha rule as PNG decoding.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            widths = batch.column("width").to_numpy(zero_copy_only=False)
+            heights = batch.column("height").to_numpy(zero_copy_only=False)
+            chans = batch.column("channels").to_numpy(zero_copy_only=False)
+            data, offsets = binary_bytes(batch.column("data"))
+            out = []
+            for i in range(batch.num_rows):
+                w, h, c = int(widths[i]), int(heights[i]), int(chans[i])
+                pix = data[offsets[i] : offsets[i] + w * h * c].reshape(h, w, c)
+                # to_bgr takes R, G, B(, A) order; Spark's rows are B, G, R(, A).
+                if c >= 3:
+                    pix = np.concatenate([pix[:, :, 2::-1], pix[:, :, 3:]], axis=2)
+                out.append(to_bgr(pix, alpha).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(k) for k in keys]
+                + [batch.column("width"), batch.column("height"), batch.column("channels"), pa.array(out, pa.binary())],
+                names=list(keys) + ["width", "height", "channels", "data"],
+            )
+
+    return run

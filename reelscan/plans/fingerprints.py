@@ -119,6 +119,16 @@ def verify_imported_hashes(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def fingerprint_image_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """(path, hash_hex, w0..w3) of every image file under ``folder`` that Spark's image source decodes.
+
+    The folder counterpart of ``fingerprint_image_files``: files stay in
+    storage and are listed, read and decoded by the JVM (PNG, JPEG, BMP, GIF),
+    alpha composited onto black, then hashed in the same batch kernel.
+    """
+    return pixel_ops.fingerprints(image_src.read_image_folder(spark, folder, alpha="black"), ["path"])
+
+
 def compare_image_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Share of equal bits for each comparison request; null when either file is missing or unreadable."""
     reqs = read_table(spark, root, "compare_requests").select("request_id", "left_path", "right_path").dropDuplicates(

@@ -1,14 +1,15 @@
-"""Still images held as file rows: PNG decoding to BGR pixel rows and the quarantine of unreadable files."""
+"""Still images: PNG file rows decoded to BGR pixel rows, the quarantine of unreadable files, and
+folders of image files in any format Spark's image source reads."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelscan.functions.kernels import png_decode_kernel
+from reelscan.functions.kernels import png_decode_kernel, spark_image_kernel
 from reelscan.session import ship_package
 
 DECODED_FIELDS = [
@@ -52,3 +53,29 @@ def image_file_quarantine(files: DataFrame) -> DataFrame:
     """Unreadable image files with the first failing reason: empty, not_png, unsupported or corrupt."""
     decoded = decode_images(files, ["path", "length"])
     return decoded.where(F.col("reason").isNotNull()).select("path", "length", "reason")
+
+
+def read_image_folder(spark: SparkSession, path: str, alpha: str = "drop", recursive: bool = True) -> DataFrame:
+    """Readable image files under ``path`` (PNG, JPEG, BMP, GIF) as rows (path, width, height, channels, data).
+
+    Files are listed and decoded by Spark's image data source on the JVM, one
+    task per file split; files it cannot decode are dropped. The 1-, 3- and
+    4-channel rows it yields are brought to BGR in an Arrow batch kernel.
+    ``path`` is the file's URI as Spark lists it.
+    """
+    ship_package(spark)
+    raw = (
+        spark.read.format("image")
+        .option("dropInvalid", True)
+        .option("recursiveFileLookup", str(recursive).lower())
+        .load(path)
+        .select(
+            F.col("image.origin").alias("path"),
+            F.col("image.width").alias("width"),
+            F.col("image.height").alias("height"),
+            F.col("image.nChannels").alias("channels"),
+            F.col("image.data").alias("data"),
+        )
+    )
+    schema = T.StructType([T.StructField("path", T.StringType())] + DECODED_FIELDS[:4])
+    return raw.mapInArrow(spark_image_kernel(["path"], alpha), schema)
