@@ -84,3 +84,23 @@ def test_near_duplicate_frames_of_probes_equal_filtered_product(spark, scale):
     full = jobs.frames_vs_probe_fingerprints(spark, root).where("distance <= 15").toPandas()
     assert len(got) == len(full) > 0
     assert_same_rows(got, full, key)
+
+
+def test_video_pairs_near_footage_equal_brute_force(spark):
+    from reelscan.plans import inputs
+
+    root = data_root("odd")
+    got = jobs.video_pairs_near_footage(spark, root).collect()
+    f = inputs.frame_fingerprints(spark, root).select("video_id", "hash_hex").distinct().toPandas()
+    sets = {v: sorted(g.hash_hex) for v, g in f.groupby("video_id")}
+    bits = {h: np.unpackbits(np.frombuffer(bytes.fromhex(h), np.uint8)) for h in f.hash_hex.unique()}
+    expected = {}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        d = (np.array([bits[h] for h in sets[a]])[:, None, :] != np.array([bits[h] for h in sets[b]])[None, :, :]).sum(2)
+        close = d <= 8
+        if close.any():
+            expected[(a, b)] = (len(sets[a]), len(sets[b]), int(close.any(1).sum()), int(close.any(0).sum()), int(d.min()))
+    actual = {(r.video_a, r.video_b): (r.n_a, r.n_b, r.n_near_a, r.n_near_b, r.min_distance) for r in got}
+    assert actual == expected and len(actual) > 0
+    for r in got:
+        assert r.coverage_a == r.n_near_a / r.n_a and r.coverage_b == r.n_near_b / r.n_b
