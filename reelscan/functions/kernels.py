@@ -279,3 +279,70 @@ def spark_image_kernel(keys: Sequence[str], alpha: str):
             )
 
     return run
+
+
+# Frames scored together in one matrix product; bounds the dense block to CHUNK x bins x 8 bytes.
+SCORE_CHUNK_ROWS = 256
+
+
+def probe_score_kernel(
+    keys: Sequence[str],
+    probe_ids: Sequence[str],
+    probe_counts: np.ndarray,
+    h_bins: int,
+    s_bins: int,
+    all_pairs: bool,
+):
+    """Kernel: rows (keys..., width, height, data) -> (keys..., query_id, score) against a fixed probe set.
+
+    ``probe_counts`` is the dense (n_probes, h_bins * s_bins) count matrix of
+    the probes. Each frame's histogram is built densely for a chunk of rows and
+    multiplied with it, so the dot products of every (frame, probe) pair come
+    from one matrix product. Counts and their products are integers below
+    2**53, so the float64 product is exact. The score is the Pearson
+    correlation from the integer sums, in the same operation order as the
+    column expression ``correlation``; 1.0 where a variance is zero. Without
+    ``all_pairs`` only pairs sharing a non-empty bin (dot product > 0) are kept.
+    """
+    n_bins = h_bins * s_bins
+    probes = probe_counts.astype(np.float64)
+    sb = probe_counts.sum(axis=1).astype(np.int64)
+    sbb = (probe_counts.astype(np.int64) ** 2).sum(axis=1)
+    den_b = (n_bins * sbb - sb * sb).astype(np.float64)
+    qids = np.array(list(probe_ids), dtype=object)
+    n_p = len(qids)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, SCORE_CHUNK_ROWS):
+                chunk = batch.slice(start, SCORE_CHUNK_ROWS)
+                n = chunk.num_rows
+                n_px = (
+                    chunk.column("width").to_numpy(zero_copy_only=False).astype(np.int64)
+                    * chunk.column("height").to_numpy(zero_copy_only=False).astype(np.int64)
+                )
+                owner, bins, counts = px.histogram_counts(_contiguous_pixels(chunk, "data"), n_px, h_bins, s_bins)
+                dense = np.zeros((n, n_bins), dtype=np.float64)
+                dense[owner, bins] = counts
+                sab = (dense @ probes.T).astype(np.int64)
+                saa = np.zeros(n, dtype=np.int64)
+                np.add.at(saa, owner, counts * counts)
+                sa = n_px
+                num = (n_bins * sab - sa[:, None] * sb[None, :]).astype(np.float64)
+                den_a = (n_bins * saa - sa * sa).astype(np.float64)
+                den = den_a[:, None] * den_b[None, :]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    score = np.where(den == 0, 1.0, num / np.sqrt(den))
+                if all_pairs:
+                    rows, cols = np.divmod(np.arange(n * n_p), n_p)
+                else:
+                    rows, cols = np.nonzero(sab > 0)
+                if len(rows) == 0:
+                    continue
+                yield pa.RecordBatch.from_arrays(
+                    _take(chunk, keys, rows)
+                    + [pa.array(qids[cols], pa.string()), pa.array(score[rows, cols], pa.float64())],
+                    names=list(keys) + ["query_id", "score"],
+                )
+
+    return run

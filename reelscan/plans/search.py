@@ -59,10 +59,13 @@ def build_histogram_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, root: str, index: DataFrame | None = None):
-    hists = index if index is not None else sampled_histograms(spark, root, with_totals=True)
+    """Scores of sampled frames sharing a bin with a probe, from pixels or from a stored histogram index."""
     probes = inputs.probe_histograms(spark, root, with_totals=True)
     bound = inputs.probe_count(spark, root)
-    scores = search_ops.score_overlapping(hists, SAMPLED_KEYS, probes, bound)
+    if index is not None:
+        scores = search_ops.score_overlapping(index, SAMPLED_KEYS, probes, bound)
+    else:
+        scores = search_ops.score_images(inputs.sampled_pixels(spark, root), SAMPLED_KEYS, probes, bound)
     return scores, inputs.readable_probe_ids(probes), bound
 
 
@@ -70,7 +73,7 @@ def frame_probe_scores(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of every sampled frame with every readable probe, disjoint pairs included."""
     probes = inputs.probe_histograms(spark, root, with_totals=True)
     bound = inputs.probe_count(spark, root)
-    scores = search_ops.score_all_pairs(sampled_histograms(spark, root, True), SAMPLED_KEYS, probes, bound)
+    scores = search_ops.score_images(inputs.sampled_pixels(spark, root), SAMPLED_KEYS, probes, bound, all_pairs=True)
     return scores.select("query_id", "video_id", "frame_no", "ts_us", "score")
 
 
@@ -137,10 +140,9 @@ def search_image_files_by_colour(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql.window import Window
 
     images = read_png_images(read_table(spark, root, "image_files"))
-    hists = pixel_ops.hs_histograms(images, ["path"], with_totals=True)
     probes = inputs.probe_histograms(spark, root, with_totals=True)
     bound = inputs.probe_count(spark, root)
-    scores = search_ops.score_all_pairs(hists, ["path"], probes, bound)
+    scores = search_ops.score_images(images, ["path"], probes, bound, all_pairs=True)
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("path"))
     return (
         scores.withColumn("rank", F.row_number().over(w))

@@ -86,13 +86,28 @@ def test_result_does_not_depend_on_partitioning(spark, small_root):
     assert_same_rows(one, seven)
 
 
-def test_search_plan_broadcasts_probe_side(spark, small_root):
+def test_search_plan_scores_frames_without_a_join(spark, small_root):
     scores, _, _ = jobs._scored(spark, small_root)
     plan = scores._jdf.queryExecution().executedPlan().toString()
-    assert "Broadcast" in plan
+    assert "MapInArrow" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("all_pairs", [False, True])
+def test_matrix_scores_equal_joined_histogram_scores(spark, small_root, all_pairs):
+    from reelscan.plans import inputs
+
+    pixels = inputs.sampled_pixels(spark, small_root)
+    probes = inputs.probe_histograms(spark, small_root, with_totals=True)
+    bound = inputs.probe_count(spark, small_root)
+    matrix = search.score_images(pixels, jobs.SAMPLED_KEYS, probes, bound, all_pairs)
+    joined = search.score_images(pixels, jobs.SAMPLED_KEYS, probes, bound, all_pairs, limit=0)
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    a = {(r.query_id, r.video_id, r.frame_no): r.score for r in matrix.collect()}
+    b = {(r.query_id, r.video_id, r.frame_no): r.score for r in joined.collect()}
+    assert a == b and len(a) > 0
+
+
 def test_stored_index_gives_the_same_search(spark, small_root):
     index = jobs.build_histogram_index(spark, small_root)
     assert_same_rows(
