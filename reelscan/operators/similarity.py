@@ -15,6 +15,7 @@ candidate pairs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -51,25 +52,36 @@ def _band_diff_bits(j: int) -> Column:
     return F.bit_count(F.shiftrightunsigned(word, BAND_BITS * (j % 2)).bitwiseAND(F.lit(BAND_MASK)))
 
 
-def hash_pairs(hashes: DataFrame, max_distance: int = 15, min_distance: int = 1) -> DataFrame:
+def hash_pairs(
+    hashes: DataFrame, max_distance: int = 15, min_distance: int = 1, payload: Sequence[str] = ()
+) -> DataFrame:
     """Unordered pairs of different hashes with ``min_distance..max_distance`` differing bits.
 
-    ``hashes`` holds (hash_hex, w0..w3); duplicates are removed first. Returns
-    (hash_a, hash_b, distance) with hash_a < hash_b as text, each pair once.
+    ``hashes`` holds (hash_hex, w0..w3, payload...); duplicates of a hash are
+    removed first (pass one row per hash when ``payload`` differs between
+    copies). Returns (hash_a, hash_b, distance) with hash_a < hash_b as text,
+    each pair once, plus each payload column p of both sides as p_a and p_b.
     """
+    payload = list(payload)
     radius = max_distance // N_BANDS
-    uniq = hashes.select("hash_hex", *WORDS).dropDuplicates(["hash_hex"])
+    uniq = hashes.select("hash_hex", *WORDS, *payload).dropDuplicates(["hash_hex"])
     bands = uniq.select(
         "hash_hex",
+        *payload,
         *WORDS,
         F.explode(F.array(*[F.struct(F.lit(j).alias("j"), band_value("", j).alias("v")) for j in range(N_BANDS)])).alias("band"),
-    ).select("hash_hex", *WORDS, F.col("band.j").alias("j"), F.col("band.v").alias("v"))
+    ).select("hash_hex", *payload, *WORDS, F.col("band.j").alias("j"), F.col("band.v").alias("v"))
     index = bands.select(
-        F.col("hash_hex").alias("b_hash"), *[F.col(w).alias(f"b_{w}") for w in WORDS], "j", "v"
+        F.col("hash_hex").alias("b_hash"),
+        *[F.col(p).alias(f"{p}_b") for p in payload],
+        *[F.col(w).alias(f"b_{w}") for w in WORDS],
+        "j",
+        "v",
     )
     masks = F.array(*[F.lit(m).cast("long") for m in radius_masks(radius)])
     probes = bands.select(
         F.col("hash_hex").alias("a_hash"),
+        *[F.col(p).alias(f"{p}_a") for p in payload],
         *[F.col(w).alias(f"a_{w}") for w in WORDS],
         "j",
         F.explode(F.transform(masks, lambda m: F.col("v").bitwiseXOR(m))).alias("v"),
@@ -81,7 +93,12 @@ def hash_pairs(hashes: DataFrame, max_distance: int = 15, min_distance: int = 1)
         .withColumn("distance", hamming("a_", "b_"))
         .where((F.col("distance") >= min_distance) & (F.col("distance") <= max_distance))
         .where(F.col("j") == first_band)
-        .select(F.col("a_hash").alias("hash_a"), F.col("b_hash").alias("hash_b"), "distance")
+        .select(
+            F.col("a_hash").alias("hash_a"),
+            F.col("b_hash").alias("hash_b"),
+            "distance",
+            *[c for p in payload for c in (f"{p}_a", f"{p}_b")],
+        )
     )
 
 

@@ -252,14 +252,17 @@ def similar_image_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _frame_hash_pairs(spark: SparkSession, root: str, max_distance: int) -> DataFrame:
+    """Near pairs of distinct frame hashes with the number of frames carrying each.
+
+    Frames are counted per hash in one partial aggregation, and the count rides
+    through the banded join with its hash, so no join brings it back afterwards.
+    """
     fps = inputs.frame_fingerprints(spark, root)
-    pairs = sim_ops.hash_pairs(fps, max_distance, 1)
-    counts = sim_ops.hash_counts(fps)
-    return (
-        pairs.join(counts.select(F.col("hash_hex").alias("hash_a"), F.col("n").alias("n_a")), "hash_a")
-        .join(counts.select(F.col("hash_hex").alias("hash_b"), F.col("n").alias("n_b")), "hash_b")
-        .select("hash_a", "hash_b", "distance", "n_a", "n_b")
+    per_hash = fps.groupBy("hash_hex").agg(
+        *[F.first(w).alias(w) for w in WORDS], F.count(F.lit(1)).alias("n")
     )
+    pairs = sim_ops.hash_pairs(per_hash, max_distance, 1, payload=["n"])
+    return pairs.select("hash_a", "hash_b", "distance", "n_a", "n_b")
 
 
 def similar_frame_hashes(spark: SparkSession, root: str) -> DataFrame:

@@ -104,3 +104,19 @@ def test_video_pairs_near_footage_equal_brute_force(spark):
     assert actual == expected and len(actual) > 0
     for r in got:
         assert r.coverage_a == r.n_near_a / r.n_a and r.coverage_b == r.n_near_b / r.n_b
+
+
+def test_similar_frame_hashes_carry_frame_counts(spark):
+    from reelscan.plans import inputs
+
+    root = data_root("odd")
+    f = inputs.frame_fingerprints(spark, root).select("hash_hex").toPandas()
+    counts = f.hash_hex.value_counts().to_dict()
+    bits = {h: np.unpackbits(np.frombuffer(bytes.fromhex(h), np.uint8)) for h in counts}
+    expected = set()
+    for a, b in itertools.combinations(sorted(counts), 2):
+        d = int((bits[a] != bits[b]).sum())
+        if 1 <= d <= 15:
+            expected.add((a, b, d, counts[a], counts[b]))
+    got = {tuple(r) for r in jobs.similar_frame_hashes(spark, root).collect()}
+    assert got == expected and len(got) > 0
