@@ -20,6 +20,9 @@ GRAM = 64
 # Surroundings of one anchor that a single task sorts; the windows of more crowded anchors meet by their hash instead.
 SORTED_TOGETHER = 4096
 
+# Contexts gathered before they are sorted, anchor by anchor; the last anchor waits for its other contexts.
+ROWS_SORTED = 5000
+
 _RUNS = "doc_id long, text_key int, start int, count int"
 _CONTEXTS = f"anchor long, {_RUNS}, whole long, data binary"
 
@@ -86,10 +89,11 @@ def _sort_contexts(contexts: DataFrame, length: int, gram: int) -> DataFrame:
             if not len(anchors):
                 continue
             whole = int(np.searchsorted(anchors, anchors[-1]))  # rows before the last anchor, which may go on
-            if whole or (waiting and waiting[-1].column(0)[0].as_py() != anchors[-1]):
+            ended = whole or (waiting and waiting[-1].column(0)[-1].as_py() != anchors[-1])
+            if ended and sum(map(len, waiting)) + whole >= ROWS_SORTED:
                 yield runs(pa.Table.from_batches([*waiting, batch.slice(0, whole)]))
-                waiting = []
-            waiting.append(batch.slice(whole))
+                waiting, batch = [], batch.slice(whole)
+            waiting.append(batch)
         if waiting:
             yield runs(pa.Table.from_batches(waiting))
 

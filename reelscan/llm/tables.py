@@ -10,8 +10,16 @@ from pyspark.sql import functions as F
 from reelscan.session import checkpoint_dir
 
 
+# Rows handed to Python at a time: documents are long, and a worker holds a few such batches.
+TEXTS_PER_BATCH = 1000
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
-    """(doc_id, text_key, text): ``text_key`` tells rows apart that repeat a ``doc_id`` with another text."""
+    """(doc_id, text_key, text): ``text_key`` tells rows apart that repeat a ``doc_id`` with another text.
+
+    Sets the session's Arrow batch size to suit long texts.
+    """
+    documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), F.col("text").cast("string").alias("text")
     )
