@@ -72,8 +72,7 @@ def repeated_stretches(stretches: DataFrame) -> DataFrame:
     wholes = repeated.groupBy("anchor", "whole").agg(F.count("*").alias("copies"), F.min(place()).alias("earliest"))
     contexts = wholes.groupBy("anchor").agg(F.count("*").alias("contexts"))
     return (
-        repeated.join(wholes, ["anchor", "whole"])
-        .join(contexts, "anchor")
+        repeated.join(wholes.join(contexts, "anchor"), ["anchor", "whole"])
         .withColumn("first", place().eqNullSafe(F.col("earliest")))
         .drop("earliest")
     )
@@ -81,9 +80,10 @@ def repeated_stretches(stretches: DataFrame) -> DataFrame:
 
 def with_places(texts: DataFrame, places: DataFrame, fields: list[str]) -> DataFrame:
     """Every text with the array ``places`` of its rows in ``places`` (null if it has none)."""
-    of_text = places.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*fields)).alias("places"))
-    same = texts["doc_id"].eqNullSafe(of_text["doc_id"]) & (texts["text_key"] == of_text["text_key"])
-    return texts.join(of_text, same, "left").select(texts["doc_id"], texts["text_key"], texts["text"], "places")
+    owner = [F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text")]
+    of_text = places.groupBy(*owner).agg(F.collect_list(F.struct(*fields)).alias("places"))
+    same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("text_key") == F.col("in_text"))
+    return texts.join(of_text, same, "left").select("doc_id", "text_key", "text", "places")
 
 
 def merged_runs(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
