@@ -166,6 +166,17 @@ def link_similar_documents(documents: DataFrame, words: int = 5, percent: int =
     )
 
 
+def keep_one_of_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The documents, all columns kept, with one row left of each group of similar ones: that of the smallest doc_id.
+
+    Rows with a null doc_id can't be linked and stay.
+    """
+    linked = link_similar_documents(documents, words, percent)
+    first = linked.where("doc_id = component_id").select("doc_id").distinct()
+    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.unionByName(documents.where("doc_id IS NULL"))
+
+
 def similar_document_components(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its component of 85 % similar documents, by four-word shingles."""
     return link_similar_documents(read_table(spark, root, "documents"), words=4, percent=85)
