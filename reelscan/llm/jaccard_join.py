@@ -1,12 +1,14 @@
 """Linking documents whose sets of word n-grams are similar, through a token-group matrix.
 
 1. Documents with equal n-gram sets become one node, their smallest doc_id.
-2. Minhash bands deal nodes into buckets; each node is compared with the first
-   node of its buckets, and the links found partition similar nodes into groups.
-3. Where a bucket still holds several groups, the matrix of n-grams against
-   groups bounds how much a node can share with any member of another group.
-   Only groups that reach the needed overlap are opened, and their members
-   compared.
+2. Minhash bands deal nodes into buckets; each node is compared with the most
+   central node of each of its buckets, and the links found partition similar
+   nodes into groups.
+3. Where a bucket still holds several groups, nodes that share too few n-grams
+   with all others together are set aside. For the rest, the matrix of n-grams
+   against groups bounds how much a node can share with any member of another
+   group. Only groups that reach the needed overlap are opened, and their
+   members compared.
 
 The bands are as many as it takes for a pair at the threshold to be missed
 with a chance below ``MISS``; every link returned is exact.
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelscan.llm import rolling
@@ -115,18 +117,29 @@ def _grams_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return texts.join(ids.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "text").mapInArrow(scan, "id long, gram long")
 
 
+def _may_link(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough if they share no more than ``shared`` n-grams."""
+    return shared * (100 + percent) >= percent * (size + F.greatest(other_size, size * percent / 100))
+
+
 def _open_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """(src, dst) pairs to compare: nodes and members of another group in their bucket which may be similar enough."""
     members = buckets.join(groups, "id")
-    mixed = members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    members = stored(members.join(mixed.select("band"), "band"), "mixed-buckets")
-    in_bucket = members.select("band", "component").distinct().withColumnRenamed("component", "other")
-    asked = stored(members.join(in_bucket, "band").where("component > other").select("id", "other").distinct(), "asked-groups")
-    grams = stored(_grams_of(texts, members.select("id").distinct(), words), "group-grams")
+    mixed = members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("size").alias("least")).where("lo < hi")
+    members = stored(members.join(mixed.select("band", "least"), "band"), "mixed-buckets")
+    nodes = members.groupBy("id").agg(F.first("size").alias("size"), F.first("component").alias("component"), F.min("least").alias("least"))
+    grams = stored(_grams_of(texts, nodes.select("id"), words), "group-grams")
+    common = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    known = grams.join(common, "gram").groupBy("id").agg(F.count("*").alias("shared")).join(nodes, "id")
+    open_nodes = stored(known.where(_may_link(F.col("shared"), F.col("size"), F.col("least"), percent)).select("id"), "open-nodes")
+    members = stored(members.join(open_nodes, "id"), "open-members")
+    grams = grams.join(open_nodes, "id").join(common, "gram")
+
+    of_group = members.groupBy("band", F.col("component").alias("other")).agg(F.min("size").alias("other_size"))
+    asked = members.join(of_group, "band").where("component > other").groupBy("id", "size", "other").agg(F.min("other_size").alias("other_size"))
     matrix = grams.join(groups, "id").select(F.col("component").alias("other"), "gram").distinct()
-    sizes = grams.groupBy("id").agg(F.count("*").alias("size"))
-    overlap = asked.join(grams, "id").join(matrix, ["other", "gram"]).groupBy("id", "other").agg(F.count("*").alias("shared"))
-    qualified = overlap.join(sizes, "id").where(F.col("shared") * 100 >= F.col("size") * percent).select("id", "other")
+    overlap = asked.join(grams, "id").join(matrix, ["other", "gram"]).groupBy("id", "size", "other", "other_size").agg(F.count("*").alias("shared"))
+    qualified = overlap.where(_may_link(F.col("shared"), F.col("size"), F.col("other_size"), percent)).select("id", "other")
     partners = members.select("band", F.col("id").alias("dst"), F.col("component").alias("other"))
     return (
         members.select("band", "id").join(qualified, "id").join(partners, ["band", "other"]).select(F.col("id").alias("src"), "dst").distinct()
@@ -146,15 +159,18 @@ def link_similar_documents(documents: DataFrame, words: int = 5, percent: int =
     texts = keyed_texts(documents)
     signed = stored(_signatures(texts, words, band_count(percent)), "signatures")
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    nodes = stored(linkable.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "nodes")
-    dealt = nodes.select("id", F.explode("bands").alias("band"))
-    shared = dealt.groupBy("band").agg(F.count("*").alias("n"), F.min("id").alias("leader")).where("n > 1").drop("n")
+    of_set = linkable.groupBy("set_key").agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"))
+    nodes = stored(of_set, "nodes")
+    dealt = nodes.select("id", "size", F.explode("bands").alias("band"))
+    shared = dealt.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = stored(dealt.join(shared, "band"), "buckets")
-    to_leader = buckets.where("id <> leader").select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
+    central = buckets.groupBy("id").agg(F.sum("n").alias("met"))
+    leaders = buckets.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("leader"))
+    to_leader = buckets.join(leaders, "band").where("id <> leader").select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
     links = stored(_links(to_leader, texts, words, percent), "leader-links")
     bucketed = buckets.select("id").distinct()
     groups = connected_components(bucketed, links)
-    opened = _open_groups(buckets.select("id", "band"), groups, texts, words, percent)
+    opened = _open_groups(buckets.select("id", "size", "band"), groups, texts, words, percent)
     more = stored(_links(opened, texts, words, percent), "group-links")
     if not more.isEmpty():
         groups = connected_components(bucketed, links.unionByName(more))
