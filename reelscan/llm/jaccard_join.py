@@ -8,7 +8,7 @@
    with all others together are set aside. For the rest, the matrix of n-grams
    against groups bounds how much a node can share with any member of another
    group. Only groups that reach the needed overlap are opened, and their
-   members compared.
+   members compared; a group of one is opened at once.
 
 The bands are as many as it takes for a pair at the threshold to be missed
 with a chance below ``MISS``; every link returned is exact.
@@ -137,13 +137,14 @@ def _open_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, words:
 
     of_group = members.groupBy("band", F.col("component").alias("other")).agg(F.min("size").alias("other_size"))
     asked = members.join(of_group, "band").where("component > other").groupBy("id", "size", "other").agg(F.min("other_size").alias("other_size"))
+    alone = members.groupBy(F.col("component").alias("other")).agg(F.min("id").alias("dst"), (F.min("id") == F.max("id")).alias("alone"))
+    asked = stored(asked.join(alone, "other"), "asked-groups")
     matrix = grams.join(groups, "id").select(F.col("component").alias("other"), "gram").distinct()
-    overlap = asked.join(grams, "id").join(matrix, ["other", "gram"]).groupBy("id", "size", "other", "other_size").agg(F.count("*").alias("shared"))
+    overlap = asked.where("NOT alone").join(grams, "id").join(matrix, ["other", "gram"]).groupBy("id", "size", "other", "other_size").agg(F.count("*").alias("shared"))
     qualified = overlap.where(_may_link(F.col("shared"), F.col("size"), F.col("other_size"), percent)).select("id", "other")
     partners = members.select("band", F.col("id").alias("dst"), F.col("component").alias("other"))
-    return (
-        members.select("band", "id").join(qualified, "id").join(partners, ["band", "other"]).select(F.col("id").alias("src"), "dst").distinct()
-    )
+    opened = members.select("band", "id").join(qualified, "id").join(partners, ["band", "other"]).select(F.col("id").alias("src"), "dst")
+    return opened.distinct().unionByName(asked.where("alone").select(F.col("id").alias("src"), "dst"))
 
 
 def link_similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from reelscan.session import checkpoint_dir
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Rows handed to Python at a time: documents are long, and a worker holds a few such batches.
 TEXTS_PER_BATCH = 1000
 
@@ -26,8 +28,16 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared checkpoint folder and read it back, so that later steps don't compute it again."""
+    """Write a table to the shared checkpoint folder and read it back, so that later steps don't compute it again.
+
+    Shuffle files of the write are deleted as soon as it ends.
+    """
     spark = rows.sparkSession
     path = f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
