@@ -16,6 +16,7 @@ candidate pairs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -26,30 +27,39 @@ from reelscan.operators.search import bounded_broadcast
 
 N_BANDS = 8
 BAND_BITS = 32
-BAND_MASK = (1 << BAND_BITS) - 1
+# One bit in each byte of a 64-bit word.
+EIGHTH_BITS = 0x0101010101010101
+
+
+def _every_eighth(words: list[Column], j: int) -> Column:
+    """Bits j, j + 8, ... of four words, side by side in groups of four."""
+    picked = [F.shiftleft(F.shiftrightunsigned(w, j).bitwiseAND(F.lit(EIGHTH_BITS)), i) for i, w in enumerate(words)]
+    return reduce(Column.bitwiseOR, picked)
 
 
 def band_value(prefix: str, j: int) -> Column:
-    """Band j (0..7) of a fingerprint: bits 32j..32j+31 as a non-negative long."""
-    word = F.col(f"{prefix}w{j // 2}")
-    return F.shiftrightunsigned(word, BAND_BITS * (j % 2)).bitwiseAND(F.lit(BAND_MASK))
+    """Band j (0..7) of a fingerprint: every eighth bit from bit j on.
+
+    The bits come from all over the picture, so plain skies or letterbox bars
+    don't give many pictures the same band.
+    """
+    return _every_eighth([F.col(f"{prefix}{w}") for w in WORDS], j)
 
 
 def radius_masks(radius: int) -> list[int]:
-    """Every 32-bit XOR mask with at most ``radius`` bits set, the zero mask first."""
+    """Every XOR mask of a band with at most ``radius`` bits set, the zero mask first."""
     masks = [0]
     for r in range(1, radius + 1):
         for bits in combinations(range(BAND_BITS), r):
             m = 0
             for b in bits:
-                m |= 1 << b
+                m |= 1 << (8 * (b // 4) + b % 4)
             masks.append(m)
     return masks
 
 
 def _band_diff_bits(j: int) -> Column:
-    word = F.col(f"a_w{j // 2}").bitwiseXOR(F.col(f"b_w{j // 2}"))
-    return F.bit_count(F.shiftrightunsigned(word, BAND_BITS * (j % 2)).bitwiseAND(F.lit(BAND_MASK)))
+    return F.bit_count(_every_eighth([F.col(f"a_{w}").bitwiseXOR(F.col(f"b_{w}")) for w in WORDS], j))
 
 
 def hash_pairs(
@@ -198,7 +208,3 @@ def item_pairs(items: DataFrame, key: str, max_distance: int = 15) -> DataFrame:
         )
     )
     return same.unionByName(near).withColumn("similarity", similarity(F.col("distance")))
-
-
-def hash_counts(items: DataFrame) -> DataFrame:
-    return items.groupBy("hash_hex").agg(F.count(F.lit(1)).alias("n"))

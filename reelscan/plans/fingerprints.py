@@ -9,7 +9,7 @@ from reelscan.operators import hashes as hash_ops
 from reelscan.operators import pixels as pixel_ops
 from reelscan.operators import similarity as sim_ops
 from reelscan.operators.components import connected_components
-from reelscan.operators.ordered import last_at_or_before, previous_row
+from reelscan.operators.ordered import last_marked, previous_row
 from reelscan.operators.search import bounded_broadcast
 from reelscan.operators.upsert import keep_one, merge_into
 from reelscan.plans import inputs
@@ -146,7 +146,12 @@ def compare_image_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frames_vs_probe_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    """Distance and similarity of every valid frame to every readable probe.
+    """Distance and similarity of every valid frame to every readable probe."""
+    return _frame_probe_distances(spark, root).drop("ts_us")
+
+
+def _frame_probe_distances(spark: SparkSession, root: str) -> DataFrame:
+    """Distance, similarity and frame time of every valid frame and readable probe.
 
     The output is the frame x probe product; the probe side (one row per probe,
     bounded by the probe table's row count) is broadcast.
@@ -184,7 +189,7 @@ def near_duplicate_frames_of_probes(spark: SparkSession, root: str) -> DataFrame
 
 def fingerprint_search_by_video(spark: SparkSession, root: str) -> DataFrame:
     """Per probe and video, the frame with the closest fingerprint (earliest, then lowest frame_no, on ties)."""
-    pairs = frames_vs_probe_fingerprints(spark, root)
+    pairs = _frame_probe_distances(spark, root)
     best = pairs.groupBy("query_id", "video_id").agg(
         F.min_by(F.struct("frame_no", "ts_us", "distance"), F.struct("distance", "ts_us", "frame_no")).alias("b")
     )
@@ -310,21 +315,17 @@ def static_segments(spark: SparkSession, root: str) -> DataFrame:
     """Maximal runs of two or more consecutive frames with the same fingerprint.
 
     A run starts where the previous frame's hash differs; each frame finds its
-    run's start with a bucketed "last start at or before" lookup, so a static
+    run's start by a bucketed search in (ts_us, frame_no) order, so a static
     live view spanning hours is never one window.
     """
     fps = inputs.frame_fingerprints(spark, root)
     with_prev = previous_row(fps, ["video_id"], "ts_us", "frame_no", ["hash_hex"])
-    starts = with_prev.where(F.col("prev").isNull() | (F.col("prev.hash_hex") != F.col("hash_hex"))).select(
-        "video_id", "ts_us", "frame_no"
-    )
-    runs = last_at_or_before(
-        starts, fps, ["video_id"], ["frame_no"], "ts_us", "ts_us", F.struct("ts_us", "frame_no"), name="start"
-    )
+    starts = F.col("prev").isNull() | (F.col("prev.hash_hex") != F.col("hash_hex"))
+    runs = last_marked(with_prev, ["video_id"], "ts_us", "frame_no", starts, name="start")
     return (
-        runs.groupBy("video_id", F.col("start.frame_no").alias("first_frame_no"))
+        runs.groupBy("video_id", F.col("start.tie").alias("first_frame_no"))
         .agg(
-            F.min("start.ts_us").alias("first_ts_us"),
+            F.min("start.t").alias("first_ts_us"),
             F.max(F.struct("ts_us", "frame_no")).alias("last"),
             F.count(F.lit(1)).alias("n_frames"),
             F.first("hash_hex").alias("hash_hex"),

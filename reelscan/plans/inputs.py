@@ -34,16 +34,11 @@ def sampled(spark: SparkSession, root: str) -> DataFrame:
     return timeline.sample_frames(timeline.frames_in_slots(keys(spark, root), catalogue(spark, root)))
 
 
-def sampled_pixels(spark: SparkSession, root: str) -> DataFrame:
-    """Pixel rows of the sampled frames only, one per (video_id, frame_no).
-
-    Sampling runs on keys alone; pixel bytes are joined on afterwards and the
-    de-duplication reuses the join's partitioning on (video_id, frame_no).
-    """
-    pix = frame_ops.valid_frames(read_table(spark, root, "frames")).select(
+def valid_pixels(spark: SparkSession, root: str) -> DataFrame:
+    """Pixel rows of every valid frame, repeated rows included; turn them into small rows before any shuffle."""
+    return frame_ops.valid_frames(read_table(spark, root, "frames")).select(
         "video_id", "frame_no", "width", "height", "data"
     )
-    return pix.join(sampled(spark, root), ["video_id", "frame_no"]).dropDuplicates(["video_id", "frame_no"])
 
 
 def probe_count(spark: SparkSession, root: str) -> int:

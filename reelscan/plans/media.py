@@ -46,7 +46,6 @@ def clean_frames(spark: SparkSession, root: str) -> DataFrame:
         inputs.clean(spark, root),
         job_output(spark, root, "clean_frames"),
         partition_by=["video_id"],
-        replace="partitions",
         spread=[timeline.slot_start("ts_us")],
     ).select(*frame_ops.FRAME_COLUMNS)
 
@@ -137,8 +136,8 @@ def split_video_clips(spark: SparkSession, root: str) -> DataFrame:
     """Cut every catalogued video into 30 s silent clips and write them with a manifest.
 
     Clip frames are written partitioned by (video_id, clip_start_us) through
-    Spark's commit protocol, so a failed task leaves no partial clip and only
-    the clips of the videos in this run are replaced.
+    Spark's commit protocol, so a failed task leaves no partial clip. The clips
+    of an earlier run over the same input folder are replaced as a whole.
     """
     cat = inputs.catalogue(spark, root)
     members = timeline.clip_membership(inputs.keys(spark, root), timeline.time_slots(cat), closing_frame=True)
@@ -150,7 +149,6 @@ def split_video_clips(spark: SparkSession, root: str) -> DataFrame:
         clip_frames.select("video_id", "clip_start_us", "frame_no", "ts_us", "width", "height", "data"),
         job_output(spark, root, "clips"),
         partition_by=["video_id", "clip_start_us"],
-        replace="partitions",
     )
     manifest = (
         members.groupBy("video_id", "clip_start_us")
@@ -215,7 +213,7 @@ def extract_clip_with_audio(spark: SparkSession, root: str) -> DataFrame:
     """Packets of every valid request's range with audio, written under each request id."""
     cut = packet_ops.extract_ranges(read_table(spark, root, "packets"), _ok_requests(spark, root))
     return save_table(
-        cut, job_output(spark, root, "request_clips"), partition_by=["request_id"], replace="partitions"
+        cut, job_output(spark, root, "request_clips"), partition_by=["request_id"]
     ).select("request_id", "video_id", "seq", "ts_us", "kind", "is_key")
 
 
@@ -249,7 +247,7 @@ def extract_clips_25s_to_35s(spark: SparkSession, root: str) -> DataFrame:
         "clip_name", F.coalesce("clip_name", F.concat(F.lit(f"{start}-"), F.col("video_id").cast("string")))
     )
     return save_table(
-        named, job_output(spark, root, "default_range_clips"), partition_by=["video_id"], replace="partitions"
+        named, job_output(spark, root, "default_range_clips"), partition_by=["video_id"]
     ).select("video_id", "seq", "ts_us", "kind", "is_key")
 
 

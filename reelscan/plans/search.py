@@ -8,7 +8,6 @@ from pyspark.sql.window import Window
 
 from reelscan.operators import pixels as pixel_ops
 from reelscan.operators import search as search_ops
-from reelscan.operators import timeline
 from reelscan.plans import inputs
 from reelscan.plans.outputs import job_output
 from reelscan.sources.images import read_png_images
@@ -23,7 +22,9 @@ def probe_hs_histograms(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frame_hs_histograms(spark: SparkSession, root: str) -> DataFrame:
-    return pixel_ops.hs_histograms(inputs.clean(spark, root), ["video_id", "frame_no"])
+    """Histograms of every valid frame; repeated frames are dropped after their pixels have become counts."""
+    hists = pixel_ops.hs_histograms(inputs.valid_pixels(spark, root), ["video_id", "frame_no"])
+    return hists.dropDuplicates(["video_id", "frame_no", "bin"])
 
 
 def normalized_histograms(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +45,14 @@ def hsv_planes(spark: SparkSession, root: str) -> DataFrame:
 
 def sampled_histograms(spark: SparkSession, root: str, with_totals: bool = False) -> DataFrame:
     """Histogram rows of the sampled frames, carrying slot and time."""
-    return pixel_ops.hs_histograms(inputs.sampled_pixels(spark, root), SAMPLED_KEYS, with_totals=with_totals)
+    hists = pixel_ops.hs_histograms(inputs.valid_pixels(spark, root), ["video_id", "frame_no"], with_totals=with_totals)
+    return hists.join(inputs.sampled(spark, root), ["video_id", "frame_no"]).dropDuplicates(["video_id", "frame_no", "bin"])
+
+
+def _sampled_scores(spark: SparkSession, root: str, probes: DataFrame, bound: int, all_pairs: bool = False) -> DataFrame:
+    """Scores of the sampled frames: every frame is scored where it is read, and only scores meet the sampled keys."""
+    scores = search_ops.score_images(inputs.valid_pixels(spark, root), ["video_id", "frame_no"], probes, bound, all_pairs)
+    return scores.join(inputs.sampled(spark, root), ["video_id", "frame_no"]).dropDuplicates(["video_id", "frame_no", "query_id"])
 
 
 def build_histogram_index(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +61,6 @@ def build_histogram_index(spark: SparkSession, root: str) -> DataFrame:
         sampled_histograms(spark, root),
         job_output(spark, root, "histogram_index"),
         partition_by=["video_id"],
-        replace="partitions",
         spread=["slot_start_us"],
     ).select("video_id", "slot_start_us", "frame_no", "ts_us", "bin", "n")
 
@@ -65,7 +72,7 @@ def _scored(spark: SparkSession, root: str, index: DataFrame | None = None):
     if index is not None:
         scores = search_ops.score_overlapping(index, SAMPLED_KEYS, probes, bound)
     else:
-        scores = search_ops.score_images(inputs.sampled_pixels(spark, root), SAMPLED_KEYS, probes, bound)
+        scores = _sampled_scores(spark, root, probes, bound)
     return scores, inputs.readable_probe_ids(probes), bound
 
 
@@ -73,7 +80,7 @@ def frame_probe_scores(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of every sampled frame with every readable probe, disjoint pairs included."""
     probes = inputs.probe_histograms(spark, root, with_totals=True)
     bound = inputs.probe_count(spark, root)
-    scores = search_ops.score_images(inputs.sampled_pixels(spark, root), SAMPLED_KEYS, probes, bound, all_pairs=True)
+    scores = _sampled_scores(spark, root, probes, bound, all_pairs=True)
     return scores.select("query_id", "video_id", "frame_no", "ts_us", "score")
 
 
@@ -150,7 +157,3 @@ def search_image_files_by_colour(spark: SparkSession, root: str) -> DataFrame:
         .select("query_id", F.col("rank").cast("int").alias("rank"), "path", "score")
     )
 
-
-def slot_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Frame keys with their slot, for slots that exist."""
-    return timeline.frames_in_slots(inputs.keys(spark, root), inputs.catalogue(spark, root))

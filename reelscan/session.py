@@ -63,9 +63,6 @@ def local_path(path: str) -> str:
     return os.path.expanduser(path)
 
 
-_SHIPPED: set[int] = set()
-
-
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per Spark context.
 
@@ -78,7 +75,7 @@ def ship_package(spark: SparkSession) -> None:
     import reelscan
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if getattr(sc, "_reelscan_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(reelscan.__file__))
     target_dir = local_path(f"{output_root(spark)}/_pylib")
@@ -97,4 +94,4 @@ def ship_package(spark: SparkSession) -> None:
                         zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
         os.replace(tmp, target)
     sc.addPyFile(target)
-    _SHIPPED.add(id(sc))
+    sc._reelscan_shipped = True

@@ -31,7 +31,7 @@ from reelscan.operators.catalogue import CATALOGUE_COLUMNS, latest_probes
 from reelscan.operators.upsert import keep_newest, merge_into, table_exists
 from reelscan.plans import inputs
 from reelscan.plans.outputs import job_output
-from reelscan.session import checkpoint_dir, ship_package
+from reelscan.session import ship_package
 from reelscan.sources.tables import read_table, table_path
 
 SAMPLED_KEYS = ["video_id", "slot_start_us", "frame_no", "ts_us"]
@@ -51,9 +51,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
 
 
 def _checkpoint(spark: SparkSession, root: str, name: str) -> str:
-    """Checkpoint folder of stream ``name`` over input ``root``, under the shared checkpoint folder."""
-    tag = os.path.basename(os.path.dirname(job_output(spark, root, name).rstrip("/")))
-    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{tag}/{name}"
+    """Where stream ``name`` over input ``root`` keeps its progress: beside its output, the same in every session."""
+    return job_output(spark, root, f"_progress/{name}")
 
 
 def _drain(query) -> None:
@@ -234,8 +233,8 @@ def run_clip_requests(spark: SparkSession, root: str, max_files: int | None = No
 def run_hourly_ingest_counts(spark: SparkSession, root: str, max_files: int | None = None, watermark: str = "2 hours") -> DataFrame:
     """Arriving frame rows per video per hour of arrival, rows older than the watermark dropped.
 
-    A windowed streaming aggregation in append mode: each hourly window is
-    written once, after the watermark passes its end.
+    A windowed streaming aggregation in update mode: each batch's changed
+    windows replace their stored counts, so the newest hours are included.
     """
     out = job_output(spark, root, "hourly_ingest_counts")
     counts = (
@@ -246,10 +245,14 @@ def run_hourly_ingest_counts(spark: SparkSession, root: str, max_files: int | No
         .agg(F.count(F.lit(1)).alias("n_frames"))
         .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "video_id", "n_frames")
     )
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        # Counts of a window only grow, so the largest is the newest, also when a batch is replayed.
+        merge_into(batch, out, keep_newest(["window_start", "video_id"], "n_frames"))
+
     q = (
-        counts.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", out)
+        counts.writeStream.outputMode("update")
+        .foreachBatch(upsert)
         .option("checkpointLocation", _checkpoint(spark, root, "hourly_ingest_counts"))
         .trigger(availableNow=True)
         .start()

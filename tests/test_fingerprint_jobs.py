@@ -81,7 +81,7 @@ def test_near_duplicate_frames_of_probes_equal_filtered_product(spark, scale):
     root = data_root(scale)
     key = ["query_id", "video_id", "frame_no", "ts_us", "distance", "similarity"]
     got = jobs.near_duplicate_frames_of_probes(spark, root).toPandas()
-    full = jobs.frames_vs_probe_fingerprints(spark, root).where("distance <= 15").toPandas()
+    full = jobs._frame_probe_distances(spark, root).where("distance <= 15").toPandas()
     assert len(got) == len(full) > 0
     assert_same_rows(got, full, key)
 

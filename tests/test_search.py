@@ -95,14 +95,16 @@ def test_search_plan_scores_frames_without_a_join(spark, small_root):
 
 @pytest.mark.parametrize("all_pairs", [False, True])
 def test_matrix_scores_equal_joined_histogram_scores(spark, small_root, all_pairs):
+    from reelscan.operators import pixels as pixel_ops
     from reelscan.plans import inputs
 
-    pixels = inputs.sampled_pixels(spark, small_root)
+    keys = ["video_id", "frame_no"]
+    pixels = inputs.valid_pixels(spark, small_root).dropDuplicates(keys)
     probes = inputs.probe_histograms(spark, small_root, with_totals=True)
     bound = inputs.probe_count(spark, small_root)
-    matrix = search.score_images(pixels, jobs.SAMPLED_KEYS, probes, bound, all_pairs)
-    joined = search.score_images(pixels, jobs.SAMPLED_KEYS, probes, bound, all_pairs, limit=0)
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    matrix = search.score_images(pixels, keys, probes, bound, all_pairs, block=7)
+    scorer = search.score_all_pairs if all_pairs else search.score_overlapping
+    joined = scorer(pixel_ops.hs_histograms(pixels, keys, with_totals=True), keys, probes, bound)
     a = {(r.query_id, r.video_id, r.frame_no): r.score for r in matrix.collect()}
     b = {(r.query_id, r.video_id, r.frame_no): r.score for r in joined.collect()}
     assert a == b and len(a) > 0
@@ -114,3 +116,15 @@ def test_stored_index_gives_the_same_search(spark, small_root):
         jobs.search_with_index(spark, small_root, index).toPandas(),
         jobs.search_image_by_video(spark, small_root).toPandas(),
     )
+
+
+@pytest.mark.parametrize("job", [jobs.search_image_by_video, jobs.frame_hs_histograms, jobs.search_slot_maxima])
+def test_pixels_are_never_shuffled(spark, small_root, job, monkeypatch):
+    monkeypatch.setattr(jobs, "save_table", lambda rows, path: rows)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, small_root)._jdf.queryExecution().executedPlan()
+        exchanges = [line for line in plan.toString().splitlines() if "Exchange" in line]
+        assert exchanges and "data#" not in plan.toString().split("MapInArrow")[0]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
