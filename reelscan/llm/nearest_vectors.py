@@ -71,7 +71,8 @@ def _blocks(vectors: DataFrame, rows: int, name: str) -> DataFrame:
     count = max(1, -(-vectors.count() // rows))
     block = F.pmod(F.xxhash64("vec_id"), F.lit(count))
     packed = F.collect_list(F.struct("vec_id", "embedding")).alias("packed")
-    dealt = vectors.groupBy(F.size("embedding").alias("size"), block.alias("block")).agg(packed)
+    # No more partitions than blocks, since every one of the queries meets every one of the vectors.
+    dealt = vectors.groupBy(F.size("embedding").alias("size"), block.alias("block")).agg(packed).coalesce(count)
     return dealt.select(F.col("size").alias(f"{name}_size"), F.col("packed.vec_id").alias(f"{name}_ids"), F.flatten("packed.embedding").alias(name))
 
 
