@@ -26,6 +26,8 @@ LINES = 64
 COLLISIONS = 0.85
 # Share of a block's vectors that the windows must bring up before they stop widening.
 VERIFIED = 0.12
+# Vectors verified for each one asked for, at least; this counts in small blocks.
+LEAST_PER_RESULT = 10
 # First reach of a window to either side, in standard deviations of the places on a line, and its growth.
 REACH, WIDENING = 1.6, 1.15
 
@@ -107,7 +109,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
                     continue
                 query_ids, ids = query_ids.values.to_numpy(), ids.values.to_numpy()
                 block = ProjectedBlock(vectors.values.to_numpy().reshape(len(ids), -1), longest)
-                least = max(2 * k, int(VERIFIED * len(ids)))
+                least = max(LEAST_PER_RESULT * k, int(VERIFIED * len(ids)))
                 out = []
                 for query_id, query in zip(query_ids, queries.values.to_numpy().reshape(len(query_ids), -1), strict=True):
                     found = block.candidates(query, least + 1)
