@@ -4,11 +4,13 @@
 2. Minhash bands deal nodes into buckets; each node is compared with the most
    central node of each of its buckets, and the links found partition similar
    nodes into groups.
-3. Where a bucket still holds several groups, nodes that share too few n-grams
-   with all others together are set aside. For the rest, the matrix of n-grams
-   against groups bounds how much a node can share with any member of another
-   group. Only groups that reach the needed overlap are opened, and their
-   members compared; a group of one is opened at once.
+3. Where a bucket still holds several groups, n-grams of few nodes lead to
+   these nodes directly. Nodes without such an n-gram in common share widespread
+   ones only, whose number per node bounds their overlap; nodes for which no
+   node of their bucket can be similar enough are set aside. For the rest, the
+   matrix of n-grams against groups bounds how much a node can share with any
+   member of another group. Only groups that reach the needed overlap are
+   opened, and their members compared; a group of one is opened at once.
 
 The bands are as many as it takes for a pair at the threshold to be missed
 with a chance below ``MISS``; every link returned is exact.
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscan.llm import rolling
@@ -33,6 +35,9 @@ from reelscan.sources.tables import read_table
 MISS = 1e-8
 ROWS_PER_BAND = 6
 
+# An n-gram of more nodes than this is widespread; the others lead from node to node.
+WIDESPREAD = 8
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -122,29 +127,60 @@ def _may_link(shared: Column, size: Column, other_size: Column, percent: int) ->
     return shared * (100 + percent) >= percent * (size + F.greatest(other_size, size * percent / 100))
 
 
+def _rare_partners(nodes: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
+    """(src, dst) pairs of nodes in different groups that share an n-gram of few nodes, and may be similar enough.
+
+    A similar node shares at least ``percent`` of a node's n-grams. What the
+    widespread ones can't provide must be rare, so that many of the rarest
+    n-grams can be left out without missing it.
+    """
+    by_rarity = Window.partitionBy("id").orderBy("n", "gram")
+    missing = F.ceil(F.col("size") * percent / 100) - F.col("widespread")
+    enough = F.count("*").over(Window.partitionBy("id")) - F.greatest(missing, F.lit(1)) + 1
+    asked = rare.join(nodes, "id").withColumn("nth", F.row_number().over(by_rarity)).withColumn("enough", enough).where("nth <= enough")
+    asked = asked.select("gram", F.col("id").alias("src"), F.col("size").alias("src_size"), F.col("component").alias("src_group"))
+    held = rare.join(nodes, "id").select("gram", F.col("id").alias("dst"), F.col("size").alias("dst_size"), F.col("component").alias("dst_group"))
+    similar_size = "100 * src_size >= {0} * dst_size AND 100 * dst_size >= {0} * src_size".format(percent)
+    met = asked.join(held, "gram").where("src_group <> dst_group").where(similar_size)
+    return met.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+
+
 def _open_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(src, dst) pairs to compare: nodes and members of another group in their bucket which may be similar enough."""
+    """(src, dst) pairs to compare: nodes and members of another group which may be similar enough."""
     members = buckets.join(groups, "id")
-    mixed = members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("size").alias("least")).where("lo < hi")
-    members = stored(members.join(mixed.select("band", "least"), "band"), "mixed-buckets")
-    nodes = members.groupBy("id").agg(F.first("size").alias("size"), F.first("component").alias("component"), F.min("least").alias("least"))
+    mixed = members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
+    members = stored(members.join(mixed.select("band"), "band"), "mixed-buckets")
+    nodes = members.groupBy("id").agg(F.first("size").alias("size"), F.first("component").alias("component"))
     grams = stored(_grams_of(texts, nodes.select("id"), words), "group-grams")
-    common = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
-    known = grams.join(common, "gram").groupBy("id").agg(F.count("*").alias("shared")).join(nodes, "id")
-    open_nodes = stored(known.where(_may_link(F.col("shared"), F.col("size"), F.col("least"), percent)).select("id"), "open-nodes")
+    spread = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    common = stored(grams.join(spread, "gram"), "common-grams")
+    widespread = common.where(F.col("n") > WIDESPREAD).drop("n")
+    counts = widespread.groupBy("id").agg(F.count("*").alias("widespread"))
+    nodes = stored(nodes.join(counts, "id", "left").fillna(0, ["widespread"]), "group-nodes")
+    partners = _rare_partners(nodes, common.where(F.col("n") <= WIDESPREAD), percent)
+
+    members = members.join(nodes.select("id", "widespread"), "id")
+    kinds = members.groupBy("band", "size", "widespread").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    others = kinds.select("band", F.col("size").alias("other_size"), F.col("widespread").alias("other_widespread"), "lo", "hi")
+    reach = _may_link(F.least("widespread", "other_widespread"), F.col("size"), F.col("other_size"), percent)
+    elsewhere = (F.col("component") != F.col("lo")) | (F.col("component") != F.col("hi"))
+    open_nodes = stored(members.join(others, "band").where(reach & elsewhere).select("id").distinct(), "open-nodes")
     members = stored(members.join(open_nodes, "id"), "open-members")
-    grams = grams.join(open_nodes, "id").join(common, "gram")
+    grams = widespread.join(open_nodes, "id")
 
-    of_group = members.groupBy("band", F.col("component").alias("other")).agg(F.min("size").alias("other_size"))
-    asked = members.join(of_group, "band").where("component > other").groupBy("id", "size", "other").agg(F.min("other_size").alias("other_size"))
+    of_group = members.groupBy("band", F.col("component").alias("other")).agg(F.min("size").alias("other_size"), F.max("widespread").alias("other_widespread"))
+    asked = members.join(of_group, "band").where("component > other").where(reach)
+    asked = asked.groupBy("id", "size", "other").agg(F.min("other_size").alias("other_size"))
     alone = members.groupBy(F.col("component").alias("other")).agg(F.min("id").alias("dst"), (F.min("id") == F.max("id")).alias("alone"))
     asked = stored(asked.join(alone, "other"), "asked-groups")
     matrix = grams.join(groups, "id").select(F.col("component").alias("other"), "gram").distinct()
     overlap = asked.where("NOT alone").join(grams, "id").join(matrix, ["other", "gram"]).groupBy("id", "size", "other", "other_size").agg(F.count("*").alias("shared"))
-    qualified = overlap.where(_may_link(F.col("shared"), F.col("size"), F.col("other_size"), percent)).select("id", "other")
-    partners = members.select("band", F.col("id").alias("dst"), F.col("component").alias("other"))
-    opened = members.select("band", "id").join(qualified, "id").join(partners, ["band", "other"]).select(F.col("id").alias("src"), "dst")
-    return opened.distinct().unionByName(asked.where("alone").select(F.col("id").alias("src"), "dst"))
+    qualified = overlap.where(_may_link(F.col("shared"), F.col("size"), F.col("other_size"), percent))
+    inside = members.select("band", F.col("component").alias("other"), F.col("id").alias("dst"), F.col("size").alias("other_size"), F.col("widespread").alias("other_widespread"))
+    asking = members.select("band", "id", "size", "widespread").join(qualified.select("id", "other"), "id")
+    opened = asking.join(inside, ["band", "other"]).where(reach).select(F.col("id").alias("src"), "dst")
+    opened = opened.unionByName(asked.where("alone").select(F.col("id").alias("src"), "dst")).unionByName(partners)
+    return opened.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
 
 
 def link_similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
