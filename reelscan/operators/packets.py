@@ -108,6 +108,15 @@ def extract_ranges(
     )
 
 
+def with_payload(cut: DataFrame, packets: DataFrame) -> DataFrame:
+    """Add each cut packet's payload ``data``, so that a stored clip can be played or muxed.
+
+    Repeated deliveries of a packet are identical; one of them is used.
+    """
+    payloads = packets.select("video_id", "seq", "data").dropDuplicates(["video_id", "seq"])
+    return cut.join(payloads, ["video_id", "seq"])
+
+
 def clip_manifest(cut: DataFrame, id_col: str = "request_id") -> DataFrame:
     """One row per cut range: packet span, counts by kind, key frames and payload bytes.
 

@@ -210,10 +210,11 @@ def _ok_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_clip_with_audio(spark: SparkSession, root: str) -> DataFrame:
-    """Packets of every valid request's range with audio, written under each request id."""
-    cut = packet_ops.extract_ranges(read_table(spark, root, "packets"), _ok_requests(spark, root))
+    """Packets of every valid request's range with audio, written with their payload under each request id."""
+    packets = read_table(spark, root, "packets")
+    cut = packet_ops.extract_ranges(packets, _ok_requests(spark, root))
     return save_table(
-        cut, job_output(spark, root, "request_clips"), partition_by=["request_id"]
+        packet_ops.with_payload(cut, packets), job_output(spark, root, "request_clips"), partition_by=["request_id"]
     ).select("request_id", "video_id", "seq", "ts_us", "kind", "is_key")
 
 
@@ -247,7 +248,7 @@ def extract_clips_25s_to_35s(spark: SparkSession, root: str) -> DataFrame:
         "clip_name", F.coalesce("clip_name", F.concat(F.lit(f"{start}-"), F.col("video_id").cast("string")))
     )
     return save_table(
-        named, job_output(spark, root, "default_range_clips"), partition_by=["video_id"]
+        packet_ops.with_payload(named, packets), job_output(spark, root, "default_range_clips"), partition_by=["video_id"]
     ).select("video_id", "seq", "ts_us", "kind", "is_key")
 
 
