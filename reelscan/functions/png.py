@@ -1,8 +1,8 @@
 """PNG decoding and encoding for pixel rows.
 
 These helpers run inside Arrow batch kernels on executors: one call per file,
-no Spark objects. Only 8-bit gray (colour type 0), RGB (2) and RGBA (6)
-non-interlaced images are decoded; every other file gets a reason code.
+no Spark objects. 8-bit gray (colour type 0), RGB (2) and RGBA (6) images are
+decoded, interlaced ones too; every other file gets a reason code.
 """
 
 from __future__ import annotations
@@ -21,6 +21,17 @@ SUPPORTED_CHANNELS = {0: 1, 2: 3, 6: 4}
 # All colour types and the bit depths the specification allows for each.
 VALID_DEPTHS = {0: (1, 2, 4, 8, 16), 2: (8, 16), 3: (1, 2, 4, 8), 4: (8, 16), 6: (8, 16)}
 
+# Interlaced files hold seven passes: first column, first row, column step, row step (PNG specification, 8.2).
+ADAM7 = (
+    (0, 0, 8, 8),
+    (4, 0, 8, 8),
+    (0, 4, 4, 8),
+    (2, 0, 4, 4),
+    (0, 2, 2, 4),
+    (1, 0, 2, 2),
+    (0, 1, 1, 2),
+)
+
 REASON_EMPTY = "empty"
 REASON_NOT_PNG = "not_png"
 REASON_UNSUPPORTED = "unsupported"
@@ -56,55 +67,46 @@ def _chunks(content: bytes):
             return
 
 
-def _paeth_row(line: bytearray, prev: bytes, bpp: int) -> None:
-    for i in range(len(line)):
-        a = line[i - bpp] if i >= bpp else 0
-        b = prev[i]
-        c = prev[i - bpp] if i >= bpp else 0
-        p = a + b - c
-        pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-        if pa <= pb and pa <= pc:
-            pred = a
-        elif pb <= pc:
-            pred = b
-        else:
-            pred = c
-        line[i] = (line[i] + pred) & 0xFF
-
-
-def _average_row(line: bytearray, prev: bytes, bpp: int) -> None:
-    for i in range(len(line)):
-        a = line[i - bpp] if i >= bpp else 0
-        line[i] = (line[i] + ((a + prev[i]) >> 1)) & 0xFF
-
-
 def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
-    stride = width * bpp
-    out = np.empty((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.uint8)
-    for y in range(height):
-        start = y * (stride + 1)
-        ftype = raw[start]
-        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=start + 1)
-        if ftype == 0:
-            cur = line.copy()
-        elif ftype == 1:
-            cur = (np.cumsum(line.reshape(width, bpp), axis=0, dtype=np.uint64) & 0xFF).astype(np.uint8).reshape(stride)
-        elif ftype == 2:
-            cur = line + prev
-        elif ftype == 3:
-            buf = bytearray(line.tobytes())
-            _average_row(buf, prev.tobytes(), bpp)
-            cur = np.frombuffer(bytes(buf), dtype=np.uint8)
-        elif ftype == 4:
-            buf = bytearray(line.tobytes())
-            _paeth_row(buf, prev.tobytes(), bpp)
-            cur = np.frombuffer(bytes(buf), dtype=np.uint8)
-        else:
-            raise PngError(REASON_CORRUPT, f"filter type {ftype}")
-        out[y] = cur
-        prev = cur
-    return out
+    """Undo the row filters of an image and return its (height, width, bpp) pixels.
+
+    A pixel depends on those left of it, above it and above left, so the pixels
+    of one diagonal are independent of each other and are restored together.
+    """
+    rows = np.frombuffer(raw, np.uint8).reshape(height, 1 + width * bpp)
+    kind = rows[:, :1]
+    if kind.max() > 4:
+        raise PngError(REASON_CORRUPT, f"filter type {kind.max()}")
+    pixels = rows[:, 1:].copy().reshape(height * width, bpp)
+    if not kind.any():
+        return pixels.reshape(height, width, bpp)
+    # Filters 1 to 3 predict from left, from above, and from half their sum.
+    use_left, use_above = ((kind == 1) | (kind == 3)).astype(np.int16), ((kind == 2) | (kind == 3)).astype(np.int16)
+    halve, paeth = (kind == 3).astype(np.int16), kind == 4
+    any_paeth = paeth.any()
+    # Row y of the image is row y + 1 here; row 0 stands for the zeros above the image.
+    older, last, now = (np.zeros((height + 1, bpp), np.int16) for _ in range(3))
+    for t in range(width + height - 1):
+        lo, hi = max(0, t - width + 1), min(height, t + 1)
+        spot = slice(lo * (width - 1) + t, (hi - 1) * (width - 1) + t + 1, max(width - 1, 1))
+        left, above, corner = last[lo + 1 : hi + 1], last[lo:hi], older[lo:hi]
+        guess = (left * use_left[lo:hi] + above * use_above[lo:hi]) >> halve[lo:hi]
+        if any_paeth:
+            to_left, to_above = np.abs(above - corner), np.abs(left - corner)
+            to_corner = np.abs(left + above - 2 * corner)
+            nearest = np.where(to_above <= to_corner, above, corner)
+            nearest = np.where((to_left <= to_above) & (to_left <= to_corner), left, nearest)
+            guess = np.where(paeth[lo:hi], nearest, guess)
+        pixels[spot] += guess.astype(np.uint8)
+        now[lo + 1 : hi + 1] = pixels[spot]
+        older, last, now = last, now, older
+    return pixels.reshape(height, width, bpp)
+
+
+def _passes(width: int, height: int, interlace: int) -> list[tuple[slice, slice]]:
+    """The (rows, columns) of each non-empty pass over the image, in file order."""
+    starts_and_steps = ADAM7 if interlace else ((0, 0, 1, 1),)
+    return [(slice(y, None, dy), slice(x, None, dx)) for x, y, dx, dy in starts_and_steps if x < width and y < height]
 
 
 def decode_png(content: bytes | None) -> tuple[int, int, int, np.ndarray]:
@@ -133,8 +135,8 @@ def decode_png(content: bytes | None) -> tuple[int, int, int, np.ndarray]:
         or interlace not in (0, 1)
     ):
         raise PngError(REASON_CORRUPT, "invalid IHDR")
-    if depth != 8 or ctype not in SUPPORTED_CHANNELS or interlace != 0:
-        raise PngError(REASON_UNSUPPORTED, f"depth {depth}, colour type {ctype}, interlace {interlace}")
+    if depth != 8 or ctype not in SUPPORTED_CHANNELS:
+        raise PngError(REASON_UNSUPPORTED, f"depth {depth}, colour type {ctype}")
     channels = SUPPORTED_CHANNELS[ctype]
     idat = []
     seen_end = False
@@ -145,7 +147,9 @@ def decode_png(content: bytes | None) -> tuple[int, int, int, np.ndarray]:
             seen_end = True
     if not seen_end or not idat:
         raise PngError(REASON_CORRUPT, "missing IDAT or IEND")
-    expected = height * (1 + width * channels)
+    passes = _passes(width, height, interlace)
+    sizes = [(len(range(height)[rows]), len(range(width)[columns])) for rows, columns in passes]
+    expected = sum(h * (1 + w * channels) for h, w in sizes)
     inflater = zlib.decompressobj()
     try:
         raw = inflater.decompress(b"".join(idat), expected + 1)
@@ -153,7 +157,12 @@ def decode_png(content: bytes | None) -> tuple[int, int, int, np.ndarray]:
         raise PngError(REASON_CORRUPT, str(exc)) from exc
     if len(raw) != expected or not inflater.eof or inflater.unconsumed_tail:
         raise PngError(REASON_CORRUPT, "image data length")
-    pixels = _unfilter(raw, width, height, channels).reshape(height, width, channels)
+    pixels = np.empty((height, width, channels), np.uint8)
+    start = 0
+    for (rows, columns), (h, w) in zip(passes, sizes, strict=True):
+        end = start + h * (1 + w * channels)
+        pixels[rows, columns] = _unfilter(raw[start:end], w, h, channels)
+        start = end
     return width, height, channels, pixels
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import struct
+import time
 import zlib
 
 import numpy as np
@@ -23,8 +24,8 @@ def _paeth(a, b, c):
     return b if pb <= pc else c
 
 
-def make_png(pixels: np.ndarray, color_type: int, filters: list[int], depth: int = 8) -> bytes:
-    """Encode ``pixels`` (h, w, c) with the given per-row filter types, written out the long way."""
+def _filtered(pixels: np.ndarray, filters: list[int]) -> bytes:
+    """The rows of ``pixels`` (h, w, c), filtered by the given types in turn, written out the long way."""
     h, w, c = pixels.shape
     bpp = c
     raw = bytearray()
@@ -42,8 +43,25 @@ def make_png(pixels: np.ndarray, color_type: int, filters: list[int], depth: int
         raw.append(ft)
         raw.extend(out)
         prev = line
-    header = struct.pack(">IIBBBBB", w, h, depth, color_type, 0, 0, 0)
-    return PNG_SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", zlib.compress(bytes(raw))) + _chunk(b"IEND", b"")
+    return bytes(raw)
+
+
+def make_png(pixels: np.ndarray, color_type: int, filters: list[int], interlaced: bool = False) -> bytes:
+    """Encode ``pixels`` (h, w, c) as an 8-bit PNG file with the given row filters."""
+    h, w, _ = pixels.shape
+    if interlaced:
+        # Which pass each pixel of an 8 x 8 tile belongs to, as the PNG specification draws it.
+        tile = ["16462646", "77777777", "56565656", "77777777", "36463646", "77777777", "56565656", "77777777"]
+        number = np.array([[int(tile[y % 8][x % 8]) for x in range(w)] for y in range(h)])
+        raw = b""
+        for n in range(1, 8):
+            rows, columns = np.unique(np.nonzero(number == n)[0]), np.unique(np.nonzero(number == n)[1])
+            if len(rows):
+                raw += _filtered(pixels[np.ix_(rows, columns)], filters)
+    else:
+        raw = _filtered(pixels, filters)
+    header = struct.pack(">IIBBBBB", w, h, 8, color_type, 0, 0, int(interlaced))
+    return PNG_SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", zlib.compress(raw)) + _chunk(b"IEND", b"")
 
 
 @pytest.mark.parametrize("filters", [[0], [1], [2], [3], [4], [0, 1, 2, 3, 4]])
@@ -56,6 +74,24 @@ def test_decode_every_filter_and_colour_type(filters, ctype, channels):
     assert np.array_equal(out, pix)
 
 
+@pytest.mark.parametrize("width,height", [(1, 1), (1, 9), (9, 1), (3, 5), (8, 8), (13, 17)])
+@pytest.mark.parametrize("ctype,channels", [(0, 1), (2, 3), (6, 4)])
+@pytest.mark.parametrize("interlaced", [False, True])
+def test_decode_interlaced_and_narrow_images(width, height, ctype, channels, interlaced):
+    pix = np.random.default_rng(width * height).integers(0, 256, size=(height, width, channels), dtype=np.uint8)
+    assert np.array_equal(decode_png(make_png(pix, ctype, [4, 3, 1, 2, 0], interlaced))[3], pix)
+
+
+def test_large_filtered_image_decodes_quickly():
+    filtered = np.random.default_rng(1).integers(0, 256, size=(1080, 1 + 1920 * 3), dtype=np.uint8)
+    filtered[:, 0] = 4
+    header = struct.pack(">IIBBBBB", 1920, 1080, 8, 2, 0, 0, 0)
+    body = _chunk(b"IDAT", zlib.compress(filtered.tobytes(), 1)) + _chunk(b"IEND", b"")
+    started = time.process_time()
+    decode_png(PNG_SIGNATURE + _chunk(b"IHDR", header) + body)
+    assert time.process_time() - started < 3
+
+
 def test_rgb_to_bgr_and_gray_repeat():
     rgb = np.array([[[255, 0, 0], [1, 2, 3]]], dtype=np.uint8)
     assert to_bgr(decode_png(make_png(rgb, 2, [0]))[3]).tobytes() == bytes([0, 0, 255, 3, 2, 1])
