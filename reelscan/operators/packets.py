@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelscan.operators.catalogue import latest_probes
 from reelscan.operators.ordered import DEFAULT_BUCKET_US, first_at_or_after, last_at_or_before, rows_in_ranges
+from reelscan.operators.timeline import SLOT_US, slot_start
 
 PACKET_KEYS = ("video_id", "seq")
 # Width of the read-order buckets used to cut packet ranges.
@@ -94,17 +95,70 @@ def extract_ranges(
     """
     extra = [F.coalesce(F.length("data"), F.lit(0)).cast("long").alias("n_bytes")] if payload_bytes else []
     uniq = distinct_packets(packets.select("video_id", "seq", "ts_us", "kind", "is_key", *extra))
+    spans = _range_spans(uniq, ranges, id_col, bucket)
+    return rows_in_ranges(uniq, spans, ["video_id"], [id_col], "seq", "_lo", "_hi", SEQ_BUCKET).select(
+        id_col, "video_id", "seq", "ts_us", "kind", "is_key", *(["n_bytes"] if payload_bytes else [])
+    )
+
+
+def _range_spans(uniq: DataFrame, ranges: DataFrame, id_col: str, bucket: int) -> DataFrame:
+    """(id_col, video_id, _lo, _hi): the first and last seq of each range that holds a packet."""
     reqs = ranges.select(id_col, "video_id", "start_us", "end_us")
     firsts = first_at_or_after(uniq, reqs, ["video_id"], [id_col], "ts_us", "start_us", F.col("seq"), bucket, "_first")
     bounds = first_at_or_after(uniq, firsts, ["video_id"], [id_col], "ts_us", "end_us", F.col("seq"), bucket, "_stop")
     last_seq = uniq.groupBy("video_id").agg(F.max("seq").alias("_max_seq"))
-    spans = (
+    return (
         bounds.where(F.col("_first").isNotNull())
         .join(last_seq, "video_id")
         .select(id_col, "video_id", F.col("_first").alias("_lo"), F.coalesce("_stop", "_max_seq").alias("_hi"))
     )
-    return rows_in_ranges(uniq, spans, ["video_id"], [id_col], "seq", "_lo", "_hi", SEQ_BUCKET).select(
-        id_col, "video_id", "seq", "ts_us", "kind", "is_key", *(["n_bytes"] if payload_bytes else [])
+
+
+def playable_cuts(packets: DataFrame, requests: DataFrame, bucket: int = DEFAULT_BUCKET_US) -> DataFrame:
+    """Cut each request so that a player can decode it: from the key frame before its start, times from zero.
+
+    ``preroll`` marks the packets ahead of the range itself, which are decoded
+    but not shown. Returns (request_id, video_id, seq, clip_ts_us, kind, is_key, preroll).
+    """
+    uniq = distinct_packets(packets.select("video_id", "seq", "ts_us", "kind", "is_key"))
+    keys = keyframe_seek_points(packets, requests, bucket).select("request_id", "key_seq")
+    spans = (
+        _range_spans(uniq, requests, "request_id", bucket)
+        .join(keys, "request_id", "left")
+        .select("request_id", "video_id", F.col("_lo").alias("first_seq"), F.least("key_seq", "_lo").alias("lo"), F.col("_hi").alias("hi"))
+    )
+    cut = rows_in_ranges(uniq, spans, ["video_id"], ["request_id", "first_seq"], "seq", "lo", "hi", SEQ_BUCKET)
+    starts = cut.groupBy("request_id").agg(F.min("ts_us").alias("zero_us"))
+    return cut.join(starts, "request_id").select(
+        "request_id",
+        "video_id",
+        "seq",
+        (F.col("ts_us") - F.col("zero_us")).alias("clip_ts_us"),
+        "kind",
+        "is_key",
+        (F.col("seq") < F.col("first_seq")).alias("preroll"),
+    )
+
+
+def slots_without_frames(packets: DataFrame, frame_times: DataFrame, slot_us: int = SLOT_US) -> DataFrame:
+    """Slots in which picture packets have no frame of the same time, with how many and the first such time.
+
+    ``frame_times`` holds (video_id, ts_us) of the usable frames.
+    """
+    pictures = distinct_packets(
+        packets.where((F.col("kind") == "video") & F.col("ts_us").isNotNull()).select("video_id", "seq", "ts_us")
+    )
+    decoded = frame_times.select("video_id", "ts_us").distinct().withColumn("decoded", F.lit(True))
+    missing = F.col("decoded").isNull()
+    return (
+        pictures.join(decoded, ["video_id", "ts_us"], "left")
+        .groupBy("video_id", slot_start("ts_us", slot_us).alias("slot_start_us"))
+        .agg(
+            F.count("*").alias("n_packets"),
+            F.count_if(missing).alias("n_missing"),
+            F.min(F.when(missing, F.col("ts_us"))).alias("first_missing_ts_us"),
+        )
+        .where("n_missing > 0")
     )
 
 
@@ -251,3 +305,23 @@ FROM b JOIN p ON p.video_id = b.video_id AND p.seq BETWEEN b.lo AND b.hi
 WHERE b.lo IS NOT NULL
 GROUP BY b.request_id, p.video_id
 """
+
+SLOTS_WITHOUT_FRAMES_SQL = """
+WITH p AS (SELECT DISTINCT video_id, seq, ts_us FROM packets WHERE kind = 'video' AND ts_us IS NOT NULL),
+f AS (SELECT DISTINCT video_id, ts_us, true AS decoded FROM frames
+      WHERE data IS NOT NULL AND width > 0 AND height > 0 AND octet_length(data) = 3 * width * height)
+SELECT video_id, CAST(floor(ts_us / 30000000) AS BIGINT) * 30000000 AS slot_start_us, count(*) AS n_packets,
+       count(*) FILTER (WHERE decoded IS NULL) AS n_missing, min(ts_us) FILTER (WHERE decoded IS NULL) AS first_missing_ts_us
+FROM p LEFT JOIN f USING (video_id, ts_us)
+GROUP BY ALL HAVING count(*) FILTER (WHERE decoded IS NULL) > 0
+"""
+
+PLAYABLE_CUTS_SQL = """
+WITH clip AS (SELECT request_id, video_id, min(seq) AS first_seq, max(seq) AS hi FROM (""" + EXTRACT_CLIP_WITH_AUDIO_SQL + """)
+              GROUP BY ALL),
+k AS (SELECT request_id, key_seq FROM (""" + KEYFRAME_SEEK_POINTS_SQL + """)),
+p AS (SELECT DISTINCT ON (video_id, seq) video_id, seq, ts_us, kind, is_key, data FROM packets)
+SELECT request_id, p.seq, p.ts_us - min(p.ts_us) OVER (PARTITION BY request_id) AS clip_ts_us,
+       p.kind, p.is_key, p.seq < first_seq AS preroll, p.data
+FROM clip JOIN k USING (request_id) JOIN p ON p.video_id = clip.video_id AND p.seq BETWEEN least(key_seq, first_seq) AND hi
+"""

@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelscan.operators.hashes import WORDS, hamming, similarity
+from reelscan.operators.ordered import last_marked, previous_row
 from reelscan.operators.search import bounded_broadcast
+from reelscan.session import checkpoint_dir
 
 N_BANDS = 8
 BAND_BITS = 32
@@ -208,3 +210,83 @@ def item_pairs(items: DataFrame, key: str, max_distance: int = 15) -> DataFrame:
         )
     )
     return same.unionByName(near).withColumn("similarity", similarity(F.col("distance")))
+
+
+def same_hash_runs(fingerprints: DataFrame) -> DataFrame:
+    """Maximal runs of consecutive frames of a video with the same fingerprint, runs of one frame included.
+
+    A run starts where the previous frame's hash differs; each frame finds its
+    run's start by a bucketed search in (ts_us, frame_no) order, so a static
+    live view spanning hours is never one window.
+    """
+    with_prev = previous_row(fingerprints, ["video_id"], "ts_us", "frame_no", ["hash_hex"])
+    starts = F.col("prev").isNull() | (F.col("prev.hash_hex") != F.col("hash_hex"))
+    runs = last_marked(with_prev, ["video_id"], "ts_us", "frame_no", starts, name="start")
+    return (
+        runs.groupBy("video_id", F.col("start.tie").alias("first_frame_no"))
+        .agg(
+            F.min("start.t").alias("first_ts_us"),
+            F.max(F.struct("ts_us", "frame_no")).alias("last"),
+            F.count(F.lit(1)).alias("n_frames"),
+            F.first("hash_hex").alias("hash_hex"),
+        )
+        .select(
+            "video_id",
+            "first_frame_no",
+            F.col("last.frame_no").alias("last_frame_no"),
+            "first_ts_us",
+            F.col("last.ts_us").alias("last_ts_us"),
+            "n_frames",
+            "hash_hex",
+        )
+    )
+
+
+def stand_ins(items: DataFrame, max_distance: int) -> DataFrame:
+    """Keep the best ranked of similar items; every other one gets the nearest kept item ranked before it.
+
+    ``items`` holds (path, rank, hash_hex, w0..w3, payload...), with unique and
+    comparable ranks, smallest first. An item stays when no kept item before it
+    differs in ``max_distance`` bits or less. Adds ``keep``, ``stand_in`` (the
+    rank of the item that stands in) and ``distance`` to the payload.
+
+    Of items with one hash only the first can stay, so hashes are decided, not
+    items: those with no open hash before them stay, hashes similar to them go,
+    and so on until none is open.
+    """
+    checkpoint_dir(items.sparkSession)
+    items = items.checkpoint(eager=True)
+    first = items.groupBy("hash_hex").agg(F.min("rank").alias("rank"), *[F.first(w).alias(w) for w in WORDS])
+    near = hash_pairs(first, max_distance, 1, payload=["rank"])
+    ahead = F.col("rank_a") < F.col("rank_b")
+    near = near.select(
+        F.when(ahead, F.col("hash_a")).otherwise(F.col("hash_b")).alias("before"),
+        F.when(ahead, F.col("hash_b")).otherwise(F.col("hash_a")).alias("after"),
+        "distance",
+    ).checkpoint(eager=True)
+    gone = near.select(F.col("after").alias("hash_hex")).limit(0)
+    open_pairs = near.select("before", "after")
+    while not open_pairs.isEmpty():
+        stay = open_pairs.select("before").distinct().join(open_pairs.select(F.col("after").alias("before")), "before", "left_anti")
+        going = open_pairs.join(stay, "before").select("after").distinct().checkpoint(eager=True)
+        gone = gone.unionByName(going.select(F.col("after").alias("hash_hex")))
+        open_pairs = open_pairs.join(going, "after", "left_anti")
+        open_pairs = open_pairs.join(going.withColumnRenamed("after", "before"), "before", "left_anti").checkpoint(eager=True)
+
+    kept = first.select("hash_hex", F.col("rank").alias("stand_in")).join(gone, "hash_hex", "left_anti").checkpoint(eager=True)
+    both = near.select(F.col("before").alias("kept_hash"), F.col("after").alias("hash_hex"), "distance").unionByName(
+        near.select(F.col("after").alias("kept_hash"), F.col("before").alias("hash_hex"), "distance")
+    )
+    similar = both.join(kept.withColumnRenamed("hash_hex", "kept_hash"), "kept_hash").select("hash_hex", "stand_in", "distance")
+    options = similar.join(kept.select("hash_hex"), "hash_hex", "left_anti").unionByName(
+        kept.select("hash_hex", "stand_in", F.lit(0).alias("distance"))
+    )
+    # Kept hashes near one hash are far from each other, so that these lists stay short.
+    options = options.groupBy("hash_hex").agg(F.array_sort(F.collect_list(F.struct("distance", "stand_in"))).alias("options"))
+    chosen = items.join(options, "hash_hex").withColumn(
+        "chosen", F.get(F.filter("options", lambda o: o["stand_in"] <= F.col("rank")), F.lit(0))
+    )
+    payload = [c for c in items.columns if c not in ("rank", "hash_hex", *WORDS)]
+    return chosen.select(
+        *payload, (F.col("chosen.stand_in") == F.col("rank")).alias("keep"), "chosen.stand_in", F.col("chosen.distance").cast("int").alias("distance")
+    )

@@ -9,7 +9,7 @@ from reelscan.operators import hashes as hash_ops
 from reelscan.operators import pixels as pixel_ops
 from reelscan.operators import similarity as sim_ops
 from reelscan.operators.components import connected_components
-from reelscan.operators.ordered import last_marked, previous_row
+from reelscan.operators.ordered import previous_row
 from reelscan.operators.search import bounded_broadcast
 from reelscan.operators.upsert import keep_one, merge_into
 from reelscan.plans import inputs
@@ -312,34 +312,21 @@ def adjacent_frame_similarity(spark: SparkSession, root: str) -> DataFrame:
 
 
 def static_segments(spark: SparkSession, root: str) -> DataFrame:
-    """Maximal runs of two or more consecutive frames with the same fingerprint.
-
-    A run starts where the previous frame's hash differs; each frame finds its
-    run's start by a bucketed search in (ts_us, frame_no) order, so a static
-    live view spanning hours is never one window.
-    """
-    fps = inputs.frame_fingerprints(spark, root)
-    with_prev = previous_row(fps, ["video_id"], "ts_us", "frame_no", ["hash_hex"])
-    starts = F.col("prev").isNull() | (F.col("prev.hash_hex") != F.col("hash_hex"))
-    runs = last_marked(with_prev, ["video_id"], "ts_us", "frame_no", starts, name="start")
-    return (
-        runs.groupBy("video_id", F.col("start.tie").alias("first_frame_no"))
-        .agg(
-            F.min("start.t").alias("first_ts_us"),
-            F.max(F.struct("ts_us", "frame_no")).alias("last"),
-            F.count(F.lit(1)).alias("n_frames"),
-            F.first("hash_hex").alias("hash_hex"),
-        )
-        .where(F.col("n_frames") >= 2)
-        .select(
-            "video_id",
-            "first_frame_no",
-            F.col("last.frame_no").alias("last_frame_no"),
-            "first_ts_us",
-            F.col("last.ts_us").alias("last_ts_us"),
-            "n_frames",
-            "hash_hex",
-        )
+    """Maximal runs of two or more consecutive frames with the same fingerprint."""
+    return sim_ops.same_hash_runs(inputs.frame_fingerprints(spark, root)).where("n_frames >= 2")
+
+
+def image_cleanup_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Which image files can go, and the larger, similar file that stands in for each; nothing is deleted."""
+    files = read_table(spark, root, "image_files")
+    images = image_src.read_png_images(files, keys=["path", "length"], alpha="black")
+    sized = images.withColumn("area", F.col("width").cast("long") * F.col("height"))
+    prints = pixel_ops.fingerprints(sized, ["path", "length", "area"]).dropDuplicates(["path"])
+    ranked = prints.withColumn("rank", F.struct((-F.col("area")).alias("area"), (-F.col("length")).alias("length"), "path"))
+    plan = sim_ops.stand_ins(ranked.select("path", "length", "rank", "hash_hex", *WORDS), 15)
+    return save_table(
+        plan.select("path", "keep", F.col("stand_in.path").alias("kept_path"), "distance", "length"),
+        job_output(spark, root, "image_cleanup_plan"),
     )
 
 

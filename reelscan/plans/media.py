@@ -266,3 +266,21 @@ def frames_25s_to_35s(spark: SparkSession, root: str) -> DataFrame:
     # repeated rows are identical and removed at the end.
     raw = frame_ops.valid_frames(read_table(spark, root, "frames")).select("video_id", "frame_no", "ts_us")
     return timeline.frames_between(raw, start, end).dropDuplicates(["video_id", "frame_no"])
+
+
+def slots_to_decode_again(spark: SparkSession, root: str) -> DataFrame:
+    """The 30-second slots with picture packets that have no usable frame: the work list for repairing the frame table."""
+    times = frame_ops.valid_frames(read_table(spark, root, "frames")).select("video_id", "ts_us")
+    return packet_ops.slots_without_frames(read_table(spark, root, "packets"), times)
+
+
+def cut_clips_without_reencoding(spark: SparkSession, root: str) -> DataFrame:
+    """A clip with payload per valid request that a player can decode, stored with the source's encoding settings."""
+    packets = read_table(spark, root, "packets")
+    requests = _ok_requests(spark, root)
+    settings = requests.select("request_id", "video_id").join(inputs.catalogue(spark, root), "video_id")
+    save_table(settings, job_output(spark, root, "playable_clip_settings"))
+    cut = packet_ops.with_payload(packet_ops.playable_cuts(packets, requests), packets)
+    return save_table(cut, job_output(spark, root, "playable_clips"), partition_by=["request_id"]).select(
+        "request_id", "seq", "clip_ts_us", "kind", "is_key", "preroll", "data"
+    )

@@ -32,6 +32,8 @@ CASES = {
     "frames_for_clip_requests": (media.frames_for_clip_requests, timeline.FRAMES_FOR_CLIP_REQUESTS_SQL),
     "clip_frame_membership": (media.clip_frame_membership, timeline.CLIP_FRAME_MEMBERSHIP_SQL),
     "half_open_clip_membership": (media.half_open_clip_membership, timeline.HALF_OPEN_CLIP_MEMBERSHIP_SQL),
+    "slots_to_decode_again": (media.slots_to_decode_again, packets.SLOTS_WITHOUT_FRAMES_SQL),
+    "cut_clips_without_reencoding": (media.cut_clips_without_reencoding, packets.PLAYABLE_CUTS_SQL),
     "frame_gaps": (media.frame_gaps, timeline.FRAME_GAPS_SQL),
     "duration_check": (media.duration_check, timeline.DURATION_CHECK_SQL),
     "identical_file_groups": (fingerprints.identical_file_groups, fingerprints.IDENTICAL_FILE_GROUPS_SQL),
