@@ -8,6 +8,7 @@ TABLES = (
     "videos",
     "frames",
     "packets",
+    "video_files",
     "image_files",
     "probes",
     "clip_requests",

@@ -33,6 +33,7 @@ from reelscan.plans import inputs
 from reelscan.plans.outputs import job_output
 from reelscan.session import ship_package
 from reelscan.sources.tables import read_table, table_path
+from reelscan.sources.video_files import cut_uploads, frame_bytes, is_usable, probe_uploads
 
 SAMPLED_KEYS = ["video_id", "slot_start_us", "frame_no", "ts_us"]
 
@@ -378,3 +379,40 @@ def stream_catalogue_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_hourly_ingest_counts(spark: SparkSession, root: str) -> DataFrame:
     return run_hourly_ingest_counts(spark, root)
+
+
+def stream_ingest_video_files(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    """Check, catalogue, decode and fingerprint video files as they arrive, each once; returns one log row per file.
+
+    Four queries share the source, each with its own progress and the
+    exactly-once file sink. Files are told apart by video_id before they are
+    cut, so the state holds a key per file, not per frame. The log is stored by
+    verdict: its parts ``unusable`` and ``empty`` are the quarantine.
+    """
+    ship_package(spark)
+    files = stream_table(spark, root, "video_files", max_files)
+    frames = cut_uploads(files.dropDuplicates(["video_id"]))
+    hashes = pixel_ops.fingerprints(frames, ["video_id", "slot_start_us", "frame_no", "ts_us"])
+    n_bytes = F.coalesce(F.length("content"), F.lit(0))
+    verdict = (
+        F.when(~is_usable(), "unusable").when(n_bytes < frame_bytes(), "empty").when(n_bytes % frame_bytes() > 0, "cut_off").otherwise("ok")
+    )
+    log = files.select("video_id", "path", "stored_at", verdict.alias("verdict")).dropDuplicates(["video_id"])
+    parts = {"upload_catalogue": probe_uploads(files), "upload_frames": frames, "upload_fingerprints": hashes, "upload_log": log}
+    running = [
+        rows.writeStream.format("parquet")
+        .option("path", job_output(spark, root, name))
+        .option("checkpointLocation", _checkpoint(spark, root, name))
+        .partitionBy(*(["verdict"] if name == "upload_log" else []))
+        .trigger(availableNow=True)
+        .start()
+        for name, rows in parts.items()
+    ]
+    for query in running:
+        _drain(query)
+    stored = {name: spark.read.schema(parts[name].schema).parquet(job_output(spark, root, name)) for name in ("upload_fingerprints", "upload_log")}
+    counts = stored["upload_fingerprints"].groupBy("video_id").agg(
+        F.count("*").alias("n_frames"), F.countDistinct("slot_start_us").alias("n_slots"), F.countDistinct("hash_hex").alias("n_hashes")
+    )
+    found = stored["upload_log"].select("video_id", "verdict").join(counts, "video_id", "left")
+    return found.fillna(0, ["n_frames", "n_slots", "n_hashes"])
