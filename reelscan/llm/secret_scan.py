@@ -1,9 +1,11 @@
 """Finding secrets in texts: known forms, and key material confirmed by its structure.
 
-Besides assignments, access key ids and long hex strings, every long base64 or
-hex run is decoded and reported only if it parses: as a DER private key whose
-nested lengths add up, as an OpenSSH private key, or as a signed token whose
-header names an algorithm.
+Besides assignments, access key ids and long hex strings, whatever may start a
+key or token in base64 or hex is decoded and reported only if it parses: as a
+DER private key whose nested lengths add up, as an OpenSSH private key, or as a
+signed token whose header names an algorithm. A key's own lengths say where it
+ends, so that paths and punctuation around it don't matter. Texts with escapes,
+as in JSON strings and URLs, are searched a second time with these resolved.
 """
 
 from __future__ import annotations
@@ -12,7 +14,8 @@ import base64
 import binascii
 import json
 import re
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +32,16 @@ _NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{40,}={0,2}")
+# In the query of a URL, the blanks of the armour lines may be plus signs.
+_PEM = re.compile(r"-----BEGIN[ +]([A-Z +]*)PRIVATE[ +]KEY-----([A-Za-z0-9+/=\s]+)-----END[ +]\1PRIVATE[ +]KEY-----")
+# A JSON header starts with a brace, or with white space before it.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9])[CDIe](?=([A-Za-z0-9_-]{14,}+\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++={0,2}))")
+_ESCAPE = re.compile(r"\\+(?:u00([0-9A-Fa-f]{2})|([bfnrt/]))|%([0-9A-Fa-f]{2})")
+
+_OPENSSH = b"openssh-key-v1\0"
+# Where a DER sequence or an OpenSSH key may start, and the characters it goes on with.
+_BASE64_START, _BASE64 = re.compile(r"M(?=[A-P][A-Za-z0-9+/_-]{38})|b(?=3BlbnNzaC1rZXktdjEA[A-Za-z0-9+/_-]{20})"), re.compile(r"[A-Za-z0-9+/_-]+")
+_HEX_START, _HEX_ANY = re.compile(r"3(?=0[0-9A-Fa-f]{22})|6(?=(?i:f70656e7373682d6b65792d763100))"), re.compile(r"[0-9A-Fa-f]+")
 
 _INTEGER, _OCTETS, _SEQUENCE = 0x02, 0x04, 0x30
 
@@ -56,10 +67,9 @@ def _der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
 
 def is_private_key(data: bytes) -> bool:
     """Whether the bytes are a private key in PKCS#1, PKCS#8, SEC 1 or OpenSSH form."""
-    magic = b"openssh-key-v1\0"
-    if data.startswith(magic):
-        size = int.from_bytes(data[len(magic) : len(magic) + 4], "big")
-        return 0 < size <= 64 and len(data) > len(magic) + 4 + size
+    if data.startswith(_OPENSSH):
+        size = int.from_bytes(data[len(_OPENSSH) : len(_OPENSSH) + 4], "big")
+        return 0 < size <= 64 and len(data) > len(_OPENSSH) + 4 + size
     if data[:1] != bytes([_SEQUENCE]):
         return False
     outer = _der_parts(data)
@@ -84,18 +94,78 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def _der_size(head: bytes) -> int:
+    """Bytes of the DER sequence that starts with ``head``, or 0 if it doesn't begin with an integer."""
+    width = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if width > 4 or head[2 + width] != _INTEGER:
+        return 0
+    return 2 + width + (int.from_bytes(head[2 : 2 + width], "big") if width else head[1])
+
+
+def _openssh_size(data: bytes) -> int:
+    """Bytes of the OpenSSH key at the start of ``data``, all of them if it is cut off."""
+    at = len(_OPENSSH)
+    for _ in range(3):  # cipher, key derivation and its options
+        at += 4 + int.from_bytes(data[at : at + 4], "big")
+    public, at = int.from_bytes(data[at : at + 4], "big"), at + 4
+    while public >= 0 and at < len(data):  # the public keys, then the private part
+        public, at = public - 1, at + 4 + int.from_bytes(data[at : at + 4], "big")
+    return min(at, len(data))
+
+
+def _encoded_keys(text: str, starts: re.Pattern, run: re.Pattern, bits: int, decode: Callable[[str], bytes]) -> Iterator[Span]:
+    """Private keys in an encoding of ``bits`` bits a character."""
+    done = 0
+    for m in starts.finditer(text):
+        at = m.start()
+        if at < done:
+            continue
+        if decode(text[at : at + 24])[:1] == _OPENSSH[:1]:
+            whole = run.match(text, at)[0]
+            size = _openssh_size(decode(whole[: len(whole) - (len(whole) * bits % 8 >= bits)]))
+        else:
+            size = _der_size(decode(text[at : at + 24]))
+        end = at + -(-size * 8 // bits)
+        if size and run.fullmatch(text, at, end) and end <= len(text) and is_private_key(decode(text[at:end])):
+            done = end
+            while bits == 6 and done < min(end + 2, len(text)) and text[done] == "=":
+                done += 1
+            yield "key", at, done
+
+
 def _is_signed_token(text: str) -> bool:
     """Whether header.payload.signature starts with a JSON header that names an algorithm, and a JSON payload."""
-    parts = text.split(".")
-    if len(parts) != 3 or not parts[2]:
-        return False
     try:
-        header, payload = (json.loads(_decoded(p)) for p in parts[:2])
+        header, payload = (json.loads(_decoded(p)) for p in text.split(".")[:2])
     except (ValueError, RecursionError):
         return False
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(payload, dict)
 
 
+def _find_structured(text: str) -> Iterator[Span]:
+    """Keys and tokens that are confirmed by their structure."""
+    if "-----BEGIN" in text:
+        yield from (("key", *m.span()) for m in _PEM.finditer(text) if is_private_key(_decoded(m[2])))
+    yield from _encoded_keys(text, _BASE64_START, _BASE64, 6, _decoded)
+    yield from _encoded_keys(text, _HEX_START, _HEX_ANY, 4, bytes.fromhex)
+    yield from (("token", m.start(), m.end(1)) for m in _TOKEN.finditer(text) if _is_signed_token(m[0] + m[1]))
+
+
+def _find_escaped(text: str) -> Iterator[Span]:
+    """Keys and tokens that appear once the escapes of JSON strings and URLs are resolved."""
+    parts, ends, skipped, at, size = [], [0], [0], 0, 0
+    for m in _ESCAPE.finditer(text):
+        code = m[1] or m[3]
+        parts += [text[at : m.start()], chr(int(code, 16)) if code else "/" if m[2] == "/" else "\n"]
+        size, at = size + m.start() - at + 1, m.end()
+        ends.append(size)
+        skipped.append(at - size)
+    if parts:
+        for kind, *edges in _find_structured("".join([*parts, text[at:]])):
+            start, end = (e + skipped[bisect_right(ends, e) - 1] for e in edges)
+            yield kind, start, end
+
+
 def find_secrets(text: str) -> list[Span]:
     """(kind, start, end) of every secret in code points, by start, then by kind."""
     found: list[Span] = []
@@ -103,17 +173,8 @@ def find_secrets(text: str) -> list[Span]:
     if any(name in lowered for name in _NAMES):
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
-    for m in _HEX.finditer(text):
-        found.append(("hex", *m.span()))
-        if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            found.append(("key", *m.span()))
-    if "PRIVATE KEY-----" in text:
-        found += [("key", *m.span()) for m in _PEM.finditer(text) if is_private_key(_decoded(m[2]))]
-    for m in _ENCODED.finditer(text):
-        if _is_signed_token(m[0]):
-            found.append(("token", *m.span()))
-        elif is_private_key(_decoded(m[0])):
-            found.append(("key", *m.span()))
+    found += [("hex", *m.span()) for m in _HEX.finditer(text)]
+    found += {*_find_structured(text), *_find_escaped(text)}
     return sorted(found, key=lambda s: (s[1], _ORDER[s[0]], s[2]))
 
 

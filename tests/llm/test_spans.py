@@ -10,6 +10,9 @@ import hashlib
 import json
 import re
 
+from urllib.parse import quote, quote_plus
+
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -59,6 +62,41 @@ def test_keys_and_tokens_are_confirmed_by_structure():
     assert kinds("word " * 20 + "a" * 500) == {"hex"}
 
 
+def made_up_secrets() -> dict[str, tuple[str, str]]:
+    """Kind and text of keys and a token with a valid structure; none was ever in use."""
+    rsa = der(0x30, b"".join(der(2, bytes([251 - i] * 31)) for i in range(9)))
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    ssh = b"openssh-key-v1\0" + field(b"none") * 2 + field(b"") + b"\0\0\0\1" + field(b"p" * 51) + field(b"q" * 137)
+    plain = base64.b64encode(rsa).decode()
+    token = ".".join(base64.urlsafe_b64encode(p).decode().rstrip("=") for p in (b'{"alg":"HS256"}', b'{"sub":"made-up"}', b"signature"))
+    lines = "\n".join(plain[i : i + 64] for i in range(0, len(plain), 64))
+    return {
+        "pem": ("key", f"-----BEGIN RSA PRIVATE KEY-----\n{lines}\n-----END RSA PRIVATE KEY-----"),
+        "base64": ("key", plain.rstrip("=")),
+        "openssh": ("key", base64.b64encode(ssh).decode().rstrip("=")),
+        "hex": ("key", rsa.hex().upper()),
+        "token": ("token", token),
+    }
+
+
+@pytest.mark.parametrize("form", made_up_secrets())
+def test_secrets_are_found_within_other_text(form):
+    kind, secret = made_up_secrets()[form]
+    inside = {
+        f"It is {secret}. Next": secret,
+        f"It is {secret}.": secret,
+        json.dumps({"a": f"x\n{secret}\n"}): json.dumps(secret)[1:-1],
+        json.dumps(json.dumps([f"\t{secret}"])): json.dumps(json.dumps(secret)[1:-1])[1:-1],
+        json.dumps([secret]).replace("/", "\\/").replace("+", "\\u002b"): json.dumps(secret)[1:-1].replace("/", "\\/").replace("+", "\\u002b"),
+        f"https://host.example/v1/{quote(secret, safe='')}/raw.txt": quote(secret, safe=""),
+        f"https://host.example/get?k={quote_plus(secret)}&b=1": quote_plus(secret),
+    }
+    if form != "pem":
+        inside[f"https://host.example/v1/{secret}/raw.txt"] = secret
+    for text, written in inside.items():
+        assert [text[a:b] for k, a, b in secret_scan.find_secrets(text) if k == kind] == [written], text
+
+
 def test_cards_and_phones():
     text = "card 4111 1111 1111 1111, not 4111 1111 1111 1112; call +49 (30) 123-4567 or +1 2"
     assert [(k, text[a:b]) for k, a, b in personal_data.find_entities(text)] == [("card", "4111 1111 1111 1111"), ("phone", "+49 (30) 123-4567")]
