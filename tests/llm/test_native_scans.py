@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import defaultdict
@@ -66,6 +67,23 @@ def test_leaks_survive_replaced_words(spark, monkeypatch, broadcast):
     assert decontamination.find_leaks(documents.limit(0), benchmark).count() == 0
 
 
+def test_short_items_are_found_with_any_accepted_replacement(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(1, 13)}
+    rows, leaked = [], set()
+    for n, item in items.items():
+        for changed in range(min(n, 3) + 1):
+            for places in itertools.combinations(range(n), changed):
+                passage = ["other" if i in places else w for i, w in enumerate(item)]
+                rows.append((len(rows), " ".join(["some", "words", "before", *passage, "and", "a", "few", "more", "words", "after", "it"])))
+                if (n - changed) / n >= decontamination.AGREEING:
+                    leaked.add((len(rows) - 1, n, 3))
+    rows += [(len(rows), " ".join(items[10][2:])), (len(rows) + 1, " ".join(items[5][:4]))]
+    leaked |= {(len(rows) - 2, 10, -2), (len(rows) - 1, 5, 0)}
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id, r.start) for r in decontamination.find_leaks(documents, benchmark).collect()} == leaked
+
+
 def expected_targets(sizes: dict) -> dict:
     """Cap what exceeds its limit and share out the rest anew, until nothing does."""
     order = sorted(sizes, key=lambda s: (s is None, (s or "").encode()))
