@@ -1,16 +1,17 @@
 """Finding personal data, and the words that give away whose it is.
 
 Addresses, card and phone numbers are protected entities. A word reveals an
-entity if the two stand together far more often than chance: their normalised
-pointwise mutual information over the corpus exceeds a threshold. Such words
-are reported, and generalised or removed, next to that entity.
+entity if documents hold the two together far more often than chance: their
+normalised pointwise mutual information over the corpus reaches a threshold.
+Such words are reported, and generalised or removed, wherever they stand in a
+document that holds the entity.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,13 +25,13 @@ from reelscan.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 
-# Words on either side of an entity that may reveal it.
-NEAR_WORDS = 5
-# Different surroundings in which a word must stand by an entity before it can count as revealing it.
-LEAST_CONTEXTS = 3
 # Normalised mutual information from which a word discloses an entity (1: they never occur apart).
 DISCLOSURE = 0.8
 
+# Words and entities in more than one of so many documents are sent to every task with their counts, so that most
+# pairs that can't reach the threshold are never formed.
+FREQUENT = 1000
+
 _LOCAL = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
@@ -75,42 +76,32 @@ def _short_hash(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
 
 
-def _neighbours(text: str, spans: list[Span]) -> list[dict]:
-    """The words around each entity, with a hash of the entity and of its surroundings."""
-    out = []
-    for _, start, end in spans:
-        # 40 characters a word leave room for long words; a cut word at either edge is left out.
-        before = [m for m in _WORD.finditer(text, max(0, start - 40 * NEAR_WORDS), start)][-NEAR_WORDS:]
-        after = [m for _, m in zip(range(NEAR_WORDS), _WORD.finditer(text, end, end + 40 * NEAR_WORDS), strict=False)]
-        near = [m for m in (*before, *after) if not any(s < m.end() and m.start() < e for _, s, e in spans)]
-        around = _short_hash(" ".join(m[0].lower() for m in near))
-        entity = _short_hash(re.sub(r"[\s().-]", "", text[start:end].lower()))
-        out += [{"entity": entity, "term": m[0].lower(), "around": around, "start": m.start(), "end": m.end()} for m in near]
-    return out
+def _entity_keys(text: str, spans: list[Span]) -> set[int]:
+    """A hash of each entity, however it is spaced."""
+    return {_short_hash(re.sub(r"[\s().-]", "", text[start:end].lower())) for _, start, end in spans}
 
 
-_NEAR = "array<struct<entity:long,term:string,around:long,start:long,end:long>>"
+def _terms(text: str) -> set[str]:
+    return {word.lower() for word in set(_WORD.findall(text))}
 
 
 def _scan(texts: DataFrame) -> DataFrame:
-    """(doc_id, text_key, spans, near) of every text: its entities, and the words around them."""
+    """(doc_id, text_key, spans, entities) of every text: its entities, and their hashes."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        whole = pa.int64()
-        span = pa.list_(pa.struct([("kind", pa.string()), ("start", whole), ("end", whole)]))
-        near = pa.list_(pa.struct([("entity", whole), ("term", pa.string()), ("around", whole), ("start", whole), ("end", whole)]))
+        span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            found, words = [], []
+            found, keys = [], []
             for text in batch.column(2).to_pylist():
                 spans = find_entities(text or "")
                 found.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in spans])
-                words.append(_neighbours(text or "", spans))
+                keys.append(list(_entity_keys(text or "", spans)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(found, span), pa.array(words, near)],
-                ["doc_id", "text_key", "spans", "near"],
+                [batch.column(0), batch.column(1), pa.array(found, span), pa.array(keys, pa.list_(pa.int64()))],
+                ["doc_id", "text_key", "spans", "entities"],
             )
 
-    return texts.mapInArrow(scan, f"doc_id long, text_key int, spans {SPANS}, near {_NEAR}")
+    return texts.mapInArrow(scan, f"doc_id long, text_key int, spans {SPANS}, entities array<long>")
 
 
 def _document_counts(texts: DataFrame) -> DataFrame:
@@ -124,7 +115,7 @@ def _document_counts(texts: DataFrame) -> DataFrame:
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                seen.update(set(_WORD.findall((text or "").lower())))
+                seen.update(_terms(text or ""))
             if len(seen) > 300_000:
                 yield rows()
                 seen.clear()
@@ -133,32 +124,82 @@ def _document_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("documents"))
 
 
-def _disclosing(texts: DataFrame, near: DataFrame) -> DataFrame:
-    """(entity, term) pairs whose normalised mutual information over the corpus reaches ``DISCLOSURE``."""
-    together = near.groupBy("entity", "term").agg(F.countDistinct("around").alias("contexts"), F.countDistinct("doc_id", "text_key").alias("both"))
-    together = together.where(F.col("contexts") >= LEAST_CONTEXTS)
-    entities = near.groupBy("entity").agg(F.countDistinct("doc_id", "text_key").alias("holding"))
-    total = F.lit(texts.count()).cast("double")
-    joint = F.col("both") / total
-    chance = (F.col("holding") / total) * (F.greatest("documents", "both") / total)
+def _places_of(text: str, spans: list[Span], wanted: dict[str, list[int]]) -> dict[str, list[dict]]:
+    """Where each wanted word stands outside the entities."""
+    covered, places = bytearray(len(text)), defaultdict(list)
+    for _, start, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    for m in _WORD.finditer(text):
+        term = m[0].lower()
+        if term in wanted and 1 not in covered[m.start() : m.end()]:
+            places[term].append({"start": m.start(), "end": m.end()})
+    return places
+
+
+def _together(texts: DataFrame, terms: dict[str, int], entities: dict[int, int], total: int) -> DataFrame:
+    """(doc_id, text_key, term, entities, places): words and the entities of their text that they may reveal.
+
+    ``terms`` and ``entities`` count the documents of the frequent ones. Two
+    that stand together whenever the rarer one occurs share the most
+    information; pairs that would miss the threshold even then are left out.
+    """
+    rare = total / FREQUENT
+
+    def may_reveal(a: float, b: float) -> bool:
+        return max(a, b) / total <= (min(a, b) / total) ** DISCLOSURE * (1 + 1e-9)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+        kinds = [pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()), place]
+        for batch in batches:
+            for doc_id, text_key, text in zip(*(batch.column(i) for i in range(3)), strict=True):
+                text = text.as_py() or ""
+                spans = find_entities(text)
+                if not spans:
+                    continue
+                by_count = defaultdict(list)
+                for key in _entity_keys(text, spans):
+                    by_count[entities.get(key, rare)].append(key)
+                wanted = {}
+                for term in _terms(text):
+                    n = terms.get(term, rare)
+                    if near := [key for count, keys in by_count.items() if may_reveal(count, n) for key in keys]:
+                        wanted[term] = near
+                rows = [(doc_id.as_py(), text_key.as_py(), term, wanted[term], at) for term, at in _places_of(text, spans, wanted).items()]
+                if rows:
+                    columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "term", "entities", "places"])
+
+    return texts.mapInArrow(scan, "doc_id long, text_key int, term string, entities array<long>, places array<struct<start:long,end:long>>")
+
+
+def _revealing(texts: DataFrame, scanned: DataFrame) -> DataFrame:
+    """(doc_id, text_key, start, end) of every word that reveals an entity of its text."""
+    total = scanned.count()
+    counts = stored(_document_counts(texts), "term-counts")
+    holding = stored(scanned.select(F.explode("entities").alias("entity")).groupBy("entity").agg(F.count("*").alias("holding")), "entity-counts")
+    frequent = [{r[0]: r[1] for r in table.where(table[1] > total / FREQUENT).collect()} for table in (counts, holding)]
+    together = stored(_together(texts, *frequent, total), "terms-by-entities")
+
+    pairs = together.select("term", F.explode("entities").alias("entity")).groupBy("entity", "term").agg(F.count("*").alias("both"))
+    joint = F.col("both") / F.lit(float(total))
+    chance = (F.col("holding") / F.lit(float(total))) * (F.col("documents") / F.lit(float(total)))
     share = F.when(joint >= 1, 0.0).otherwise(F.log(joint / chance) / -F.log(joint))
-    return (
-        together.join(entities, "entity").join(_document_counts(texts), "term").where(share >= DISCLOSURE).select("entity", "term")
-    )
+    disclosing = pairs.join(holding, "entity").join(counts, "term").where(share >= DISCLOSURE).select("entity", "term")
+    found = together.select("doc_id", "text_key", "term", "places", F.explode("entities").alias("entity")).join(disclosing, ["entity", "term"])
+    return found.select("doc_id", "text_key", F.explode("places").alias("at")).select("doc_id", "text_key", "at.*")
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, spans) of every row: its entities, then the words (kind ``term``) that reveal them.
 
     ``documents`` needs doc_id and text; other columns are ignored. A null text
-    holds nothing. Words are judged over all documents, by the different
-    surroundings in which they stand beside an entity, so that copies of one
-    text alone disclose nothing.
+    holds nothing. Words are judged over all documents, however few hold the
+    entity: a word that occurs nowhere else gives it away.
     """
     texts = keyed_texts(documents)
     scanned = stored(_scan(texts), "personal-data")
-    near = scanned.select("doc_id", "text_key", F.explode("near").alias("w")).select("doc_id", "text_key", "w.*")
-    revealed = near.join(_disclosing(texts, near), ["entity", "term"])
+    revealed = _revealing(texts, scanned)
     terms = revealed.groupBy(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text")).agg(
         F.sort_array(F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end"))).alias("terms")
     )

@@ -117,6 +117,18 @@ def test_words_that_reveal_an_entity(spark):
     assert cleaned[0] == "plum tree says [TERM] writes from [EMAIL] today kiwi moon"
 
 
+@pytest.mark.parametrize("frequent", [1000, 10, 1])
+def test_revealing_words_are_found_anywhere_in_the_document(spark, monkeypatch, frequent):
+    monkeypatch.setattr(personal_data, "FREQUENT", frequent)
+    common = "the tree says today from moon writes again " * 6
+    letter = f"Trillian\n{common}mail to tm@mail.example now {common}\nyours, TRILLIAN"
+    rows = [(1, letter), (2, f"{common}Marvin {common} +49 30 1234567"), (3, f"+49 (30) 123-4567 {common}, Marvin")]
+    rows += [(10 + i, f"{common} mail to nobody now yours") for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [(r.doc_id, dict(rows)[r.doc_id][s.start : s.end]) for r in personal_data.find_personal_data(documents).collect() for s in r.spans if s.kind == "term"]
+    assert sorted(found) == [(1, "TRILLIAN"), (1, "Trillian"), (2, "Marvin"), (3, "Marvin")]
+
+
 def test_queries_cover_every_document(spark, small_root):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_root}/documents.parquet").collect()}
     digest = lambda spans: hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
