@@ -38,6 +38,9 @@ ROWS_PER_BAND = 6
 # An n-gram of more nodes than this is widespread; the others lead from node to node.
 WIDESPREAD = 8
 
+# Column that numbers the rows of a table while similar ones are removed.
+ROW = "_row_number"
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -222,11 +225,18 @@ def link_similar_documents(documents: DataFrame, words: int = 5, percent: int =
 def keep_one_of_similar(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents, all columns kept, with one row left of each group of similar ones: that of the smallest doc_id.
 
-    Rows with a null doc_id can't be linked and stay.
+    Different texts that share a doc_id are documents of their own. Rows with a
+    null doc_id can't be linked and stay.
     """
-    linked = link_similar_documents(documents, words, percent)
-    first = linked.where("doc_id = component_id").select("doc_id").distinct()
-    kept = documents.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    # Stored, since the numbers could differ if they were computed again.
+    numbered = stored(documents.where("doc_id IS NOT NULL").withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+    linked = link_similar_documents(numbered.select(F.col(ROW).alias("doc_id"), "text"), words, percent)
+    keys = numbered.select(F.col(ROW).alias("row"), "doc_id", F.hash("text").alias("text_key"))
+    member = F.struct("doc_id", "text_key", "row")
+    groups = keys.join(linked.withColumnRenamed("doc_id", "row"), "row").groupBy("component_id").agg(F.min(member).alias("first"))
+    # Copies without any n-gram are linked with nothing.
+    first = groups.groupBy("first.doc_id", "first.text_key").agg(F.min("first.row").alias(ROW))
+    kept = numbered.join(first.select(ROW), ROW, "left_semi").select(*documents.columns)
     return kept.unionByName(documents.where("doc_id IS NULL"))
 
 
