@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
 # Session option naming the folder that jobs write their tables and files to.
@@ -66,9 +67,9 @@ def local_path(path: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per Spark context.
 
-    Zips the package into the output folder and adds it with ``addPyFile``, so
-    executors receive it through Spark's file distribution. Skipped when the
-    context already ships it.
+    Zips the package into the driver's own folder for Spark files, which Spark
+    deletes with the context, and adds it with ``addPyFile``: executors fetch
+    it from the driver, whatever storage the jobs read and write.
     """
     import zipfile
 
@@ -77,21 +78,15 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_reelscan_shipped", False):
         return
-    pkg_dir = os.path.dirname(os.path.abspath(reelscan.__file__))
-    target_dir = local_path(f"{output_root(spark)}/_pylib")
-    os.makedirs(target_dir, exist_ok=True)
-    stamp = max(
-        os.path.getmtime(os.path.join(d, f)) for d, _, files in os.walk(pkg_dir) for f in files if f.endswith(".py")
-    )
-    target = os.path.join(target_dir, f"reelscan-{reelscan.__version__}-{int(stamp)}-{os.getpid()}.zip")
-    if not os.path.exists(target):
-        tmp = f"{target}.{os.getpid()}.tmp"
-        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
-            for d, _, files in os.walk(pkg_dir):
-                for f in files:
-                    if f.endswith(".py"):
-                        full = os.path.join(d, f)
-                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-        os.replace(tmp, target)
+    package = os.path.dirname(os.path.abspath(reelscan.__file__))
+    folder = os.path.join(SparkFiles.getRootDirectory(), "packages")
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, f"reelscan-{reelscan.__version__}.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zipped:
+        for parent, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(parent, name)
+                    zipped.write(full, os.path.relpath(full, os.path.dirname(package)))
     sc.addPyFile(target)
     sc._reelscan_shipped = True
