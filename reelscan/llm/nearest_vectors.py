@@ -18,6 +18,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from reelscan.llm.tables import stored
+from reelscan.session import ship_package
 from reelscan.sources.tables import read_table
 
 # Most lines that vectors are projected on; they are at right angles, and no more than the vectors have coordinates.
@@ -95,6 +96,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFr
     Null, zero or non-finite vectors take no part; only vectors of equal length
     are compared.
     """
+    ship_package(vectors.sparkSession)
     usable = stored(usable_vectors(vectors), "vectors")
     norm = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x))
     longest = usable.agg(F.max(norm)).first()[0] or 1.0

@@ -7,8 +7,7 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscan.session import checkpoint_dir
-
+from reelscan.session import checkpoint_dir, ship_package
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -19,8 +18,10 @@ TEXTS_PER_BATCH = 1000
 def keyed_texts(documents: DataFrame) -> DataFrame:
     """(doc_id, text_key, text): ``text_key`` tells rows apart that repeat a ``doc_id`` with another text.
 
-    Sets the session's Arrow batch size to suit long texts.
+    Sets the session's Arrow batch size to suit long texts, and makes this
+    package importable on the workers that read them.
     """
+    ship_package(documents.sparkSession)
     documents.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
     return documents.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_key"), F.col("text").cast("string").alias("text")
