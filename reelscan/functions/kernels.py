@@ -285,64 +285,73 @@ def spark_image_kernel(keys: Sequence[str], alpha: str):
 SCORE_CHUNK_ROWS = 256
 
 
-def probe_score_kernel(
-    keys: Sequence[str],
-    probe_ids: Sequence[str],
-    probe_counts: np.ndarray,
-    h_bins: int,
-    s_bins: int,
-    all_pairs: bool,
-):
-    """Kernel: rows (keys..., width, height, data) -> (keys..., query_id, score) against a fixed probe set.
-
-    ``probe_counts`` is the dense (n_probes, h_bins * s_bins) count matrix of
-    the probes. Each frame's histogram is built densely for a chunk of rows and
-    multiplied with it, so the dot products of every (frame, probe) pair come
-    from one matrix product. Counts and their products are integers below
-    2**53, so the float64 product is exact. The score is the Pearson
-    correlation from the integer sums, in the same operation order as the
-    column expression ``correlation``; 1.0 where a variance is zero. Without
-    ``all_pairs`` only pairs sharing a non-empty bin (dot product > 0) are kept.
+class ProbeCounts:
+    """The non-empty bins of any number of probes, given out as dense count matrices of bounded size."""
+
+    def __init__(self, probe: np.ndarray, bins: np.ndarray, counts: np.ndarray, ids: Sequence[str], n_bins: int, block: int) -> None:
+        order = np.argsort(probe, kind="stable")
+        self.probe, self.bins, self.counts = probe[order].astype(np.int32), bins[order].astype(np.int32), counts[order].astype(np.int64)
+        self.ids, self.n_bins, self.block = np.array(list(ids), dtype=object), n_bins, block
+        self.total = np.bincount(self.probe, self.counts, len(ids)).astype(np.int64)
+        self.sumsq = np.bincount(self.probe, self.counts**2, len(ids)).astype(np.int64)
+
+    def matrices(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Blocks of probes, each with its (probes, bins) matrix."""
+        for start in range(0, len(self.ids), self.block):
+            part = slice(start, min(start + self.block, len(self.ids)))
+            low, high = np.searchsorted(self.probe, (part.start, part.stop))
+            dense = np.zeros((part.stop - part.start, self.n_bins))
+            dense[self.probe[low:high] - start, self.bins[low:high]] = self.counts[low:high]
+            yield part, dense
+
+
+def probe_score_kernel(keys: Sequence[str], shared, h_bins: int, s_bins: int, all_pairs: bool):
+    """Kernel: rows (keys..., width, height, data) -> (keys..., query_id, score) against all probes, in one pass.
+
+    ``shared`` is a broadcast ``ProbeCounts``. A batch's histograms are built
+    once, densely for a chunk of rows, and multiplied with one block of probes
+    after another, so the dot products of every (frame, probe) pair come from
+    matrix products. Counts and their products are integers below 2**53, so the
+    float64 product is exact. The score is the Pearson correlation from the
+    integer sums, in the same operation order as the column expression
+    ``correlation``; 1.0 where a variance is zero. Without ``all_pairs`` only
+    pairs sharing a non-empty bin (dot product > 0) are kept.
     """
     n_bins = h_bins * s_bins
-    probes = probe_counts.astype(np.float64)
-    sb = probe_counts.sum(axis=1).astype(np.int64)
-    sbb = (probe_counts.astype(np.int64) ** 2).sum(axis=1)
-    den_b = (n_bins * sbb - sb * sb).astype(np.float64)
-    qids = np.array(list(probe_ids), dtype=object)
-    n_p = len(qids)
+
+    def histograms(batch: pa.RecordBatch) -> Iterator[tuple]:
+        for start in range(0, batch.num_rows, SCORE_CHUNK_ROWS):
+            chunk = batch.slice(start, SCORE_CHUNK_ROWS)
+            sides = [chunk.column(side).to_numpy(zero_copy_only=False).astype(np.int64) for side in ("width", "height")]
+            n_px = sides[0] * sides[1]
+            owner, bins, counts = px.histogram_counts(_contiguous_pixels(chunk, "data"), n_px, h_bins, s_bins)
+            saa = np.zeros(chunk.num_rows, dtype=np.int64)
+            np.add.at(saa, owner, counts * counts)
+            yield chunk, n_px, saa, owner, bins, counts
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        probes = shared.value
+        den_b = (n_bins * probes.sumsq - probes.total * probes.total).astype(np.float64)
+        # A single block's matrix is built once per task, not once per batch.
+        kept = list(probes.matrices()) if len(probes.ids) <= probes.block else None
         for batch in batches:
-            for start in range(0, batch.num_rows, SCORE_CHUNK_ROWS):
-                chunk = batch.slice(start, SCORE_CHUNK_ROWS)
-                n = chunk.num_rows
-                n_px = (
-                    chunk.column("width").to_numpy(zero_copy_only=False).astype(np.int64)
-                    * chunk.column("height").to_numpy(zero_copy_only=False).astype(np.int64)
-                )
-                owner, bins, counts = px.histogram_counts(_contiguous_pixels(chunk, "data"), n_px, h_bins, s_bins)
-                dense = np.zeros((n, n_bins), dtype=np.float64)
-                dense[owner, bins] = counts
-                sab = (dense @ probes.T).astype(np.int64)
-                saa = np.zeros(n, dtype=np.int64)
-                np.add.at(saa, owner, counts * counts)
-                sa = n_px
-                num = (n_bins * sab - sa[:, None] * sb[None, :]).astype(np.float64)
-                den_a = (n_bins * saa - sa * sa).astype(np.float64)
-                den = den_a[:, None] * den_b[None, :]
-                with np.errstate(divide="ignore", invalid="ignore"):
-                    score = np.where(den == 0, 1.0, num / np.sqrt(den))
-                if all_pairs:
-                    rows, cols = np.divmod(np.arange(n * n_p), n_p)
-                else:
-                    rows, cols = np.nonzero(sab > 0)
-                if len(rows) == 0:
-                    continue
-                yield pa.RecordBatch.from_arrays(
-                    _take(chunk, keys, rows)
-                    + [pa.array(qids[cols], pa.string()), pa.array(score[rows, cols], pa.float64())],
-                    names=list(keys) + ["query_id", "score"],
-                )
+            chunks = list(histograms(batch))
+            for part, matrix in kept or probes.matrices():
+                for chunk, sa, saa, owner, bins, counts in chunks:
+                    dense = np.zeros((len(sa), n_bins))
+                    dense[owner, bins] = counts
+                    sab = (dense @ matrix.T).astype(np.int64)
+                    num = (n_bins * sab - sa[:, None] * probes.total[None, part]).astype(np.float64)
+                    den_a = (n_bins * saa - sa * sa).astype(np.float64)
+                    den = den_a[:, None] * den_b[None, part]
+                    with np.errstate(divide="ignore", invalid="ignore"):
+                        score = np.where(den == 0, 1.0, num / np.sqrt(den))
+                    rows, cols = np.nonzero(np.ones_like(sab) if all_pairs else sab > 0)
+                    if len(rows):
+                        yield pa.RecordBatch.from_arrays(
+                            _take(chunk, keys, rows)
+                            + [pa.array(probes.ids[part][cols], pa.string()), pa.array(score[rows, cols], pa.float64())],
+                            names=list(keys) + ["query_id", "score"],
+                        )
 
     return run

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscan.operators.key_filter import distinct_by_key
+
 FRAME_KEYS = ("video_id", "frame_no")
 FRAME_COLUMNS = ("video_id", "frame_no", "ts_us", "width", "height", "data", "ingested_at")
 
@@ -40,9 +42,9 @@ def clean_frames(frames: DataFrame) -> DataFrame:
     """Valid frames, one row per (video_id, frame_no), all columns unchanged.
 
     Rows equal in the key are identical, so any copy may be kept; arrival
-    order and lateness never matter.
+    order and lateness never matter. Only repeated frames are shuffled.
     """
-    return valid_frames(frames.select(*FRAME_COLUMNS)).dropDuplicates(list(FRAME_KEYS))
+    return distinct_by_key(valid_frames(frames.select(*FRAME_COLUMNS)), FRAME_KEYS)
 
 
 def frame_keys(frames: DataFrame) -> DataFrame:

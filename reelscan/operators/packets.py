@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscan.operators.catalogue import latest_probes
+from reelscan.operators.key_filter import with_keys_of
 from reelscan.operators.ordered import DEFAULT_BUCKET_US, first_at_or_after, last_at_or_before, rows_in_ranges
 from reelscan.operators.timeline import SLOT_US, slot_start
+from reelscan.sources.versions import save_version
 
 PACKET_KEYS = ("video_id", "seq")
 # Width of the read-order buckets used to cut packet ranges.
@@ -165,10 +167,17 @@ def slots_without_frames(packets: DataFrame, frame_times: DataFrame, slot_us: in
 def with_payload(cut: DataFrame, packets: DataFrame) -> DataFrame:
     """Add each cut packet's payload ``data``, so that a stored clip can be played or muxed.
 
-    Repeated deliveries of a packet are identical; one of them is used.
+    Repeated deliveries of a packet are identical; one of them is used. Only
+    the payloads of cut packets, and few others, leave the task that reads them.
     """
-    payloads = packets.select("video_id", "seq", "data").dropDuplicates(["video_id", "seq"])
-    return cut.join(payloads, ["video_id", "seq"])
+    payloads = with_keys_of(packets.select("video_id", "seq", "data"), cut, PACKET_KEYS)
+    return cut.join(payloads.dropDuplicates(list(PACKET_KEYS)), list(PACKET_KEYS))
+
+
+def save_clips(cut: DataFrame, packets: DataFrame, folder: str, requests: DataFrame) -> DataFrame:
+    """Store each request's clip with its payload, in place of the earlier clips of these requests only."""
+    clips = with_payload(cut, packets).repartition("request_id")
+    return save_version(clips.select(*cut.columns, "data"), folder, ["request_id"], ["request_id"], of=requests)
 
 
 def clip_manifest(cut: DataFrame, id_col: str = "request_id") -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from reelscan.operators.key_filter import with_keys_of
 from reelscan.operators.ordered import DEFAULT_BUCKET_US, first_at_or_after, rows_in_ranges
 
 SLOT_US = 30_000_000
@@ -109,15 +110,18 @@ def clip_membership(
     clips = slots.select("video_id", F.col("slot_start_us").alias("clip_start_us"))
     slotted = keys.withColumn("clip_start_us", slot_start("ts_us", slot_us))
     inside = slotted.join(clips, ["video_id", "clip_start_us"]).select("video_id", "clip_start_us", "frame_no", "ts_us")
-    if not closing_frame:
-        return inside
+    return inside.unionByName(_closers(slotted, clips)) if closing_frame else inside
+
+
+def _closers(slotted: DataFrame, clips: DataFrame) -> DataFrame:
+    """(video_id, clip_start_us, frame_no, ts_us) of the first frame after each clip."""
     firsts = slotted.groupBy("video_id", "clip_start_us").agg(F.min(F.struct("ts_us", "frame_no")).alias("first"))
     later = (
         Window.partitionBy("video_id")
         .orderBy(F.col("clip_start_us").desc())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    closers = (
+    return (
         clips.withColumn("is_clip", F.lit(True))
         .join(firsts, ["video_id", "clip_start_us"], "full")
         .withColumn("close", F.min("first").over(later))
@@ -129,7 +133,23 @@ def clip_membership(
             F.col("close.ts_us").alias("ts_us"),
         )
     )
-    return inside.unionByName(closers)
+
+
+def clip_pixels(frames: DataFrame, slots: DataFrame, slot_us: int = SLOT_US) -> DataFrame:
+    """The frames of each clip with all their columns, as ``clip_membership`` deals them out, closing frames included.
+
+    ``frames`` holds valid frames, repeated rows included. A frame's own clip
+    follows from its time where it is read, so pixels are shuffled once, to the
+    clip they are written to; only the closing frames take a second way.
+    """
+    clips = slots.select("video_id", F.col("slot_start_us").alias("clip_start_us"))
+    slotted = frames.withColumn("clip_start_us", slot_start("ts_us", slot_us))
+    keys = slotted.select("video_id", "clip_start_us", "frame_no", "ts_us")
+    frame, clip = ["video_id", "frame_no"], ["video_id", "clip_start_us"]
+    closers = _closers(keys, clips).drop("ts_us")
+    closing = with_keys_of(frames, closers, frame).join(closers, frame)
+    dealt = slotted.unionByName(closing).repartition(*clip)
+    return dealt.join(clips, clip, "left_semi").dropDuplicates([*clip, "frame_no"])
 
 
 def frames_in_requests(

@@ -1,26 +1,18 @@
 """Keyed merges into stored tables that are safe to re-run.
 
 A merge reads the stored rows of the keys it touches, combines them with the
-incoming rows, cuts the lineage with a reliable checkpoint (so the stored
-files may be replaced while they are the merge's own input), and replaces
-only the partitions it touched.
+incoming rows and stores the outcome as a new version of these keys. Nothing
+is overwritten, so a merge that stops half-way leaves the table as it was.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelscan.session import checkpoint_dir
-
-
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath.suffix("/_SUCCESS")) or fs.exists(hpath))
+from reelscan.sources.versions import drop_superseded, is_stored, read_current, save_version
 
 
 def merge_into(
@@ -29,27 +21,24 @@ def merge_into(
     resolve: Callable[[DataFrame], DataFrame],
     partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Merge ``incoming`` into the Parquet table at ``path`` and return the stored table.
+    """Merge ``incoming`` into the versioned table at ``path`` and return the stored table.
 
     ``resolve`` maps the union of stored and incoming rows to the rows to keep
     (for example the newest row per key). With ``partition_by`` only the
-    partitions present in ``incoming`` are read and rewritten.
+    partitions present in ``incoming`` are read and stored anew.
     """
     spark = incoming.sparkSession
-    checkpoint_dir(spark)
     combined = incoming
-    if table_exists(spark, path):
-        stored = spark.read.schema(incoming.schema).parquet(path)
+    if is_stored(spark, path):
+        stored = read_current(spark, path, partition_by)
         if partition_by:
             touched = incoming.select(*partition_by).distinct()
             stored = stored.join(touched, list(partition_by), "left_semi")
         combined = stored.select(*incoming.columns).unionByName(incoming)
-    merged = resolve(combined).checkpoint(eager=True)
-    writer = merged.write.mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.parquet(path)
-    return spark.read.schema(merged.schema).parquet(path).select(*merged.columns)
+    save_version(resolve(combined), path, partition_by, partition_by)
+    if not partition_by:
+        drop_superseded(spark, path)
+    return read_current(spark, path, partition_by).select(*incoming.columns)
 
 
 def keep_newest(key: Sequence[str], order: str) -> Callable[[DataFrame], DataFrame]:

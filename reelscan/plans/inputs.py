@@ -9,6 +9,7 @@ from reelscan.operators import catalogue as cat_ops
 from reelscan.operators import frames as frame_ops
 from reelscan.operators import pixels as pixel_ops
 from reelscan.operators import timeline
+from reelscan.session import checkpoint_dir
 from reelscan.sources.images import read_png_images
 from reelscan.sources.tables import read_table
 
@@ -55,6 +56,12 @@ def probe_histograms(spark: SparkSession, root: str, with_totals: bool = False)
     return pixel_ops.hs_histograms(probe_images(spark, root), ["query_id"], with_totals=with_totals)
 
 
+def stored_probe_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """The probes' histograms with totals, written to the checkpoint folder so that each picture is decoded once per job."""
+    checkpoint_dir(spark)
+    return probe_histograms(spark, root, with_totals=True).checkpoint()
+
+
 def readable_probe_ids(probe_hists: DataFrame) -> DataFrame:
     """Query ids of readable probes: every decoded picture has at least one non-empty bin."""
     return probe_hists.select("query_id").distinct()

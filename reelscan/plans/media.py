@@ -19,9 +19,12 @@ from reelscan.plans import inputs
 from reelscan.plans.outputs import job_output
 from reelscan.sources.sinks import save_table
 from reelscan.sources.tables import read_table
+from reelscan.sources.versions import save_version
 
 # The default export and cut range of the single-clip tools: 25 s to 35 s.
 DEFAULT_RANGE_US = (25_000_000, 35_000_000)
+# Bytes of a source file's name that go into the name of its clip.
+LONGEST_NAME = 150
 
 
 def latest_video_catalogue(spark: SparkSession, root: str) -> DataFrame:
@@ -135,23 +138,23 @@ def half_open_clip_membership(spark: SparkSession, root: str) -> DataFrame:
 def split_video_clips(spark: SparkSession, root: str) -> DataFrame:
     """Cut every catalogued video into 30 s silent clips and write them with a manifest.
 
-    Clip frames are written partitioned by (video_id, clip_start_us) through
-    Spark's commit protocol, so a failed task leaves no partial clip. The clips
-    of an earlier run over the same input folder are replaced as a whole.
+    Clip frames are written partitioned by (video_id, clip_start_us) as a new
+    version, which replaces the earlier clips of the catalogued videos once it
+    is complete; those of other videos stay.
     """
     cat = inputs.catalogue(spark, root)
-    members = timeline.clip_membership(inputs.keys(spark, root), timeline.time_slots(cat), closing_frame=True)
-    pix = frame_ops.valid_frames(read_table(spark, root, "frames")).select(
-        "video_id", "frame_no", "width", "height", "data"
+    frames = frame_ops.valid_frames(read_table(spark, root, "frames")).select(
+        "video_id", "frame_no", "ts_us", "width", "height", "data"
     )
-    clip_frames = members.join(pix, ["video_id", "frame_no"]).dropDuplicates(["video_id", "clip_start_us", "frame_no"])
-    save_table(
-        clip_frames.select("video_id", "clip_start_us", "frame_no", "ts_us", "width", "height", "data"),
+    clips = save_version(
+        timeline.clip_pixels(frames, timeline.time_slots(cat)),
         job_output(spark, root, "clips"),
+        keys=["video_id"],
         partition_by=["video_id", "clip_start_us"],
+        of=cat,
     )
     manifest = (
-        members.groupBy("video_id", "clip_start_us")
+        clips.groupBy("video_id", "clip_start_us")
         .agg(
             F.min("ts_us").alias("first_ts_us"),
             F.max("ts_us").alias("last_ts_us"),
@@ -175,7 +178,7 @@ def split_video_clips(spark: SparkSession, root: str) -> DataFrame:
             "video_bitrate",
         )
     )
-    return save_table(manifest, job_output(spark, root, "clip_manifest"))
+    return save_version(manifest, job_output(spark, root, "clip_manifest"), keys=["video_id"], of=cat)
 
 
 def select_video_packets(spark: SparkSession, root: str) -> DataFrame:
@@ -211,11 +214,9 @@ def _ok_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_clip_with_audio(spark: SparkSession, root: str) -> DataFrame:
     """Packets of every valid request's range with audio, written with their payload under each request id."""
-    packets = read_table(spark, root, "packets")
-    cut = packet_ops.extract_ranges(packets, _ok_requests(spark, root))
-    return save_table(
-        packet_ops.with_payload(cut, packets), job_output(spark, root, "request_clips"), partition_by=["request_id"]
-    ).select("request_id", "video_id", "seq", "ts_us", "kind", "is_key")
+    packets, requests = read_table(spark, root, "packets"), _ok_requests(spark, root)
+    cut = packet_ops.extract_ranges(packets, requests)
+    return packet_ops.save_clips(cut, packets, job_output(spark, root, "request_clips"), requests).drop("data")
 
 
 def clip_request_manifest(spark: SparkSession, root: str) -> DataFrame:
@@ -240,16 +241,21 @@ def extract_clips_25s_to_35s(spark: SparkSession, root: str) -> DataFrame:
         F.lit(end).cast("long").alias("end_us"),
     )
     cut = packet_ops.extract_ranges(packets, ranges, "range_id").drop("range_id")
-    names = inputs.catalogue(spark, root).select(
-        "video_id",
-        F.concat(F.lit(str(start)), F.lit("-"), F.substring_index(F.col("path"), "/", -1)).alias("clip_name"),
-    )
+    file_name = F.substring_index(F.col("path"), "/", -1)
+    # Names of folders are limited in length, and the clip's is one.
+    short = F.when(F.octet_length(file_name) > LONGEST_NAME, F.sha1("path")).otherwise(file_name)
+    names = inputs.catalogue(spark, root).select("video_id", F.concat(F.lit(f"{start}-"), short).alias("clip_name"))
     named = cut.join(names, "video_id", "left").withColumn(
         "clip_name", F.coalesce("clip_name", F.concat(F.lit(f"{start}-"), F.col("video_id").cast("string")))
     )
-    return save_table(
-        packet_ops.with_payload(named, packets), job_output(spark, root, "default_range_clips"), partition_by=["video_id"]
-    ).select("video_id", "seq", "ts_us", "kind", "is_key")
+    stored = save_version(
+        packet_ops.with_payload(named, packets).repartition("video_id"),
+        job_output(spark, root, "default_range_clips"),
+        keys=["video_id"],
+        partition_by=["video_id", "clip_name"],
+        of=ranges,
+    )
+    return stored.select("video_id", "seq", "ts_us", "kind", "is_key")
 
 
 def keyframe_seek_points(spark: SparkSession, root: str) -> DataFrame:
@@ -279,8 +285,8 @@ def cut_clips_without_reencoding(spark: SparkSession, root: str) -> DataFrame:
     packets = read_table(spark, root, "packets")
     requests = _ok_requests(spark, root)
     settings = requests.select("request_id", "video_id").join(inputs.catalogue(spark, root), "video_id")
-    save_table(settings, job_output(spark, root, "playable_clip_settings"))
-    cut = packet_ops.with_payload(packet_ops.playable_cuts(packets, requests), packets)
-    return save_table(cut, job_output(spark, root, "playable_clips"), partition_by=["request_id"]).select(
+    save_version(settings, job_output(spark, root, "playable_clip_settings"), keys=["request_id"], of=requests)
+    cut = packet_ops.playable_cuts(packets, requests)
+    return packet_ops.save_clips(cut, packets, job_output(spark, root, "playable_clips"), requests).select(
         "request_id", "seq", "clip_ts_us", "kind", "is_key", "preroll", "data"
     )

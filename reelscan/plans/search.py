@@ -8,11 +8,13 @@ from pyspark.sql.window import Window
 
 from reelscan.operators import pixels as pixel_ops
 from reelscan.operators import search as search_ops
+from reelscan.operators.key_filter import with_keys_of
 from reelscan.plans import inputs
 from reelscan.plans.outputs import job_output
 from reelscan.sources.images import read_png_images
 from reelscan.sources.sinks import save_table
 from reelscan.sources.tables import read_table
+from reelscan.sources.versions import save_version
 
 SAMPLED_KEYS = ["video_id", "slot_start_us", "frame_no", "ts_us"]
 
@@ -49,38 +51,41 @@ def sampled_histograms(spark: SparkSession, root: str, with_totals: bool = False
     return hists.join(inputs.sampled(spark, root), ["video_id", "frame_no"]).dropDuplicates(["video_id", "frame_no", "bin"])
 
 
-def _sampled_scores(spark: SparkSession, root: str, probes: DataFrame, bound: int, all_pairs: bool = False) -> DataFrame:
-    """Scores of the sampled frames: every frame is scored where it is read, and only scores meet the sampled keys."""
-    scores = search_ops.score_images(inputs.valid_pixels(spark, root), ["video_id", "frame_no"], probes, bound, all_pairs)
-    return scores.join(inputs.sampled(spark, root), ["video_id", "frame_no"]).dropDuplicates(["video_id", "frame_no", "query_id"])
+def _sampled_scores(spark: SparkSession, root: str, probes: DataFrame, all_pairs: bool = False) -> DataFrame:
+    """Scores of the sampled frames, computed where the frames are read; only scores are shuffled.
+
+    Few other frames are scored: the sampled keys are known before, and marks of them pick the rows.
+    """
+    keys, sampled = ["video_id", "frame_no"], inputs.sampled(spark, root)
+    scores = search_ops.score_images(with_keys_of(inputs.valid_pixels(spark, root), sampled, keys), keys, probes, all_pairs)
+    return scores.join(sampled, keys).dropDuplicates([*keys, "query_id"])
 
 
 def build_histogram_index(spark: SparkSession, root: str) -> DataFrame:
     """Store the sampled frames' histograms, partitioned by video, so later probe sets skip decoding."""
-    return save_table(
-        sampled_histograms(spark, root),
+    return save_version(
+        sampled_histograms(spark, root).repartition("video_id", "slot_start_us"),
         job_output(spark, root, "histogram_index"),
+        keys=["video_id"],
         partition_by=["video_id"],
-        spread=["slot_start_us"],
+        of=inputs.catalogue(spark, root),
     ).select("video_id", "slot_start_us", "frame_no", "ts_us", "bin", "n")
 
 
 def _scored(spark: SparkSession, root: str, index: DataFrame | None = None):
     """Scores of sampled frames sharing a bin with a probe, from pixels or from a stored histogram index."""
-    probes = inputs.probe_histograms(spark, root, with_totals=True)
+    probes = inputs.stored_probe_histograms(spark, root)
     bound = inputs.probe_count(spark, root)
     if index is not None:
         scores = search_ops.score_overlapping(index, SAMPLED_KEYS, probes, bound)
     else:
-        scores = _sampled_scores(spark, root, probes, bound)
+        scores = _sampled_scores(spark, root, probes)
     return scores, inputs.readable_probe_ids(probes), bound
 
 
 def frame_probe_scores(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of every sampled frame with every readable probe, disjoint pairs included."""
-    probes = inputs.probe_histograms(spark, root, with_totals=True)
-    bound = inputs.probe_count(spark, root)
-    scores = _sampled_scores(spark, root, probes, bound, all_pairs=True)
+    scores = _sampled_scores(spark, root, inputs.probe_histograms(spark, root), all_pairs=True)
     return scores.select("query_id", "video_id", "frame_no", "ts_us", "score")
 
 
@@ -144,12 +149,8 @@ def approx_score_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def search_image_files_by_colour(spark: SparkSession, root: str) -> DataFrame:
     """The five image files whose colours correlate best with each probe."""
-    from pyspark.sql.window import Window
-
     images = read_png_images(read_table(spark, root, "image_files"))
-    probes = inputs.probe_histograms(spark, root, with_totals=True)
-    bound = inputs.probe_count(spark, root)
-    scores = search_ops.score_images(images, ["path"], probes, bound, all_pairs=True)
+    scores = search_ops.score_images(images, ["path"], inputs.probe_histograms(spark, root), all_pairs=True)
     w = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col("path"))
     return (
         scores.withColumn("rank", F.row_number().over(w))

@@ -55,13 +55,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def local_path(path: str) -> str:
-    """Strip a file: scheme so Python code on executors can open a shared mount."""
-    if path.startswith("file://"):
-        return path[len("file://") :]
-    if path.startswith("file:"):
-        return path[len("file:") :]
-    return os.path.expanduser(path)
+def storage_of(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system that a path belongs to, and the path as it takes it."""
+    name = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return name.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), name
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -28,11 +28,12 @@ from reelscan.operators import pixels as pixel_ops
 from reelscan.operators import search as search_ops
 from reelscan.operators import timeline
 from reelscan.operators.catalogue import CATALOGUE_COLUMNS, latest_probes
-from reelscan.operators.upsert import keep_newest, merge_into, table_exists
+from reelscan.operators.upsert import keep_newest, merge_into
 from reelscan.plans import inputs
 from reelscan.plans.outputs import job_output
-from reelscan.session import ship_package
+from reelscan.session import ship_package, storage_of
 from reelscan.sources.tables import read_table, table_path
+from reelscan.sources.versions import is_stored, read_current
 from reelscan.sources.video_files import cut_uploads, frame_bytes, is_usable, probe_uploads
 
 SAMPLED_KEYS = ["video_id", "slot_start_us", "frame_no", "ts_us"]
@@ -45,8 +46,8 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files: int | Non
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    local = path[len("file:") :] if path.startswith("file:") else path
-    if os.path.isdir(local):
+    files, name = storage_of(spark, path)
+    if files.getFileStatus(name).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
@@ -62,14 +63,6 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def _read(spark: SparkSession, path: str, schema_from: DataFrame | None = None) -> DataFrame:
-    if table_exists(spark, path):
-        return spark.read.parquet(path)
-    if schema_from is None:
-        raise FileNotFoundError(path)
-    return spark.createDataFrame([], schema_from.schema)
-
-
 def run_fingerprint_frames(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Fingerprint arriving frames and append each valid (video_id, frame_no) to the table exactly once.
 
@@ -175,7 +168,7 @@ def run_first_seen_hashes(spark: SparkSession, root: str, max_files: int | None
         .start()
     )
     _drain(q)
-    return spark.read.parquet(out).select("hash_hex", "video_id", "frame_no", "ingested_at", "n_seen")
+    return read_current(spark, out).select("hash_hex", "video_id", "frame_no", "ingested_at", "n_seen")
 
 
 def run_catalogue_upsert(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -193,14 +186,15 @@ def run_catalogue_upsert(spark: SparkSession, root: str, max_files: int | None =
         .start()
     )
     _drain(q)
-    return spark.read.parquet(out)
+    return read_current(spark, out)
 
 
 def run_clip_requests(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
     """Serve arriving clip requests by cutting their ranges with audio from the stored packets.
 
     Each batch is validated against the catalogue; rejected requests go to a
-    quarantine and valid ones are cut and written under their request id.
+    quarantine and valid ones are cut and written, with their payload, under
+    their request id.
     Outputs are keyed by request id and replaced per request, so a request
     resubmitted or replayed after a restart is served once.
     """
@@ -213,10 +207,8 @@ def run_clip_requests(spark: SparkSession, root: str, max_files: int | None = No
         verdicts = packet_ops.validate_clip_requests(batch, videos)
         rejected = verdicts.where(F.col("verdict") != "ok")
         merge_into(rejected, rejected_out, keep_newest(["request_id"], "verdict"))
-        cut = packet_ops.extract_ranges(packets, packet_ops.ok_requests(verdicts))
-        cut.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("request_id").parquet(
-            clips_out
-        )
+        served = packet_ops.ok_requests(verdicts)
+        packet_ops.save_clips(packet_ops.extract_ranges(packets, served), packets, clips_out, served)
 
     q = (
         stream_table(spark, root, "clip_requests", max_files)
@@ -226,9 +218,9 @@ def run_clip_requests(spark: SparkSession, root: str, max_files: int | None = No
         .start()
     )
     _drain(q)
-    if not table_exists(spark, clips_out):
+    if not is_stored(spark, clips_out):
         return spark.createDataFrame([], "request_id long, video_id long, seq long, ts_us long, kind string, is_key boolean")
-    return spark.read.parquet(clips_out).select("request_id", "video_id", "seq", "ts_us", "kind", "is_key")
+    return read_current(spark, clips_out, ["request_id"]).select("request_id", "video_id", "seq", "ts_us", "kind", "is_key")
 
 
 def run_hourly_ingest_counts(spark: SparkSession, root: str, max_files: int | None = None, watermark: str = "2 hours") -> DataFrame:
@@ -259,7 +251,7 @@ def run_hourly_ingest_counts(spark: SparkSession, root: str, max_files: int | No
         .start()
     )
     _drain(q)
-    return spark.read.parquet(out)
+    return read_current(spark, out)
 
 
 def run_search_frames(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -344,9 +336,9 @@ def run_search_frames(spark: SparkSession, root: str, max_files: int | None = No
         probe_ids,
         bound,
     )
-    if not table_exists(spark, matches_out):
+    if not is_stored(spark, matches_out):
         return empty
-    stored = spark.read.parquet(matches_out).select("query_id", "video_id", "ts_us", "score")
+    stored = read_current(spark, matches_out, ["video_id"]).select("query_id", "video_id", "ts_us", "score")
     # Videos with slots but no frames yet keep the (0, 0.0) answer.
     return stored.unionByName(empty.join(stored.select("query_id", "video_id"), ["query_id", "video_id"], "left_anti"))
 

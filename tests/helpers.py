@@ -51,3 +51,17 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns: list
         raise AssertionError(
             f"rows differ: {len(a)} vs {len(b)}; only in actual {only_a}; only in expected {only_b}"
         )
+
+
+def shuffled_columns(df) -> list[list[str]]:
+    """The column names that each shuffle of a query's plan carries."""
+    found, todo = [], [df._jdf.queryExecution().sparkPlan(), df._jdf.queryExecution().executedPlan()]
+    while todo:
+        node = todo.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            todo.append(node.executedPlan())
+        if node.nodeName() == "Exchange":
+            output = node.output()
+            found.append([output.apply(i).name() for i in range(output.size())])
+        todo += [node.children().apply(i) for i in range(node.children().size())]
+    return found

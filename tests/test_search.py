@@ -11,7 +11,7 @@ from reelscan.operators import search
 from reelscan.plans import search as jobs
 
 from . import oracles
-from .helpers import assert_same_rows
+from .helpers import assert_same_rows, shuffled_columns
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +102,7 @@ def test_matrix_scores_equal_joined_histogram_scores(spark, small_root, all_pair
     pixels = inputs.valid_pixels(spark, small_root).dropDuplicates(keys)
     probes = inputs.probe_histograms(spark, small_root, with_totals=True)
     bound = inputs.probe_count(spark, small_root)
-    matrix = search.score_images(pixels, keys, probes, bound, all_pairs, block=7)
+    matrix = search.score_images(pixels, keys, probes, all_pairs, block=7)
     scorer = search.score_all_pairs if all_pairs else search.score_overlapping
     joined = scorer(pixel_ops.hs_histograms(pixels, keys, with_totals=True), keys, probes, bound)
     a = {(r.query_id, r.video_id, r.frame_no): r.score for r in matrix.collect()}
@@ -123,8 +123,30 @@ def test_pixels_are_never_shuffled(spark, small_root, job, monkeypatch):
     monkeypatch.setattr(jobs, "save_table", lambda rows, path: rows)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = job(spark, small_root)._jdf.queryExecution().executedPlan()
-        exchanges = [line for line in plan.toString().splitlines() if "Exchange" in line]
-        assert exchanges and "data#" not in plan.toString().split("MapInArrow")[0]
+        shuffled = shuffled_columns(job(spark, small_root))
+        assert shuffled and not any("data" in columns for columns in shuffled)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_any_number_of_probes_is_scored_in_one_scan(spark, small_root):
+    from reelscan.plans import inputs
+
+    images = inputs.valid_pixels(spark, small_root).limit(20)
+    few = inputs.probe_histograms(spark, small_root)
+    many = few.crossJoin(spark.range(100).withColumnRenamed("id", "copy")).selectExpr("concat(query_id, '-', copy) AS query_id", "bin", "n")
+    one, all_of_them = (search.score_images(images, ["video_id", "frame_no"], probes) for probes in (few, many))
+    for scores in (one, all_of_them):
+        assert scores._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert all_of_them.count() == 100 * one.count() > 0
+
+
+def test_few_frames_besides_the_sampled_ones_are_scored(spark, mid_root):
+    from reelscan.operators.key_filter import with_keys_of
+    from reelscan.plans import inputs
+
+    keys, sampled = ["video_id", "frame_no"], inputs.sampled(spark, mid_root)
+    picked = with_keys_of(inputs.valid_pixels(spark, mid_root), sampled, keys).select(*keys).distinct()
+    n = sampled.count()
+    assert picked.join(sampled, keys, "left_semi").count() == n
+    assert n <= picked.count() <= 1.01 * n < inputs.keys(spark, mid_root).count()
