@@ -1,16 +1,16 @@
 """Linking documents whose sets of word n-grams are similar, through a token-group matrix.
 
 1. Documents with equal n-gram sets become one node, their smallest doc_id.
-2. Minhash bands deal nodes into buckets; each node is compared with the most
-   central node of each of its buckets, and the links found partition similar
-   nodes into groups.
-3. Where a bucket still holds several groups, n-grams of few nodes lead to
-   these nodes directly. Nodes without such an n-gram in common share widespread
-   ones only, whose number per node bounds their overlap; nodes for which no
-   node of their bucket can be similar enough are set aside. For the rest, the
-   matrix of n-grams against groups bounds how much a node can share with any
-   member of another group. Only groups that reach the needed overlap are
-   opened, and their members compared; a group of one is opened at once.
+2. Minhash bands deal nodes into buckets. Each node is compared with the most
+   central node of each of its buckets, the leader, and described by its
+   differences: the n-grams that only one of the two has. The links found
+   partition similar nodes into groups.
+3. Two nodes of a bucket that share no difference are less similar to each
+   other than either is to the leader, so they can't add a link. For the rest,
+   the matrix holds each group's union of differences. The number that a node
+   shares with it bounds what it can share with any member, and only groups
+   that reach the needed overlap are opened. Their members are compared
+   exactly, by the differences alone.
 
 The bands are as many as it takes for a pair at the threshold to be missed
 with a chance below ``MISS``; every link returned is exact.
@@ -24,20 +24,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscan.llm import rolling
 from reelscan.llm.tables import keyed_texts, stored
 from reelscan.operators.components import connected_components
+from reelscan.operators.key_filter import with_keys_of
 from reelscan.sources.tables import read_table
 
 MISS = 1e-8
 ROWS_PER_BAND = 6
 
-# An n-gram of more nodes than this is widespread; the others lead from node to node.
-WIDESPREAD = 8
-
 # Column that numbers the rows of a table while similar ones are removed.
 ROW = "_row_number"
 
@@ -96,94 +94,70 @@ def _signatures(texts: DataFrame, words: int, bands: int) -> DataFrame:
     return texts.select("doc_id", "text").mapInArrow(scan, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The (src, dst) pairs whose n-gram sets reach the similarity, compared exactly."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            good = []
-            for a, b in zip(ngram_sets(batch, words, "text_a"), ngram_sets(batch, words, "text_b"), strict=True):
-                shared = len(np.intersect1d(a, b, assume_unique=True))
-                good.append(shared > 0 and 100 * shared >= percent * (len(a) + len(b) - shared))
-            yield batch.select(["src", "dst"]).filter(pa.array(good, pa.bool_()))
+RELATIVE = "leader long, id long, linked boolean, missing int, added int, leader_size int, differences array<long>"
 
-    left = texts.select(F.col("doc_id").alias("src"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("dst"), F.col("text").alias("text_b"))
-    return pairs.join(left, "src").join(right, "dst").mapInArrow(compare, "src long, dst long")
 
+def _compared_with_leaders(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Each (id, leader) pair with its exact verdict and the n-grams that only one of the two has.
 
-def _grams_of(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """(id, gram) rows of the n-gram sets of the documents in ``ids``."""
+    ``missing`` counts the leader's n-grams that the node lacks, ``added`` those that it has besides.
+    """
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(ngram_sets(batch, words))
-            grams = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
-            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(grams)], ["id", "gram"])
-
-    return texts.join(ids.withColumnRenamed("id", "doc_id"), "doc_id").select("doc_id", "text").mapInArrow(scan, "id long, gram long")
-
+            verdicts, lists = [], []
+            for own, led in zip(ngram_sets(batch, words, "text"), ngram_sets(batch, words, "leader_text"), strict=True):
+                differences = np.setxor1d(own, led, assume_unique=True)
+                missing = (len(differences) + len(led) - len(own)) // 2
+                shared = len(led) - missing
+                linked = shared > 0 and 100 * shared >= percent * (len(own) + len(led) - shared)
+                verdicts.append((linked, missing, len(differences) - missing, len(led)))
+                lists.append(differences.view(np.int64))
+            ends = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+            listed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*lists, np.zeros(0, np.int64)])))
+            linked, *sizes = zip(*verdicts, strict=True) if verdicts else ((),) * 4
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("leader"), batch.column("id"), pa.array(linked, pa.bool_()), *(pa.array(n, pa.int32()) for n in sizes), listed],
+                ["leader", "id", "linked", "missing", "added", "leader_size", "differences"],
+            )
 
-def _may_link(shared: Column, size: Column, other_size: Column, percent: int) -> Column:
-    """Whether sets of these sizes can be similar enough if they share no more than ``shared`` n-grams."""
-    return shared * (100 + percent) >= percent * (size + F.greatest(other_size, size * percent / 100))
+    # Only texts of bucketed nodes are shuffled, on the leaders' side only those of leaders.
+    side = lambda key, text: with_keys_of(texts.select(F.col("doc_id").alias(key), F.col("text").alias(text)), pairs, [key])
+    return pairs.join(side("id", "text"), "id").join(side("leader", "leader_text"), "leader").mapInArrow(compare, RELATIVE)
 
 
-def _rare_partners(nodes: DataFrame, rare: DataFrame, percent: int) -> DataFrame:
-    """(src, dst) pairs of nodes in different groups that share an n-gram of few nodes, and may be similar enough.
+def _open_groups(relative: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The (src, dst) links between nodes of different groups that have a leader in common.
 
-    A similar node shares at least ``percent`` of a node's n-grams. What the
-    widespread ones can't provide must be rare, so that many of the rarest
-    n-grams can be left out without missing it.
+    At least one node of such a pair isn't linked with the leader. It follows
+    that the pair shares more than ``least`` differences, a number known from
+    either node alone. So one of a node's rarest differences must be shared,
+    after as many of the most frequent ones as ``least`` are left out.
     """
-    by_rarity = Window.partitionBy("id").orderBy("n", "gram")
-    missing = F.ceil(F.col("size") * percent / 100) - F.col("widespread")
-    enough = F.count("*").over(Window.partitionBy("id")) - F.greatest(missing, F.lit(1)) + 1
-    asked = rare.join(nodes, "id").withColumn("nth", F.row_number().over(by_rarity)).withColumn("enough", enough).where("nth <= enough")
-    asked = asked.select("gram", F.col("id").alias("src"), F.col("size").alias("src_size"), F.col("component").alias("src_group"))
-    held = rare.join(nodes, "id").select("gram", F.col("id").alias("dst"), F.col("size").alias("dst_size"), F.col("component").alias("dst_group"))
-    similar_size = "100 * src_size >= {0} * dst_size AND 100 * dst_size >= {0} * src_size".format(percent)
-    met = asked.join(held, "gram").where("src_group <> dst_group").where(similar_size)
-    return met.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
-
-
-def _open_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """(src, dst) pairs to compare: nodes and members of another group which may be similar enough."""
-    members = buckets.join(groups, "id")
-    mixed = members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    members = stored(members.join(mixed.select("band"), "band"), "mixed-buckets")
-    nodes = members.groupBy("id").agg(F.first("size").alias("size"), F.first("component").alias("component"))
-    grams = stored(_grams_of(texts, nodes.select("id"), words), "group-grams")
-    spread = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
-    common = stored(grams.join(spread, "gram"), "common-grams")
-    widespread = common.where(F.col("n") > WIDESPREAD).drop("n")
-    counts = widespread.groupBy("id").agg(F.count("*").alias("widespread"))
-    nodes = stored(nodes.join(counts, "id", "left").fillna(0, ["widespread"]), "group-nodes")
-    partners = _rare_partners(nodes, common.where(F.col("n") <= WIDESPREAD), percent)
-
-    members = members.join(nodes.select("id", "widespread"), "id")
-    kinds = members.groupBy("band", "size", "widespread").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-    others = kinds.select("band", F.col("size").alias("other_size"), F.col("widespread").alias("other_widespread"), "lo", "hi")
-    reach = _may_link(F.least("widespread", "other_widespread"), F.col("size"), F.col("other_size"), percent)
-    elsewhere = (F.col("component") != F.col("lo")) | (F.col("component") != F.col("hi"))
-    open_nodes = stored(members.join(others, "band").where(reach & elsewhere).select("id").distinct(), "open-nodes")
-    members = stored(members.join(open_nodes, "id"), "open-members")
-    grams = widespread.join(open_nodes, "id")
-
-    of_group = members.groupBy("band", F.col("component").alias("other")).agg(F.min("size").alias("other_size"), F.max("widespread").alias("other_widespread"))
-    asked = members.join(of_group, "band").where("component > other").where(reach)
-    asked = asked.groupBy("id", "size", "other").agg(F.min("other_size").alias("other_size"))
-    alone = members.groupBy(F.col("component").alias("other")).agg(F.min("id").alias("dst"), (F.min("id") == F.max("id")).alias("alone"))
-    asked = stored(asked.join(alone, "other"), "asked-groups")
-    matrix = grams.join(groups, "id").select(F.col("component").alias("other"), "gram").distinct()
-    overlap = asked.where("NOT alone").join(grams, "id").join(matrix, ["other", "gram"]).groupBy("id", "size", "other", "other_size").agg(F.count("*").alias("shared"))
-    qualified = overlap.where(_may_link(F.col("shared"), F.col("size"), F.col("other_size"), percent))
-    inside = members.select("band", F.col("component").alias("other"), F.col("id").alias("dst"), F.col("size").alias("other_size"), F.col("widespread").alias("other_widespread"))
-    asking = members.select("band", "id", "size", "widespread").join(qualified.select("id", "other"), "id")
-    opened = asking.join(inside, ["band", "other"]).where(reach).select(F.col("id").alias("src"), "dst")
-    opened = opened.unionByName(asked.where("alone").select(F.col("id").alias("src"), "dst")).unionByName(partners)
-    return opened.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+    placed = relative.join(groups, "id")
+    mixed = placed.groupBy("leader").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"))
+    placed = stored(placed.join(mixed.where("lo < hi AND n > 1").select("leader"), "leader"), "mixed-groups")
+    least = F.floor((100 * F.col("missing") + percent * F.col("added")) / (100 + percent))
+    grams = placed.select("leader", "id", "component", "linked", least.alias("least"), F.explode("differences").alias("gram"))
+    spread = grams.groupBy("leader", "gram").agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    grams = stored(grams.join(spread.where("lo < hi").drop("lo", "hi"), ["leader", "gram"]), "shared-differences")
+
+    matrix = grams.where("NOT linked").select("leader", "gram", F.col("component").alias("other")).distinct()
+    node = Window.partitionBy("leader", "id")
+    ranked = grams.withColumn("nth", F.row_number().over(node.orderBy("n", "gram"))).withColumn("kept", F.count("*").over(node))
+    asking = ranked.where("nth <= kept - least").join(matrix, ["leader", "gram"]).where("component <> other")
+    asking = asking.select("leader", "id", "other").distinct()
+    overlap = grams.join(asking, ["leader", "id"]).join(matrix, ["leader", "gram", "other"])
+    opened = overlap.groupBy("leader", "id", "other", "least").agg(F.count("*").alias("shared")).where("shared > least").select("leader", "id", "other")
+
+    sides = ["missing", "added", "differences"]
+    one = placed.select("leader", "id", "leader_size", *sides)
+    two = placed.where("NOT linked").select("leader", F.col("component").alias("other"), F.col("id").alias("dst"), *[F.col(c).alias(f"dst_{c}") for c in sides])
+    pairs = opened.join(one, ["leader", "id"]).join(two, ["leader", "other"])
+    both = F.size(F.array_intersect("differences", "dst_differences"))
+    shared = F.col("leader_size") - F.col("missing") - F.col("dst_missing") + both
+    total = 2 * F.col("leader_size") - F.col("missing") - F.col("dst_missing") + F.col("added") + F.col("dst_added")
+    return pairs.where((shared > 0) & ((100 + percent) * shared >= percent * total)).select(F.col("id").alias("src"), "dst").distinct()
 
 
 def link_similar_documents(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -206,12 +180,12 @@ def link_similar_documents(documents: DataFrame, words: int = 5, percent: int =
     buckets = stored(dealt.join(shared, "band"), "buckets")
     central = buckets.groupBy("id").agg(F.sum("n").alias("met"))
     leaders = buckets.join(central, "id").groupBy("band").agg(F.max_by("id", F.struct("met", -F.col("id"))).alias("leader"))
-    to_leader = buckets.join(leaders, "band").where("id <> leader").select(F.col("id").alias("src"), F.col("leader").alias("dst")).distinct()
-    links = stored(_links(to_leader, texts, words, percent), "leader-links")
+    to_leader = stored(buckets.join(leaders, "band").where("id <> leader").select("id", "leader").distinct(), "leaders")
+    relative = stored(_compared_with_leaders(to_leader, texts, words, percent), "differences")
+    links = relative.where("linked").select(F.col("id").alias("src"), F.col("leader").alias("dst"))
     bucketed = buckets.select("id").distinct()
     groups = connected_components(bucketed, links)
-    opened = _open_groups(buckets.select("id", "size", "band"), groups, texts, words, percent)
-    more = stored(_links(opened, texts, words, percent), "group-links")
+    more = stored(_open_groups(relative, groups, percent), "group-links")
     if not more.isEmpty():
         groups = connected_components(bucketed, links.unionByName(more))
     named = nodes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component_id"))
