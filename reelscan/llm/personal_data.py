@@ -28,6 +28,11 @@ KINDS = ("email", "ip", "card", "phone")
 # Normalised mutual information from which a word discloses an entity (1: they never occur apart).
 DISCLOSURE = 0.8
 
+# A word of a single document reveals an entity only if it stands within so many characters of it, or is part of an
+# address with so many letters: that both occur nowhere else proves nothing by itself.
+BESIDE = 40
+LEAST_LETTERS = 3
+
 # Words and entities in more than one of so many documents are sent to every task with their counts, so that most
 # pairs that can't reach the threshold are never formed.
 FREQUENT = 1000
@@ -63,7 +68,7 @@ def _passes_luhn(digits: str) -> bool:
 def find_entities(text: str) -> list[Span]:
     """(kind, start, end) of every e-mail or IP address, card and phone number, by kind, then by start."""
     found = list(_emails(text))
-    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or "0") <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = re.sub(r"[^0-9]", "", m[0])
         if 13 <= len(digits) <= 19 and _passes_luhn(digits):
@@ -124,20 +129,31 @@ def _document_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("documents"))
 
 
-def _places_of(text: str, spans: list[Span], wanted: dict[str, list[int]]) -> dict[str, list[dict]]:
-    """Where each wanted word stands outside the entities."""
-    covered, places = bytearray(len(text)), defaultdict(list)
+def _places_of(text: str, spans: list[Span], wanted: dict[str, list[int]]) -> tuple[dict[str, list[dict]], set[str]]:
+    """Where each wanted word stands outside the entities, and the words that are tied to one.
+
+    A word is tied to an entity that it stands beside, and to an address that
+    it is a part of. A name that recurs is tied to all: a word that occurs more
+    than once, always with a capital.
+    """
+    covered, beside, places, tied = bytearray(len(text)), bytearray(len(text)), defaultdict(list), set()
+    addresses = " ".join(text[start:end].lower() for kind, start, end in spans if kind == "email")
     for _, start, end in spans:
         covered[start:end] = b"\1" * (end - start)
+        low, high = max(0, start - BESIDE), min(len(text), end + BESIDE)
+        beside[low:high] = b"\1" * (high - low)
     for m in _WORD.finditer(text):
         term = m[0].lower()
         if term in wanted and 1 not in covered[m.start() : m.end()]:
             places[term].append({"start": m.start(), "end": m.end()})
-    return places
+            if 1 in beside[m.start() : m.end()] or (len(term) >= LEAST_LETTERS and term in addresses):
+                tied.add(term)
+    tied.update(term for term, at in places.items() if len(at) > 1 and all(text[place["start"]].isupper() for place in at))
+    return places, tied
 
 
 def _together(texts: DataFrame, terms: dict[str, int], entities: dict[int, int], total: int) -> DataFrame:
-    """(doc_id, text_key, term, entities, places): words and the entities of their text that they may reveal.
+    """(doc_id, text_key, term, tied, entities, places): words and the entities of their text that they may reveal.
 
     ``terms`` and ``entities`` count the documents of the frequent ones. Two
     that stand together whenever the rarer one occurs share the most
@@ -150,7 +166,7 @@ def _together(texts: DataFrame, terms: dict[str, int], entities: dict[int, int],
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        kinds = [pa.int64(), pa.int32(), pa.string(), pa.list_(pa.int64()), place]
+        kinds = [pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.list_(pa.int64()), place]
         for batch in batches:
             for doc_id, text_key, text in zip(*(batch.column(i) for i in range(3)), strict=True):
                 text = text.as_py() or ""
@@ -165,12 +181,13 @@ def _together(texts: DataFrame, terms: dict[str, int], entities: dict[int, int],
                     n = terms.get(term, rare)
                     if near := [key for count, keys in by_count.items() if may_reveal(count, n) for key in keys]:
                         wanted[term] = near
-                rows = [(doc_id.as_py(), text_key.as_py(), term, wanted[term], at) for term, at in _places_of(text, spans, wanted).items()]
+                places, tied = _places_of(text, spans, wanted)
+                rows = [(doc_id.as_py(), text_key.as_py(), term, term in tied, wanted[term], at) for term, at in places.items()]
                 if rows:
                     columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "term", "entities", "places"])
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text_key", "term", "tied", "entities", "places"])
 
-    return texts.mapInArrow(scan, "doc_id long, text_key int, term string, entities array<long>, places array<struct<start:long,end:long>>")
+    return texts.mapInArrow(scan, "doc_id long, text_key int, term string, tied boolean, entities array<long>, places array<struct<start:long,end:long>>")
 
 
 def _revealing(texts: DataFrame, scanned: DataFrame) -> DataFrame:
@@ -185,8 +202,9 @@ def _revealing(texts: DataFrame, scanned: DataFrame) -> DataFrame:
     joint = F.col("both") / F.lit(float(total))
     chance = (F.col("holding") / F.lit(float(total))) * (F.col("documents") / F.lit(float(total)))
     share = F.when(joint >= 1, 0.0).otherwise(F.log(joint / chance) / -F.log(joint))
-    disclosing = pairs.join(holding, "entity").join(counts, "term").where(share >= DISCLOSURE).select("entity", "term")
-    found = together.select("doc_id", "text_key", "term", "places", F.explode("entities").alias("entity")).join(disclosing, ["entity", "term"])
+    disclosing = pairs.join(holding, "entity").join(counts, "term").where(share >= DISCLOSURE).select("entity", "term", "documents")
+    found = together.select("doc_id", "text_key", "term", "tied", "places", F.explode("entities").alias("entity")).join(disclosing, ["entity", "term"])
+    found = found.where("documents > 1 OR tied")
     return found.select("doc_id", "text_key", F.explode("places").alias("at")).select("doc_id", "text_key", "at.*")
 
 
@@ -195,7 +213,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
 
     ``documents`` needs doc_id and text; other columns are ignored. A null text
     holds nothing. Words are judged over all documents, however few hold the
-    entity: a word that occurs nowhere else gives it away.
+    entity; a word that occurs in no other document must also stand beside the
+    entity, be part of an address, or recur as a name. Repeated rows count as documents of their own.
     """
     texts = keyed_texts(documents)
     scanned = stored(_scan(texts), "personal-data")
