@@ -34,8 +34,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 # In the query of a URL, the blanks of the armour lines may be plus signs.
 _PEM = re.compile(r"-----BEGIN[ +]([A-Z +]*)PRIVATE[ +]KEY-----([A-Za-z0-9+/=\s]+)-----END[ +]\1PRIVATE[ +]KEY-----")
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(?=([A-Za-z0-9_-]{15,}+)\.([A-Za-z0-9_-]++)\.[A-Za-z0-9_-]++={0,2})")
+_TOKEN_END = re.compile(r"[A-Za-z0-9_-]+={0,2}")
 # A JSON header starts with a brace, or with white space before it.
-_TOKEN = re.compile(r"(?<![A-Za-z0-9])[CDIe](?=([A-Za-z0-9_-]{14,}+\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]++={0,2}))")
+_HEADER = re.compile(r"(?<![A-Za-z0-9])(?:e[wy]|[CDI])[A-Za-z0-9_-]{13,}")
 _ESCAPE = re.compile(r"\\+(?:u00([0-9A-Fa-f]{2})|([bfnrt/]))|%([0-9A-Fa-f]{2})")
 
 _OPENSSH = b"openssh-key-v1\0"
@@ -133,13 +135,28 @@ def _encoded_keys(text: str, starts: re.Pattern, run: re.Pattern, bits: int, dec
             yield "key", at, done
 
 
-def _is_signed_token(text: str) -> bool:
-    """Whether header.payload.signature starts with a JSON header that names an algorithm, and a JSON payload."""
+def _json_object(encoded: str) -> dict | None:
     try:
-        header, payload = (json.loads(_decoded(p)) for p in text.split(".")[:2])
+        value = json.loads(_decoded(encoded))
     except (ValueError, RecursionError):
-        return False
-    return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(payload, dict)
+        return None
+    return value if isinstance(value, dict) else None
+
+
+def _signed_tokens(text: str) -> Iterator[Span]:
+    """header.payload.signature with a JSON header that names an algorithm, and a JSON payload.
+
+    Other characters may stand before the header, up to a hyphen or underscore.
+    """
+    for m in _TOKEN.finditer(text):
+        if _json_object(m[2]) is None:
+            continue
+        at = m.start()
+        while start := _HEADER.search(text, at, m.end(1)):
+            if isinstance((_json_object(text[start.start() : m.end(1)]) or {}).get("alg"), str):
+                yield "token", start.start(), _TOKEN_END.match(text, m.end(2) + 1).end()
+                break
+            at = start.start() + 1
 
 
 def _find_structured(text: str) -> Iterator[Span]:
@@ -148,7 +165,7 @@ def _find_structured(text: str) -> Iterator[Span]:
         yield from (("key", *m.span()) for m in _PEM.finditer(text) if is_private_key(_decoded(m[2])))
     yield from _encoded_keys(text, _BASE64_START, _BASE64, 6, _decoded)
     yield from _encoded_keys(text, _HEX_START, _HEX_ANY, 4, bytes.fromhex)
-    yield from (("token", m.start(), m.end(1)) for m in _TOKEN.finditer(text) if _is_signed_token(m[0] + m[1]))
+    yield from _signed_tokens(text)
 
 
 def _find_escaped(text: str) -> Iterator[Span]:

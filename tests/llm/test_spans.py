@@ -9,6 +9,7 @@ import base64
 import hashlib
 import json
 import re
+import time
 
 from urllib.parse import quote, quote_plus
 
@@ -129,6 +130,25 @@ def test_revealing_words_are_found_anywhere_in_the_document(spark, monkeypatch,
     assert sorted(found) == [(1, "TRILLIAN"), (1, "Trillian"), (2, "Marvin"), (3, "Marvin")]
 
 
+def test_rare_words_without_a_tie_to_the_entity_stay(spark):
+    # Made-up words that occur once each, in a document with an address at its end.
+    rare = [f"qu{a}{b}" for a in "abcdefgh" for b in "abcdefgh"]
+    letter = f"{' '.join(rare)} mail from Slartibart to sl.magrathea@mail.example about magrathea"
+    rows = [(1, letter)] + [(10 + i, "mail from nobody to nowhere about nothing") for i in range(50)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {letter[s.start : s.end] for r in personal_data.find_personal_data(documents).where("doc_id = 1").collect() for s in r.spans if s.kind == "term"}
+    assert {"Slartibart", "magrathea"} <= found and len(found & set(rare)) <= 4
+
+
+def test_very_long_runs_take_little_time():
+    assert personal_data.find_entities("0" * 5000 + ".1.2.3") == [("ip", 0, 5006)]
+    started = time.monotonic()
+    for text in ("e-" * 500_000, "eyJ-" * 250_000, "0" * 1_000_000, "a@" * 500_000):
+        personal_data.find_entities(text)
+        secret_scan.find_secrets(text)
+    assert time.monotonic() - started < 20
+
+
 def test_queries_cover_every_document(spark, small_root):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{small_root}/documents.parquet").collect()}
     digest = lambda spans: hashlib.sha256(",".join(f"{k}:{a}:{b}" for k, a, b in spans).encode()).hexdigest()
