@@ -119,7 +119,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns kept, without those that hold a benchmark passage."""
     leaked = find_leaks(documents, benchmark).select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text")).distinct()
-    same = documents["doc_id"].eqNullSafe(F.col("in_doc")) & (F.hash(documents["text"]) == F.col("in_text"))
+    same = documents["doc_id"].eqNullSafe(leaked["in_doc"]) & (F.hash(documents["text"]) == leaked["in_text"])
     return documents.join(leaked, same, "left_anti")
 
 

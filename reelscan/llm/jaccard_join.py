@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelscan.llm import rolling
-from reelscan.llm.tables import keyed_texts, stored
+from reelscan.llm.tables import free_name, keyed_texts, stored
 from reelscan.operators.components import connected_components
 from reelscan.operators.key_filter import with_keys_of
 from reelscan.sources.tables import read_table
@@ -36,9 +36,6 @@ from reelscan.sources.tables import read_table
 MISS = 1e-8
 ROWS_PER_BAND = 6
 
-# Column that numbers the rows of a table while similar ones are removed.
-ROW = "_row_number"
-
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -202,15 +199,16 @@ def keep_one_of_similar(documents: DataFrame, words: int = 5, percent: int = 80)
     Different texts that share a doc_id are documents of their own. Rows with a
     null doc_id can't be linked and stay.
     """
+    number = free_name(documents, "row_number")
     # Stored, since the numbers could differ if they were computed again.
-    numbered = stored(documents.where("doc_id IS NOT NULL").withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
-    linked = link_similar_documents(numbered.select(F.col(ROW).alias("doc_id"), "text"), words, percent)
-    keys = numbered.select(F.col(ROW).alias("row"), "doc_id", F.hash("text").alias("text_key"))
+    numbered = stored(documents.where("doc_id IS NOT NULL").withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    linked = link_similar_documents(numbered.select(F.col(number).alias("doc_id"), "text"), words, percent)
+    keys = numbered.select(F.col(number).alias("row"), "doc_id", F.hash("text").alias("text_key"))
     member = F.struct("doc_id", "text_key", "row")
     groups = keys.join(linked.withColumnRenamed("doc_id", "row"), "row").groupBy("component_id").agg(F.min(member).alias("first"))
     # Copies without any n-gram are linked with nothing.
-    first = groups.groupBy("first.doc_id", "first.text_key").agg(F.min("first.row").alias(ROW))
-    kept = numbered.join(first.select(ROW), ROW, "left_semi").select(*documents.columns)
+    first = groups.groupBy("first.doc_id", "first.text_key").agg(F.min("first.row").alias(number))
+    kept = numbered.join(first.select(number), number, "left_semi").select(*documents.columns)
     return kept.unionByName(documents.where("doc_id IS NULL"))
 
 

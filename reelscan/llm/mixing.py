@@ -6,8 +6,9 @@ documents as often as its target allows in full, then as many as fill the
 rest, in the order of their keys.
 
 The running sums that find where a source's budget ends are taken in two
-levels: over ranges of keys, then within each range. So a source with a large
-part of all documents is spread over many tasks.
+levels: over the ranges of a table sorted by source and key, then within each
+range. Spark cuts these ranges to equal sizes, so a source with a large part of
+all documents is spread over many tasks, whatever its weights.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from reelscan.llm.tables import stored
+from reelscan.llm.tables import free_name, stored
 from reelscan.sources.tables import read_table
 
 # Sources in order take these weights in turn; together they give this share of all words, none more than the cap of its own.
@@ -26,9 +27,6 @@ SOURCE_WEIGHTS = (3, 1, 2)
 TOTAL_SHARE = 1.5
 MOST_EPOCHS = 2.0
 
-# Documents of one source that a single task orders, on average.
-RANGE_ROWS = 5_000
-
 _WORD = r"[^\x20\x09-\x0D]+"
 _MARK = r"[^\p{L}\p{N}\s.,;:!?'()-]"
 
@@ -74,8 +72,7 @@ def mix_documents(documents: DataFrame, weight: Column) -> DataFrame:
     sized = stored(
         documents.select("doc_id", "source", F.hash("text").alias("text_key"), word_count().alias("size"), (-F.log(drawn) / weight).alias("key")), "sizes"
     )
-    ranges = max(1, sized.count() // RANGE_ROWS)
-    sized = sized.withColumn("range", F.floor((1 - F.exp(-F.col("key"))) * ranges).cast("int"))
+    sized = stored(sized.orderBy("source", "key", "doc_id", "text_key").withColumn("range", F.spark_partition_id()), "ordered-sizes")
     in_range = stored(sized.groupBy("source", "range").agg(F.sum("size").alias("range_size")), "ranges")
     targets = source_targets(in_range.groupBy("source").agg(F.sum("range_size").alias("source_size")))
     earlier = F.sum("range_size").over(W.partitionBy("source").orderBy("range")) - F.col("range_size")
@@ -93,12 +90,16 @@ def mix_documents(documents: DataFrame, weight: Column) -> DataFrame:
 
 
 def mixed_copies(documents: DataFrame, weight: Column) -> DataFrame:
-    """The documents that the mix takes, with all their columns and ``copies``, how often each is taken."""
-    taken = mix_documents(documents, weight).where("copies > 0").select(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"), F.col("source").alias("in_source"), "copies")
-    taken = taken.dropDuplicates(["in_doc", "in_text", "in_source"])
-    pairs = ((F.col("doc_id"), "in_doc"), (F.hash("text"), "in_text"), (F.col("source"), "in_source"))
-    same = reduce(Column.__and__, (own.eqNullSafe(F.col(other)) for own, other in pairs))
-    return documents.drop("copies").join(taken, same).drop("in_doc", "in_text", "in_source")
+    """The documents that the mix takes, with all their columns and ``copies``, how often each is taken.
+
+    A column ``copies`` of the input is replaced. Equal rows are taken equally often, as the one taken most.
+    """
+    documents = documents.drop("copies")
+    own = {name: free_name(documents, f"in_{name}") for name in ("doc_id", "text_key", "source")}
+    taken = mix_documents(documents, weight).where("copies > 0").groupBy(*[F.col(name).alias(alias) for name, alias in own.items()])
+    values = {"doc_id": F.col("doc_id").cast("long"), "text_key": F.hash("text"), "source": F.col("source")}
+    same = reduce(Column.__and__, (value.eqNullSafe(F.col(own[name])) for name, value in values.items()))
+    return documents.join(taken.agg(F.max("copies").alias("copies")), same).drop(*own.values())
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

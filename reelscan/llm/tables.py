@@ -28,6 +28,14 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
     )
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name``, or a variant of it that no column of ``rows`` has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared checkpoint folder and read it back, so that later steps don't compute it again.
 

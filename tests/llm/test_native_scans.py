@@ -8,6 +8,7 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelscan.llm import decontamination, license_scan, mixing
 
@@ -60,6 +61,7 @@ def test_leaks_survive_replaced_words(spark, monkeypatch, broadcast):
     documents = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, item_id int")
     benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in items.items()] * 2 + [(9, None), (None, "")], "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()} == leaked
+    documents = documents.withColumns({"in_doc": F.lit(1), "in_text": F.lit(2)})
     kept = decontamination.drop_leaks(documents, benchmark)
     assert kept.columns == documents.columns
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows} - {d for d, _ in leaked}
@@ -98,9 +100,23 @@ def expected_targets(sizes: dict) -> dict:
     return targets
 
 
-@pytest.mark.parametrize("range_rows", [5_000, 7])
-def test_mix_meets_its_targets(spark, mid_root, monkeypatch, range_rows):
-    monkeypatch.setattr(mixing, "RANGE_ROWS", range_rows)
+@pytest.fixture()
+def many_ranges(spark):
+    """Sorted tables in 30 parts, also small ones."""
+    settings = {"spark.sql.shuffle.partitions": "30", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+def test_mix_meets_its_targets_in_many_ranges(spark, mid_root, many_ranges):
+    test_mix_meets_its_targets(spark, mid_root)
+
+
+def test_mix_meets_its_targets(spark, mid_root):
     sizes, texts = defaultdict(int), {}
     for r in spark.read.parquet(f"{mid_root}/documents.parquet").collect():
         texts[r.doc_id] = (r.source, len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")))
@@ -122,6 +138,8 @@ def test_mix_of_odd_rows(spark):
     rows = [(1, "a b c", "s", 1), (1, "a b c", "s", 1), (None, "d e", None, 2), (3, None, "t", 3), (4, "", "t", 4)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int")
     assert mixing.mix_documents(documents, mixing.quality_weight()).count() == len(rows)
+    mixed = mixing.mixed_copies(documents.withColumn("in_doc_id", F.lit("own")), mixing.quality_weight())
+    assert {r.in_doc_id for r in mixed.collect()} == {"own"}
     mixed = mixing.mixed_copies(documents, mixing.quality_weight())
     assert set(mixed.columns) == set(documents.columns)
     assert all(r.copies in (1, 2) and r.text for r in mixed.collect())
