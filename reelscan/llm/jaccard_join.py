@@ -126,26 +126,37 @@ def _compared_with_leaders(pairs: DataFrame, texts: DataFrame, words: int, perce
 def _open_groups(relative: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """The (src, dst) links between nodes of different groups that have a leader in common.
 
-    At least one node of such a pair isn't linked with the leader. It follows
-    that the pair shares more than ``least`` differences, a number known from
-    either node alone. So one of a node's rarest differences must be shared,
-    after as many of the most frequent ones as ``least`` are left out.
+    A node's ``weight`` tells how far it is from the leader; from ``reach`` on,
+    it isn't linked with it, and at least one node of such a pair isn't. A pair
+    must share as many differences as both weights together exceed the reach,
+    by 100 + ``percent`` each. A group's ``excess`` is the least that its
+    members exceed the reach by. So one of a node's rarest differences must be
+    shared, after as many of the most frequent ones as must be shared besides.
     """
     placed = relative.join(groups, "id")
     mixed = placed.groupBy("leader").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("n"))
     placed = stored(placed.join(mixed.where("lo < hi AND n > 1").select("leader"), "leader"), "mixed-groups")
-    least = F.floor((100 * F.col("missing") + percent * F.col("added")) / (100 + percent))
-    grams = placed.select("leader", "id", "component", "linked", least.alias("least"), F.explode("differences").alias("gram"))
+    weight, reach = 100 * F.col("missing") + percent * F.col("added"), (100 - percent) * F.col("leader_size")
+    grams = placed.select("leader", "id", "component", "linked", weight.alias("weight"), F.explode("differences").alias("gram"))
     spread = grams.groupBy("leader", "gram").agg(F.count("*").alias("n"), F.min("component").alias("lo"), F.max("component").alias("hi"))
     grams = stored(grams.join(spread.where("lo < hi").drop("lo", "hi"), ["leader", "gram"]), "shared-differences")
 
+    of_group = placed.where("NOT linked").groupBy("leader", F.col("component").alias("other"))
+    of_group = of_group.agg(F.count("*").alias("members"), F.min(weight - reach).alias("excess"))
+    # All but this many of the differences that a node and a group's member must share.
+    least = F.floor((F.col("weight") + F.col("excess") - 1) / (100 + percent))
     matrix = grams.where("NOT linked").select("leader", "gram", F.col("component").alias("other")).distinct()
+    matrix = stored(matrix.join(of_group, ["leader", "other"]), "matrix")
     node = Window.partitionBy("leader", "id")
     ranked = grams.withColumn("nth", F.row_number().over(node.orderBy("n", "gram"))).withColumn("kept", F.count("*").over(node))
-    asking = ranked.where("nth <= kept - least").join(matrix, ["leader", "gram"]).where("component <> other")
-    asking = asking.select("leader", "id", "other").distinct()
-    overlap = grams.join(asking, ["leader", "id"]).join(matrix, ["leader", "gram", "other"])
-    opened = overlap.groupBy("leader", "id", "other", "least").agg(F.count("*").alias("shared")).where("shared > least").select("leader", "id", "other")
+    # An excess is never below 1, which leaves out many rows before they are joined.
+    ranked = ranked.where(F.col("nth") <= F.col("kept") - F.floor(F.col("weight") / (100 + percent)))
+    asking = ranked.join(matrix, ["leader", "gram"]).where((F.col("component") != F.col("other")) & (F.col("nth") <= F.col("kept") - least))
+    asking = stored(asking.select("leader", "id", "other", "members", "excess").distinct(), "asked-groups")
+    # The union of a group of one is its member, which is compared at once.
+    overlap = grams.join(asking.where("members > 1"), ["leader", "id"]).join(matrix.drop("members", "excess"), ["leader", "gram", "other"])
+    qualified = overlap.groupBy("leader", "id", "other", "weight", "excess").agg(F.count("*").alias("shared")).where(F.col("shared") > least)
+    opened = qualified.select("leader", "id", "other").unionByName(asking.where("members = 1").select("leader", "id", "other"))
 
     sides = ["missing", "added", "differences"]
     one = placed.select("leader", "id", "leader_size", *sides)
