@@ -1,20 +1,24 @@
 """Finding licences in texts by voting on diagonals.
 
-Every pair of neighbouring words of a text is joined to the places where the
-pair stands in a licence phrase or notice. The difference between both places
-is the diagonal: pairs of one quotation vote for the same one. Words that were
-put in or left out move the rest of a notice to a neighbouring diagonal, so
-near diagonals are merged before their votes are weighed.
+Every run of a few neighbouring words (a gram) of a text is joined to the places
+where it stands in a licence's name, notice or whole text. The difference between
+both places is the diagonal: grams of one quotation vote for the same one. Words
+that were put in or left out move the rest of a notice to a neighbouring
+diagonal, so near diagonals are merged around the one with most votes. The
+notice is then aligned with the text there: only grams that follow each other in
+both count, and words of the text between them count against it. Where several
+notices cover one stretch, the one that explains most words is kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from reelscan.llm.license_texts import WHOLE_TEXTS
 from reelscan.llm.tables import keyed_texts, stored
-from reelscan.llm.wording import with_words, word_at, word_places
+from reelscan.llm.wording import with_words
 from reelscan.sources.tables import read_table
 
 # Names of licences, reported wherever their words stand consecutively.
@@ -34,27 +38,104 @@ NOTICES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
 }
 
-# Share of a notice's word pairs that must be found for it to be reported.
+# Neighbouring words of a notice that must agree to vote.
+GRAM = 4
+# Share of the words of a notice, and of the stretch that quotes it, that must agree for it to be reported.
 NOTICE_SHARE = 0.7
-# Diagonals at most this far apart belong to one quotation.
-NEAR_DIAGONALS = 3
-
-
-def _template_pairs(spark: SparkSession) -> DataFrame:
-    """(left, right, pair, template, label, phrase, at, pairs) of every word pair of every phrase and notice."""
-    rows = [(text, label, text in PHRASES) for text, label in (PHRASES | NOTICES).items()]
-    templates = spark.createDataFrame(rows, "template string, label string, phrase boolean").withColumn("words", F.split("template", " "))
-    placed = templates.select("*", word_places().alias("at")).where(F.col("at") < F.size("words") - 1)
-    return placed.select(
-        word_at("words", F.col("at")).alias("left"),
-        word_at("words", F.col("at") + 1).alias("right"),
-        F.xxhash64(word_at("words", F.col("at")), word_at("words", F.col("at") + 1)).alias("pair"),
+# Diagonals at most this far from the one with most votes belong to the same quotation.
+NEAR_DIAGONALS = 8
+
+
+def _with_grams(rows: DataFrame, *keep: str) -> DataFrame:
+    """One row per word of ``words``: its place from 0, ``w0`` to ``w3``, itself and the words after it, and ``pair``, the hash of the first two."""
+    following = [F.slice("words", n + 1, F.size("words")).alias(f"w{n}") for n in range(GRAM)]
+    return rows.select(*keep, F.posexplode(F.arrays_zip(*following)).alias("place", "gram")).select(*keep, "place", "gram.*", F.xxhash64("gram.w0", "gram.w1").alias("pair"))
+
+
+def _template_grams(spark: SparkSession) -> DataFrame:
+    """(pair, t0, t1, t2, t3, template, label, phrase, at, length) of every pair of words of a phrase and every gram of a notice.
+
+    ``t0`` to ``t3`` are its words; phrases have no third and fourth.
+    """
+    texts = [(text, label, True) for text, label in PHRASES.items()] + [(text, label, False) for text, label in (NOTICES | WHOLE_TEXTS).items()]
+    rows = [(number, *row) for number, row in enumerate(texts)]
+    templates = with_words(spark.createDataFrame(rows, "template int, text string, label string, phrase boolean"))
+    grams = _with_grams(templates.withColumn("length", F.size("words")), "template", "label", "phrase", "length")
+    return grams.where("w1 IS NOT NULL AND (phrase OR w3 IS NOT NULL)").select(
+        "pair",
+        F.col("w0").alias("t0"),
+        F.col("w1").alias("t1"),
+        F.expr("IF(phrase, NULL, w2)").alias("t2"),
+        F.expr("IF(phrase, NULL, w3)").alias("t3"),
         "template",
         "label",
         "phrase",
-        "at",
-        (F.size("words") - 1).alias("pairs"),
+        F.col("place").alias("at"),
+        "length",
+    )
+
+
+def _aligned(hits: Column) -> Column:
+    """The longest row of hits that follow each other in text and notice: struct (at, place, first, agreeing).
+
+    ``hits`` are structs (place, back, at), in the order of their places, those
+    furthest in the notice first. ``first`` is the place where the row starts,
+    ``place`` the one of its last gram, and ``agreeing`` counts the words that
+    its grams cover.
+    """
+
+    def follow(ends: Column, hit: Column) -> Column:
+        # ``ends`` holds, for every length, the row of hits that ends earliest in the notice.
+        shorter = F.filter(ends, lambda end: end["at"] < hit["at"])
+        last = F.get(shorter, F.size(shorter) - 1)
+        new = F.least(F.lit(GRAM), hit["at"] - last["at"], hit["place"] - last["place"])
+        longer = F.struct(
+            hit["at"].alias("at"),
+            hit["place"].alias("place"),
+            F.coalesce(last["first"], hit["place"]).alias("first"),
+            F.when(last.isNull(), GRAM).otherwise(last["agreeing"] + new).alias("agreeing"),
+        )
+        return F.concat(shorter, F.array(longer), F.slice(ends, F.size(shorter) + 2, F.size(ends)))
+
+    none = F.array().cast("array<struct<at:int,place:int,first:int,agreeing:int>>")
+    return F.aggregate(hits, none, follow, lambda ends: F.get(ends, F.size(ends) - 1))
+
+
+def _quoted_notices(votes: DataFrame) -> DataFrame:
+    """(doc_id, text_key, label, share) of the notice that best explains each stretch of a text."""
+    of_notice = W.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
+    near = of_notice.rangeBetween(-NEAR_DIAGONALS, NEAR_DIAGONALS)
+    before = of_notice.rangeBetween(-NEAR_DIAGONALS, -1)
+    hits = F.transform("found", lambda at: F.struct((F.col("diagonal") + at).alias("place"), (-at).alias("back"), at.alias("at")))
+    merged = (
+        votes.where("NOT phrase")
+        .withColumn("n", F.size("found"))
+        .withColumn("hits", hits)
+        .select(
+            "*",
+            F.sum("n").over(near).alias("n_near"),
+            F.max("n").over(near).alias("most"),
+            F.coalesce(F.max("n").over(before), F.lit(0)).alias("most_before"),
+            F.collect_list("hits").over(near).alias("near_hits"),
+        )
+        .where((F.col("n") == F.col("most")) & (F.col("n") > F.col("most_before")) & (F.col("n_near") * GRAM >= F.col("length") * NOTICE_SHARE))
     )
+    aligned = merged.withColumn("row", _aligned(F.array_sort(F.flatten("near_hits"))))
+    spans = aligned.select(
+        "doc_id",
+        "text_key",
+        "label",
+        F.col("row.agreeing").alias("agreeing"),
+        F.col("row.first").alias("start"),
+        (F.col("row.place") + GRAM).alias("end"),
+        (F.col("row.agreeing") / F.greatest("length", F.col("row.place") + GRAM - F.col("row.first"))).alias("share"),
+    ).where(F.col("share") >= NOTICE_SHARE)
+    along = W.partitionBy("doc_id", "text_key").orderBy("start", "end", "label", "share")
+    reached = F.max("end").over(along.rowsBetween(W.unboundedPreceding, -1))
+    apart = F.coalesce((F.col("start") >= reached).cast("int"), F.lit(1))
+    stretches = spans.withColumn("apart", apart).withColumn("stretch", F.sum("apart").over(along.rowsBetween(W.unboundedPreceding, 0)))
+    best = stretches.groupBy("doc_id", "text_key", "stretch").agg(F.max(F.struct("agreeing", "share", "label")).alias("best"))
+    return best.select("doc_id", "text_key", "best.label", "best.share")
 
 
 def scan_licenses(documents: DataFrame) -> DataFrame:
@@ -64,25 +145,21 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     licences and ``labels`` those of notices too, all sorted. ``score`` is the
     largest share found of any reported phrase or notice, else 0.
     ``documents`` needs doc_id and text; other columns are ignored, and a null
-    text has no words.
+    text has no words. Texts of any length are read whole. Repeated rows are
+    each reported, with the same result.
     """
     texts = with_words(keyed_texts(documents)).drop("text")
-    places = texts.select("doc_id", "text_key", "words", word_places().alias("i"))
-    pair = F.xxhash64(word_at("words", F.col("i")), word_at("words", F.col("i") + 1))
-    same_words = (word_at("words", F.col("i")) == F.col("left")) & (word_at("words", F.col("i") + 1) == F.col("right"))
-    hits = places.withColumn("pair", pair).join(F.broadcast(_template_pairs(documents.sparkSession)), "pair").where(same_words)
-    template = ["doc_id", "text_key", "template", "label", "phrase", "pairs"]
-    votes = hits.groupBy(*template, (F.col("i") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("found"))
-    votes = stored(votes.where("NOT phrase OR size(found) = pairs"), "license-votes")
-
-    along = W.partitionBy("doc_id", "text_key", "template").orderBy("diagonal")
-    apart = F.coalesce((F.col("diagonal") - F.lag("diagonal").over(along) > NEAR_DIAGONALS).cast("int"), F.lit(1))
-    merged = votes.where("NOT phrase").withColumn("apart", apart).withColumn("quotation", F.sum("apart").over(along))
-    notices = merged.groupBy(*template, "quotation").agg(F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n"))
-    notices = notices.select("doc_id", "text_key", "label", "phrase", F.lit(None).cast("long").alias("place"), (F.col("n") / F.col("pairs")).alias("share"))
+    grams = _with_grams(texts, "doc_id", "text_key")
+    same_words = F.expr("w0 = t0 AND w1 = t1 AND (t2 IS NULL OR w2 = t2 AND w3 = t3)")
+    hits = grams.join(F.broadcast(_template_grams(documents.sparkSession)), "pair").where(same_words)
+    template = ["doc_id", "text_key", "template", "label", "phrase", "length"]
+    votes = hits.groupBy(*template, (F.col("place") - F.col("at")).alias("diagonal")).agg(F.collect_set("at").alias("found"))
+    votes = stored(votes.where("NOT phrase OR size(found) = length - 1"), "license-votes")
+
     phrases = votes.where("phrase").select("doc_id", "text_key", "label", "phrase", F.col("diagonal").cast("long").alias("place"), F.lit(1.0).alias("share"))
+    notices = _quoted_notices(votes).select("doc_id", "text_key", "label", F.lit(False).alias("phrase"), F.lit(None).cast("long").alias("place"), "share")
     of_text = (
-        phrases.unionByName(notices.where(F.col("share") >= NOTICE_SHARE))
+        phrases.unionByName(notices)
         .groupBy(F.col("doc_id").alias("in_doc"), F.col("text_key").alias("in_text"))
         .agg(
             F.sort_array(F.collect_set("place")).alias("places"),

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelscan.llm import decontamination, license_scan, mixing
+from reelscan.llm.license_texts import WHOLE_TEXTS
 
 
 def words_of(text: str | None) -> list[str]:
@@ -42,6 +43,27 @@ def test_licenses(spark, small_root):
         assert (r.first_word, r.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
 
 
+def test_only_the_licence_that_is_quoted(spark):
+    notice = {label: text for text, label in license_scan.NOTICES.items()}
+    words = notice["bsd"].split()
+    scattered = " ".join(f"{a} {b}." for a, b in itertools.pairwise(words))
+    whole = {label: text for text, label in WHOLE_TEXTS.items()}
+    reworded = whole["mit"].replace("THE AUTHORS OR\nCOPYRIGHT HOLDERS", "Example Ltd").replace("Permission is hereby granted", "We grant permission")
+    texts = {
+        "gpl": f"This program is free software: {notice['gpl']} as published",
+        "gpl,lgpl": notice["lgpl"],
+        "agpl,gpl": notice["agpl"],
+        "": scattered,
+        "mit": reworded,
+        "bsd,isc": f"{whole['isc']} {whole['bsd']}",
+        "apache,mpl": f"{notice['mpl']} or {notice['apache']} " * 3,
+    }
+    documents = spark.createDataFrame([(i, text) for i, text in enumerate(texts.values())] * 2, "doc_id long, text string")
+    got = [(r.doc_id, ",".join(r.labels)) for r in license_scan.scan_licenses(documents).collect()]
+    assert sorted(got) == sorted(list(enumerate(texts)) * 2)
+    assert license_scan.scan_licenses(documents.limit(0)).count() == 0
+
+
 @pytest.mark.parametrize("broadcast", [1_000_000, 40])
 def test_leaks_survive_replaced_words(spark, monkeypatch, broadcast):
     monkeypatch.setattr(decontamination, "BROADCAST_SEEDS", broadcast)
