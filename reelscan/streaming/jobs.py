@@ -21,6 +21,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from reelscan.operators import frames as frame_ops
 from reelscan.operators import packets as packet_ops
@@ -36,6 +37,9 @@ from reelscan.sources.tables import read_table, table_path
 from reelscan.sources.versions import is_stored, read_current
 from reelscan.sources.video_files import cut_uploads, frame_bytes, is_usable, probe_uploads
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 SAMPLED_KEYS = ["video_id", "slot_start_us", "frame_no", "ts_us"]
 
 
@@ -57,6 +61,21 @@ def _checkpoint(spark: SparkSession, root: str, name: str) -> str:
     return job_output(spark, root, f"_progress/{name}")
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream that takes in all files at hand.
+
+    Its state (seen keys, running groups) grows with the stream, so it is kept
+    in RocksDB on the executors' disks and not in their memory. A stream that
+    already has progress stays with the store it began with.
+    """
+    before = spark.conf.get(STATE_STORE_CONF)
+    spark.conf.set(STATE_STORE_CONF, DISK_STATE_STORE)
+    try:
+        return writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE_CONF, before)
+
+
 def _drain(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -76,12 +95,11 @@ def run_fingerprint_frames(spark: SparkSession, root: str, max_files: int | None
         ["video_id", "frame_no"]
     )
     fps = pixel_ops.fingerprints(frames, ["video_id", "frame_no", "ts_us"])
-    q = (
+    q = _start(
+        spark,
         fps.writeStream.format("parquet")
         .option("path", out)
-        .option("checkpointLocation", _checkpoint(spark, root, "stream_fingerprints"))
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", _checkpoint(spark, root, "stream_fingerprints")),
     )
     _drain(q)
     return spark.read.parquet(out)
@@ -113,19 +131,17 @@ def run_validate_frames(spark: SparkSession, root: str, max_files: int | None =
         .select("video_id", "frame_no", "ts_us", "n_bytes", "reason")
         .dropDuplicates(["video_id", "frame_no"])
     )
-    q1 = (
+    q1 = _start(
+        spark,
         clean.writeStream.format("parquet")
         .option("path", clean_out)
-        .option("checkpointLocation", _checkpoint(spark, root, "stream_clean_frames"))
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", _checkpoint(spark, root, "stream_clean_frames")),
     )
-    q2 = (
+    q2 = _start(
+        spark,
         failing.writeStream.format("parquet")
         .option("path", quarantine_out)
-        .option("checkpointLocation", _checkpoint(spark, root, "stream_frame_quarantine"))
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", _checkpoint(spark, root, "stream_frame_quarantine")),
     )
     _drain(q1)
     _drain(q2)
@@ -160,12 +176,11 @@ def run_first_seen_hashes(spark: SparkSession, root: str, max_files: int | None
         )
         merge_into(rows, out, keep_newest(["hash_hex"], "batch_id"))
 
-    q = (
+    q = _start(
+        spark,
         per_hash.writeStream.outputMode("update")
         .foreachBatch(upsert)
-        .option("checkpointLocation", _checkpoint(spark, root, "first_seen_hashes"))
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", _checkpoint(spark, root, "first_seen_hashes")),
     )
     _drain(q)
     return read_current(spark, out).select("hash_hex", "video_id", "frame_no", "ingested_at", "n_seen")
@@ -178,12 +193,11 @@ def run_catalogue_upsert(spark: SparkSession, root: str, max_files: int | None =
     def upsert(batch: DataFrame, batch_id: int) -> None:
         merge_into(latest_probes(batch.select(*CATALOGUE_COLUMNS)), out, keep_newest(["video_id"], "probed_at"))
 
-    q = (
+    q = _start(
+        spark,
         stream_table(spark, root, "videos", max_files)
         .writeStream.foreachBatch(upsert)
-        .option("checkpointLocation", _checkpoint(spark, root, "stream_catalogue"))
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", _checkpoint(spark, root, "stream_catalogue")),
     )
     _drain(q)
     return read_current(spark, out)
@@ -210,12 +224,11 @@ def run_clip_requests(spark: SparkSession, root: str, max_files: int | None = No
         served = packet_ops.ok_requests(verdicts)
         packet_ops.save_clips(packet_ops.extract_ranges(packets, served), packets, clips_out, served)
 
-    q = (
+    q = _start(
+        spark,
         stream_table(spark, root, "clip_requests", max_files)
         .writeStream.foreachBatch(serve)
-        .option("checkpointLocation", _checkpoint(spark, root, "stream_clip_requests"))
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", _checkpoint(spark, root, "stream_clip_requests")),
     )
     _drain(q)
     if not is_stored(spark, clips_out):
@@ -243,12 +256,11 @@ def run_hourly_ingest_counts(spark: SparkSession, root: str, max_files: int | No
         # Counts of a window only grow, so the largest is the newest, also when a batch is replayed.
         merge_into(batch, out, keep_newest(["window_start", "video_id"], "n_frames"))
 
-    q = (
+    q = _start(
+        spark,
         counts.writeStream.outputMode("update")
         .foreachBatch(upsert)
-        .option("checkpointLocation", _checkpoint(spark, root, "hourly_ingest_counts"))
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", _checkpoint(spark, root, "hourly_ingest_counts")),
     )
     _drain(q)
     return read_current(spark, out)
@@ -322,12 +334,11 @@ def run_search_frames(spark: SparkSession, root: str, max_files: int | None = No
         ).withColumn("batch_id", F.lit(batch_id).cast("long"))
         merge_into(best, matches_out, keep_newest(["query_id", "video_id"], "batch_id"), ["video_id"])
 
-    q = (
+    q = _start(
+        spark,
         stream_table(spark, root, "frames", max_files)
         .writeStream.foreachBatch(update)
-        .option("checkpointLocation", _checkpoint(spark, root, "stream_search_frames"))
-        .trigger(availableNow=True)
-        .start()
+        .option("checkpointLocation", _checkpoint(spark, root, "stream_search_frames")),
     )
     _drain(q)
     empty = search_ops.best_per_video(
@@ -392,12 +403,13 @@ def stream_ingest_video_files(spark: SparkSession, root: str, max_files: int | N
     log = files.select("video_id", "path", "stored_at", verdict.alias("verdict")).dropDuplicates(["video_id"])
     parts = {"upload_catalogue": probe_uploads(files), "upload_frames": frames, "upload_fingerprints": hashes, "upload_log": log}
     running = [
-        rows.writeStream.format("parquet")
-        .option("path", job_output(spark, root, name))
-        .option("checkpointLocation", _checkpoint(spark, root, name))
-        .partitionBy(*(["verdict"] if name == "upload_log" else []))
-        .trigger(availableNow=True)
-        .start()
+        _start(
+            spark,
+            rows.writeStream.format("parquet")
+            .option("path", job_output(spark, root, name))
+            .option("checkpointLocation", _checkpoint(spark, root, name))
+            .partitionBy(*(["verdict"] if name == "upload_log" else [])),
+        )
         for name, rows in parts.items()
     ]
     for query in running:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from reelscan.plans import fingerprints, media, search
+from reelscan.plans.outputs import job_output
 from reelscan.streaming import jobs
 
 from .helpers import TABLES, assert_same_rows
@@ -53,6 +55,16 @@ def test_fingerprints_exactly_once_across_restart(spark, small_root, staged):
     assert_same_rows(got, fingerprints.fingerprint_frames(spark, staged).toPandas(), list(got.columns))
 
 
+def test_seen_keys_are_kept_on_disk(spark, staged):
+    before = spark.conf.get(jobs.STATE_STORE_CONF)
+    jobs.run_first_seen_hashes(spark, staged, max_files=1)
+    progress = pathlib.Path(job_output(spark, staged, "_progress/first_seen_hashes"))
+    # RocksDB saves its state as zipped snapshots and change logs; the store in memory writes .delta files.
+    assert list(progress.glob("state/*/*/*.zip")) or list(progress.glob("state/*/*/*.changelog"))
+    assert not list(progress.glob("state/*/*/*.delta"))
+    assert spark.conf.get(jobs.STATE_STORE_CONF) == before
+
+
 def test_search_keeps_up_with_late_frames(spark, small_root, scratch_dir):
     dest = os.path.join(scratch_dir, "in")
     os.makedirs(dest)
