@@ -130,6 +130,30 @@ def hsv_planes_kernel(keys: Sequence[str]):
     return run
 
 
+def _scaled_images(batch: pa.RecordBatch, columns: int, rows: int) -> np.ndarray:
+    """The images of a batch at one size, (n, rows, columns, 3); images of equal size are scaled together."""
+    w, h = (batch.column(side).to_numpy(zero_copy_only=False).astype(np.int64) for side in ("width", "height"))
+    data, offsets = binary_bytes(batch.column("data"))
+    scaled = np.empty((batch.num_rows, rows, columns, 3), dtype=np.uint8)
+    for ww, hh in set(zip(w.tolist(), h.tolist(), strict=True)):
+        same = np.nonzero((w == ww) & (h == hh))[0]
+        stack = np.stack([data[offsets[i] : offsets[i + 1]].reshape(hh, ww, 3) for i in same.tolist()])
+        scaled[same] = px.thumbnails(stack, ww, hh, columns, rows)
+    return scaled
+
+
+def scale_kernel(keys: Sequence[str], columns: int, rows: int):
+    """Kernel: rows (keys..., width, height, data) -> (keys..., data) with all images at one size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                pictures = pa.array([picture.tobytes() for picture in _scaled_images(batch, columns, rows)], pa.binary())
+                yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), pictures], names=[*keys, "data"])
+
+    return run
+
+
 FINGERPRINT_PARTS = ("thumb", "gray", "bits", "hash")
 
 
@@ -165,17 +189,7 @@ def fingerprint_kernel(keys: Sequence[str], part: str = "hash"):
             n = batch.num_rows
             if n == 0:
                 continue
-            w = batch.column("width").to_numpy(zero_copy_only=False).astype(np.int64)
-            h = batch.column("height").to_numpy(zero_copy_only=False).astype(np.int64)
-            data, offsets = binary_bytes(batch.column("data"))
-            thumbs = np.empty((n, px.THUMB, px.THUMB, 3), dtype=np.uint8)
-            sizes = np.stack([w, h], axis=1)
-            for ww, hh in {tuple(x) for x in sizes.tolist()}:
-                rows = np.nonzero((w == ww) & (h == hh))[0]
-                stack = np.stack(
-                    [data[offsets[i] : offsets[i + 1]].reshape(hh, ww, 3) for i in rows.tolist()]
-                )
-                thumbs[rows] = px.thumbnails(stack, ww, hh)
+            thumbs = _scaled_images(batch, px.THUMB, px.THUMB)
             out: list[pa.Array]
             if part == "thumb":
                 out = [pa.array([t.tobytes() for t in thumbs], pa.binary())]

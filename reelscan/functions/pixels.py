@@ -67,14 +67,14 @@ def area_weights(size: int, cells: int = THUMB) -> np.ndarray:
     return np.maximum(0, np.minimum(cells * x + cells, size * (c + 1)) - np.maximum(cells * x, size * c))
 
 
-def thumbnails(images: np.ndarray, width: int, height: int, cells: int = THUMB) -> np.ndarray:
-    """Area-average resize of a stack of (n, height, width, 3) images to cells x cells.
+def thumbnails(images: np.ndarray, width: int, height: int, cells: int = THUMB, rows: int | None = None) -> np.ndarray:
+    """Area-average resize of a stack of (n, height, width, 3) images to ``cells`` columns and as many, or ``rows``, rows.
 
     Each output byte is (2 * sum(wx * wy * value) + W*H) div (2*W*H): the exact
-    area average rounded half up. Returns uint8 of shape (n, cells, cells, 3).
+    area average rounded half up. Returns uint8 of shape (n, rows, cells, 3).
     """
     wx = area_weights(width, cells)
-    wy = area_weights(height, cells)
+    wy = area_weights(height, rows or cells)
     acc = np.einsum("yh,nhwc,xw->nyxc", wy, images.astype(np.int64), wx, optimize=True)
     area = width * height
     return ((2 * acc + area) // (2 * area)).astype(np.uint8)

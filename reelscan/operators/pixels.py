@@ -95,6 +95,13 @@ def thumbnails(images: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fingerprint_stage(images, keys, "thumb")
 
 
+def scaled_images(images: DataFrame, keys: Sequence[str], columns: int, rows: int) -> DataFrame:
+    """(keys..., data): every image scaled to ``columns`` x ``rows`` pixels by area averaging, aspect ratio ignored."""
+    keys = list(keys)
+    schema = T.StructType([*_key_fields(images, keys), T.StructField("data", T.BinaryType())])
+    return _inputs(images, keys).mapInArrow(kernels.scale_kernel(keys, columns, rows), schema)
+
+
 def gray_thumbnails(images: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The 256 linear-light gray cells of each image's thumbnail."""
     return fingerprint_stage(images, keys, "gray")

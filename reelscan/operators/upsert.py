@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelscan.session import checkpoint_dir
 from reelscan.sources.versions import drop_superseded, is_stored, read_current, save_version
 
 
@@ -32,6 +33,9 @@ def merge_into(
     if is_stored(spark, path):
         stored = read_current(spark, path, partition_by)
         if partition_by:
+            # Kept, since finding the partitions would otherwise compute all incoming rows once more.
+            checkpoint_dir(spark)
+            incoming = incoming.checkpoint()
             touched = incoming.select(*partition_by).distinct()
             stored = stored.join(touched, list(partition_by), "left_semi")
         combined = stored.select(*incoming.columns).unionByName(incoming)

@@ -134,7 +134,7 @@ def compare_image_pairs(spark: SparkSession, root: str) -> DataFrame:
     reqs = read_table(spark, root, "compare_requests").select("request_id", "left_path", "right_path").dropDuplicates(
         ["request_id"]
     )
-    fps = inputs.image_fingerprints(spark, root)
+    fps = inputs.stored_image_fingerprints(spark, root)
     left = _prefixed(fps, "a_", ["path"]).withColumnRenamed("path", "left_path")
     right = _prefixed(fps, "b_", ["path"]).withColumnRenamed("path", "right_path")
     d = hash_ops.hamming("a_", "b_")
@@ -252,7 +252,7 @@ def identical_file_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_image_pairs(spark: SparkSession, root: str) -> DataFrame:
-    pairs = sim_ops.item_pairs(inputs.image_fingerprints(spark, root), "path", 15)
+    pairs = sim_ops.item_pairs(inputs.stored_image_fingerprints(spark, root), "path", 15)
     return pairs.select("path_a", "path_b", "distance", "similarity")
 
 
@@ -286,7 +286,7 @@ def near_duplicate_image_clusters(spark: SparkSession, root: str) -> DataFrame:
     Files with identical hashes are one vertex, so the graph is built on
     distinct hashes and groups of copies never add edges.
     """
-    fps = inputs.image_fingerprints(spark, root).select("path", "hash_hex", *WORDS).checkpoint(eager=True)
+    fps = inputs.stored_image_fingerprints(spark, root)
     edges = sim_ops.hash_pairs(fps, 15, 1).select(F.col("hash_a").alias("src"), F.col("hash_b").alias("dst"))
     comps = connected_components(fps.select(F.col("hash_hex").alias("id")), edges)
     labelled = fps.join(comps.withColumnRenamed("id", "hash_hex"), "hash_hex")

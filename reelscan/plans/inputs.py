@@ -73,6 +73,12 @@ def image_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     return pixel_ops.fingerprints(images, ["path"])
 
 
+def stored_image_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """The image files' fingerprints, kept in the checkpoint folder for jobs that read them more than once."""
+    checkpoint_dir(spark)
+    return image_fingerprints(spark, root).checkpoint()
+
+
 def frame_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """(video_id, frame_no, ts_us, hash_hex, w0..w3) of every valid frame.
 
