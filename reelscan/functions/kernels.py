@@ -36,6 +36,31 @@ def _contiguous_pixels(batch: pa.RecordBatch, data_col: str) -> np.ndarray:
     return data[offsets[0] : offsets[-1]]
 
 
+# Pixels that a kernel works on at a time; a batch of many or large images is taken in parts.
+PIXELS_AT_ONCE = 1 << 18
+
+
+def _pixel_counts(batch: pa.RecordBatch) -> np.ndarray:
+    width, height = (batch.column(side).to_numpy(zero_copy_only=False).astype(np.int64) for side in ("width", "height"))
+    return width * height
+
+
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches' images in slices of ``PIXELS_AT_ONCE`` pixels at most, or of one image where it is larger.
+
+    Pixel arithmetic takes many times the memory of the pixels themselves, so
+    that a worker's memory must not depend on how many rows come in a batch.
+    """
+    for batch in batches:
+        ends = np.cumsum(_pixel_counts(batch))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + PIXELS_AT_ONCE, side="right")))
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 def _take(batch: pa.RecordBatch, keys: Sequence[str], index: np.ndarray) -> list[pa.Array]:
     idx = pa.array(index, type=pa.int64())
     return [batch.column(k).take(idx) for k in keys]
@@ -50,13 +75,8 @@ def hs_histogram_kernel(keys: Sequence[str], h_bins: int, s_bins: int, with_tota
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            n_px = (
-                batch.column("width").to_numpy(zero_copy_only=False).astype(np.int64)
-                * batch.column("height").to_numpy(zero_copy_only=False).astype(np.int64)
-            )
+        for batch in in_parts(batches):
+            n_px = _pixel_counts(batch)
             flat = _contiguous_pixels(batch, "data")
             owner, bins, counts = px.histogram_counts(flat, n_px, h_bins, s_bins)
             cols = _take(batch, keys, owner) + [pa.array(bins, pa.int32()), pa.array(counts, pa.int64())]
@@ -107,23 +127,18 @@ def hsv_planes_kernel(keys: Sequence[str]):
     """Kernel: rows (keys..., width, height, data) -> (keys..., width, height, h_plane, s_plane, v_plane)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
+        for batch in in_parts(batches):
             data, offsets = binary_bytes(batch.column("data"))
-            planes: list[list[bytes]] = [[], [], []]
             flat = data[offsets[0] : offsets[-1]].reshape(-1, 3)
-            h, s, v = px.hsv(flat[:, 0], flat[:, 1], flat[:, 2])
-            hsv_bytes = [h.astype(np.uint8), s.astype(np.uint8), v.astype(np.uint8)]
-            pix_off = (offsets - offsets[0]) // 3
-            for i in range(batch.num_rows):
-                a, b = pix_off[i], pix_off[i + 1]
-                for p in range(3):
-                    planes[p].append(hsv_bytes[p][a:b].tobytes())
+            planes = np.empty((3, len(flat)), dtype=np.uint8)
+            for start in range(0, len(flat), PIXELS_AT_ONCE):
+                part = flat[start : start + PIXELS_AT_ONCE]
+                planes[:, start : start + len(part)] = px.hsv(part[:, 0], part[:, 1], part[:, 2])
+            ends = pa.py_buffer(((offsets - offsets[0]) // 3).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(k) for k in keys]
                 + [batch.column("width"), batch.column("height")]
-                + [pa.array(planes[p], pa.binary()) for p in range(3)],
+                + [pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, ends, pa.py_buffer(plane)]) for plane in planes],
                 names=list(keys) + ["width", "height", "h_plane", "s_plane", "v_plane"],
             )
 
@@ -146,10 +161,9 @@ def scale_kernel(keys: Sequence[str], columns: int, rows: int):
     """Kernel: rows (keys..., width, height, data) -> (keys..., data) with all images at one size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                pictures = pa.array([picture.tobytes() for picture in _scaled_images(batch, columns, rows)], pa.binary())
-                yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), pictures], names=[*keys, "data"])
+        for batch in in_parts(batches):
+            pictures = pa.array([picture.tobytes() for picture in _scaled_images(batch, columns, rows)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keys), pictures], names=[*keys, "data"])
 
     return run
 
@@ -185,10 +199,8 @@ def fingerprint_kernel(keys: Sequence[str], part: str = "hash"):
     fields = _fingerprint_fields(part)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             n = batch.num_rows
-            if n == 0:
-                continue
             thumbs = _scaled_images(batch, px.THUMB, px.THUMB)
             out: list[pa.Array]
             if part == "thumb":

@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelscan.functions import kernels
 from reelscan.functions import pixels as px
 
 
@@ -119,3 +121,30 @@ def test_half_black_half_white_hash():
     cells = px.gray(px.thumbnails(img[None], 16, 16)).reshape(1, 256)
     _, bits = px.average_hash_bits(cells)
     assert px.pack_bits(bits)[0].tobytes().hex() == "00ff" * 16
+
+
+@pytest.fixture()
+def picture_batch():
+    """Pictures of random pixels, one of them larger than what is worked on at a time."""
+    rng = np.random.default_rng(3)
+    sizes = [(3, 2), (5, 4), (20, 10), (1, 1)] + [(4, 4)] * 20
+    data = [rng.integers(0, 256, w * h * 3, dtype=np.uint8).tobytes() for w, h in sizes]
+    widths, heights = (pa.array(side, pa.int32()) for side in zip(*sizes, strict=True))
+    return pa.RecordBatch.from_arrays([pa.array(range(len(sizes))), widths, heights, pa.array(data)], ["id", "width", "height", "data"])
+
+
+def small_steps(monkeypatch) -> list[int]:
+    """Let kernels work on 64 pixels at a time, and note how many they convert at once."""
+    seen, convert = [], px.hsv
+    monkeypatch.setattr(kernels, "PIXELS_AT_ONCE", 64, raising=False)
+    monkeypatch.setattr(px, "hsv", lambda b, g, r: seen.append(len(b)) or convert(b, g, r))
+    return seen
+
+
+def test_planes_are_made_in_small_steps(picture_batch, monkeypatch):
+    steps = small_steps(monkeypatch)
+    rows = pa.Table.from_batches(kernels.hsv_planes_kernel(["id"])([picture_batch])).to_pylist()
+    assert max(steps) <= 64 and [r["id"] for r in rows] == picture_batch.column("id").to_pylist()
+    for row, data in zip(rows, picture_batch.column("data").to_pylist(), strict=True):
+        want = [hsv_one(*data[i : i + 3]) for i in range(0, len(data), 3)]
+        assert list(zip(row["h_plane"], row["s_plane"], row["v_plane"], strict=True)) == want
