@@ -95,30 +95,21 @@ def hsv_pixels_kernel(keys: Sequence[str]):
     """Kernel: rows (keys..., width, height, data) -> one row per pixel (keys..., x, y, h, s, v)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            w = batch.column("width").to_numpy(zero_copy_only=False).astype(np.int64)
-            hgt = batch.column("height").to_numpy(zero_copy_only=False).astype(np.int64)
-            n_px = w * hgt
+        for batch in in_parts(batches):
+            width = batch.column("width").to_numpy(zero_copy_only=False).astype(np.int64)
+            ends = np.cumsum(_pixel_counts(batch))
             flat = _contiguous_pixels(batch, "data").reshape(-1, 3)
-            owner = np.repeat(np.arange(batch.num_rows), n_px)
-            starts = np.repeat(np.cumsum(n_px) - n_px, n_px)
-            pos = np.arange(len(owner)) - starts
-            ww = w[owner]
-            h, s, v = px.hsv(flat[:, 0], flat[:, 1], flat[:, 2])
-            cols = _take(batch, keys, owner)
-            yield pa.RecordBatch.from_arrays(
-                cols
-                + [
-                    pa.array((pos % ww).astype(np.int32)),
-                    pa.array((pos // ww).astype(np.int32)),
-                    pa.array(h.astype(np.int32)),
-                    pa.array(s.astype(np.int32)),
-                    pa.array(v.astype(np.int32)),
-                ],
-                names=list(keys) + ["x", "y", "h", "s", "v"],
-            )
+            # A large image comes alone, and its pixels in several batches.
+            for start in range(0, len(flat), PIXELS_AT_ONCE):
+                part = flat[start : start + PIXELS_AT_ONCE]
+                at = np.arange(start, start + len(part))
+                owner = np.searchsorted(ends, at, side="right")
+                y, x = np.divmod(at - np.concatenate([[0], ends])[owner], width[owner])
+                columns = (x, y, *px.hsv(part[:, 0], part[:, 1], part[:, 2]))
+                yield pa.RecordBatch.from_arrays(
+                    _take(batch, keys, owner) + [pa.array(column.astype(np.int32)) for column in columns],
+                    names=list(keys) + ["x", "y", "h", "s", "v"],
+                )
 
     return run
 

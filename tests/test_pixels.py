@@ -148,3 +148,15 @@ def test_planes_are_made_in_small_steps(picture_batch, monkeypatch):
     for row, data in zip(rows, picture_batch.column("data").to_pylist(), strict=True):
         want = [hsv_one(*data[i : i + 3]) for i in range(0, len(data), 3)]
         assert list(zip(row["h_plane"], row["s_plane"], row["v_plane"], strict=True)) == want
+
+
+def test_pixel_rows_are_made_in_small_steps(picture_batch, monkeypatch):
+    steps = small_steps(monkeypatch)
+    batches = list(kernels.hsv_pixels_kernel(["id"])([picture_batch]))
+    assert max(steps) <= 64 and max(b.num_rows for b in batches) <= 64
+    want = [
+        (r["id"], i % r["width"], i // r["width"], *hsv_one(*r["data"][3 * i : 3 * i + 3]))
+        for r in picture_batch.to_pylist()
+        for i in range(r["width"] * r["height"])
+    ]
+    assert [tuple(r.values()) for r in pa.Table.from_batches(batches).to_pylist()] == want
