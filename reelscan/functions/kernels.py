@@ -91,6 +91,24 @@ def hs_histogram_kernel(keys: Sequence[str], h_bins: int, s_bins: int, with_tota
     return run
 
 
+def packed_histogram_kernel(keys: Sequence[str], h_bins: int, s_bins: int):
+    """Kernel: rows (keys..., width, height, data) -> (keys..., bins, counts), one row per image.
+
+    ``bins`` lists the non-empty bins in ascending order, ``counts`` their pixels.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in in_parts(batches):
+            owner, bins, counts = px.histogram_counts(_contiguous_pixels(batch, "data"), _pixel_counts(batch), h_bins, s_bins)
+            offsets = pa.array(np.searchsorted(owner, np.arange(batch.num_rows + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(k) for k in keys] + [pa.ListArray.from_arrays(offsets, pa.array(column)) for column in (bins, counts)],
+                names=[*keys, "bins", "counts"],
+            )
+
+    return run
+
+
 def hsv_pixels_kernel(keys: Sequence[str]):
     """Kernel: rows (keys..., width, height, data) -> one row per pixel (keys..., x, y, h, s, v)."""
 

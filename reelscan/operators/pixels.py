@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
 from reelscan.functions import kernels
 from reelscan.functions.pixels import H_BINS, S_BINS
@@ -52,6 +51,22 @@ def hs_histograms(
     )
 
 
+def packed_histograms(images: DataFrame, keys: Sequence[str], h_bins: int = H_BINS, s_bins: int = S_BINS) -> DataFrame:
+    """The counts of ``hs_histograms`` as one row (keys..., bins, counts) per image, bins ascending.
+
+    For jobs that sort, join or group whole images: these move one short row per image, not one per bin.
+    """
+    keys = list(keys)
+    lists = [T.StructField("bins", T.ArrayType(T.IntegerType())), T.StructField("counts", T.ArrayType(T.LongType()))]
+    schema = T.StructType(_key_fields(images, keys) + lists)
+    return _inputs(images, keys).mapInArrow(kernels.packed_histogram_kernel(keys, h_bins, s_bins), schema)
+
+
+def bin_rows(packed: DataFrame, keys: Sequence[str], values: str, name: str) -> DataFrame:
+    """One row (keys..., bin, ``name``) per listed bin of packed histograms, taken from their list ``values``."""
+    return packed.select(*keys, F.inline(F.arrays_zip("bins", values))).toDF(*keys, "bin", name)
+
+
 def hsv_pixels(images: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per pixel with its 8-bit hue (0..179), saturation and value."""
     keys = list(keys)
@@ -118,40 +133,30 @@ def fingerprints(images: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def normalize_histograms(histograms: DataFrame, keys: Sequence[str], n_bins: int = H_BINS * S_BINS) -> DataFrame:
-    """Rescale each histogram to [0, 1] over all ``n_bins`` bins, keeping values above 0.
+    """Rescale each packed histogram to [0, 1] over all ``n_bins`` bins: (keys..., bins, shares).
 
     min runs over every bin, so it is 0 whenever some bin is empty; a flat
-    histogram (max = min) maps to zeros and yields no rows.
+    histogram (max = min) maps to zeros and yields no row.
     """
-    keys = list(keys)
-    per_image = Window.partitionBy(*keys)
-    mn = F.when(F.count(F.lit(1)).over(per_image) < n_bins, F.lit(0)).otherwise(F.min("n").over(per_image))
-    mx = F.max("n").over(per_image)
+    mn = F.when(F.size("counts") < n_bins, F.lit(0)).otherwise(F.array_min("counts"))
+    # The range is repeated beside the counts, since a lambda would search it again for each of them.
+    ranges = F.array_repeat(F.struct(F.col("mn"), (F.col("mx") - F.col("mn")).cast("double").alias("width")), F.size("counts"))
     return (
-        histograms.select(*keys, "bin", "n", mn.alias("mn"), mx.alias("mx"))
+        histograms.select(*keys, "bins", "counts", mn.cast("long").alias("mn"), F.array_max("counts").alias("mx"))
         .where(F.col("mx") > F.col("mn"))
-        .select(
-            *keys,
-            "bin",
-            ((F.col("n") - F.col("mn")).cast("double") / (F.col("mx") - F.col("mn")).cast("double")).alias("value"),
-        )
-        .where(F.col("value") > 0)
+        .select(*keys, "bins", F.zip_with("counts", ranges, lambda n, r: (n - r["mn"]).cast("double") / r["width"]).alias("shares"))
     )
 
 
 def dense_histograms(normalized: DataFrame, keys: Sequence[str], n_bins: int = H_BINS * S_BINS) -> DataFrame:
-    """Dense ``array<double>`` of ``n_bins`` values per image, 0.0 for bins without a row.
+    """Dense ``array<double>`` of ``n_bins`` values per image, 0.0 for bins that are not listed.
 
-    The sparse rows of one image (at most ``n_bins``) are gathered into a map and
-    looked up once per bin, so the array is built inside the aggregation's task.
+    Each listed share is followed by the zeros up to the next bin, so that the
+    work grows with the listed bins and no value is searched for.
     """
-    keys = list(keys)
-    return normalized.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_list(F.struct("bin", "value"))).alias("m")
-    ).select(
-        *keys,
-        F.transform(
-            F.sequence(F.lit(0), F.lit(n_bins - 1)),
-            lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(0.0)),
-        ).alias("hist"),
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    following = F.concat(F.slice("bins", F.lit(2), F.size("bins")), F.array(F.lit(n_bins)))
+    filled = F.zip_with(
+        F.arrays_zip("bins", "shares"), following, lambda x, after: F.concat(F.array(x["shares"]), zeros(after - x["bins"] - 1))
     )
+    return normalized.select(*keys, F.concat(zeros(F.col("bins")[0]), F.flatten(filled)).alias("hist"))

@@ -16,6 +16,7 @@ from reelscan.sources.sinks import save_table
 from reelscan.sources.tables import read_table
 from reelscan.sources.versions import save_version
 
+FRAME_KEYS = ["video_id", "frame_no"]
 SAMPLED_KEYS = ["video_id", "slot_start_us", "frame_no", "ts_us"]
 
 
@@ -23,18 +24,25 @@ def probe_hs_histograms(spark: SparkSession, root: str) -> DataFrame:
     return inputs.probe_histograms(spark, root)
 
 
+def _frame_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Packed histograms of every valid frame; repeated frames are dropped after their pixels have become counts."""
+    return pixel_ops.packed_histograms(inputs.valid_pixels(spark, root), FRAME_KEYS).dropDuplicates(FRAME_KEYS)
+
+
+def _normalized_histograms(spark: SparkSession, root: str) -> DataFrame:
+    return pixel_ops.normalize_histograms(_frame_histograms(spark, root), FRAME_KEYS)
+
+
 def frame_hs_histograms(spark: SparkSession, root: str) -> DataFrame:
-    """Histograms of every valid frame; repeated frames are dropped after their pixels have become counts."""
-    hists = pixel_ops.hs_histograms(inputs.valid_pixels(spark, root), ["video_id", "frame_no"])
-    return hists.dropDuplicates(["video_id", "frame_no", "bin"])
+    return pixel_ops.bin_rows(_frame_histograms(spark, root), FRAME_KEYS, "counts", "n")
 
 
 def normalized_histograms(spark: SparkSession, root: str) -> DataFrame:
-    return pixel_ops.normalize_histograms(frame_hs_histograms(spark, root), ["video_id", "frame_no"])
+    return pixel_ops.bin_rows(_normalized_histograms(spark, root), FRAME_KEYS, "shares", "value").where("value > 0")
 
 
 def dense_normalized_histograms(spark: SparkSession, root: str) -> DataFrame:
-    return pixel_ops.dense_histograms(normalized_histograms(spark, root), ["video_id", "frame_no"])
+    return pixel_ops.dense_histograms(_normalized_histograms(spark, root), FRAME_KEYS)
 
 
 def hsv_pixels(spark: SparkSession, root: str) -> DataFrame:

@@ -150,3 +150,20 @@ def test_few_frames_besides_the_sampled_ones_are_scored(spark, mid_root):
     n = sampled.count()
     assert picked.join(sampled, keys, "left_semi").count() == n
     assert n <= picked.count() <= 1.01 * n < inputs.keys(spark, mid_root).count()
+
+
+def test_histograms_are_shuffled_as_one_row_per_frame(spark, small_root, monkeypatch):
+    monkeypatch.setattr(jobs, "save_version", lambda rows, *args, **options: rows)
+    for job in (jobs.dense_normalized_histograms,):
+        shuffled = shuffled_columns(job(spark, small_root))
+        assert shuffled and not any("bin" in columns for columns in shuffled)
+
+
+def test_dense_histograms_hold_the_counts_of_every_bin(spark):
+    from reelscan.operators import pixels as pixel_ops
+
+    rows = [(1, [0, 2, 4], [5, 10, 1]), (2, [3], [7]), (3, [0, 1, 2, 3, 4], [3, 1, 2, 1, 5]), (4, [0, 1, 2, 3, 4], [2] * 5)]
+    packed = spark.createDataFrame(rows, "id long, bins array<int>, counts array<long>")
+    normalized = pixel_ops.normalize_histograms(packed, ["id"], 5)
+    dense = {r.id: r.hist for r in pixel_ops.dense_histograms(normalized, ["id"], 5).collect()}
+    assert dense == {1: [0.5, 0.0, 1.0, 0.0, 0.1], 2: [0.0, 0.0, 0.0, 1.0, 0.0], 3: [0.5, 0.0, 0.25, 0.0, 1.0]}
