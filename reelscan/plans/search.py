@@ -53,10 +53,11 @@ def hsv_planes(spark: SparkSession, root: str) -> DataFrame:
     return pixel_ops.hsv_planes(inputs.clean(spark, root), ["video_id", "frame_no"])
 
 
-def sampled_histograms(spark: SparkSession, root: str, with_totals: bool = False) -> DataFrame:
-    """Histogram rows of the sampled frames, carrying slot and time."""
-    hists = pixel_ops.hs_histograms(inputs.valid_pixels(spark, root), ["video_id", "frame_no"], with_totals=with_totals)
-    return hists.join(inputs.sampled(spark, root), ["video_id", "frame_no"]).dropDuplicates(["video_id", "frame_no", "bin"])
+def sampled_histograms(spark: SparkSession, root: str) -> DataFrame:
+    """Packed histograms of the sampled frames, carrying slot and time; hardly any other frame is counted."""
+    sampled = inputs.sampled(spark, root)
+    pixels = with_keys_of(inputs.valid_pixels(spark, root), sampled, FRAME_KEYS)
+    return pixel_ops.packed_histograms(pixels, FRAME_KEYS).join(sampled, FRAME_KEYS).dropDuplicates(FRAME_KEYS)
 
 
 def _sampled_scores(spark: SparkSession, root: str, probes: DataFrame, all_pairs: bool = False) -> DataFrame:
@@ -71,8 +72,10 @@ def _sampled_scores(spark: SparkSession, root: str, probes: DataFrame, all_pairs
 
 def build_histogram_index(spark: SparkSession, root: str) -> DataFrame:
     """Store the sampled frames' histograms, partitioned by video, so later probe sets skip decoding."""
+    # Each slot is brought together before its histograms become many rows.
+    sampled = sampled_histograms(spark, root).repartition("video_id", "slot_start_us")
     return save_version(
-        sampled_histograms(spark, root).repartition("video_id", "slot_start_us"),
+        pixel_ops.bin_rows(sampled, SAMPLED_KEYS, "counts", "n"),
         job_output(spark, root, "histogram_index"),
         keys=["video_id"],
         partition_by=["video_id"],

@@ -154,7 +154,7 @@ def test_few_frames_besides_the_sampled_ones_are_scored(spark, mid_root):
 
 def test_histograms_are_shuffled_as_one_row_per_frame(spark, small_root, monkeypatch):
     monkeypatch.setattr(jobs, "save_version", lambda rows, *args, **options: rows)
-    for job in (jobs.dense_normalized_histograms,):
+    for job in (jobs.dense_normalized_histograms, jobs.build_histogram_index):
         shuffled = shuffled_columns(job(spark, small_root))
         assert shuffled and not any("bin" in columns for columns in shuffled)
 
