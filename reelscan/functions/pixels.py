@@ -73,9 +73,10 @@ def thumbnails(images: np.ndarray, width: int, height: int, cells: int = THUMB,
     Each output byte is (2 * sum(wx * wy * value) + W*H) div (2*W*H): the exact
     area average rounded half up. Returns uint8 of shape (n, rows, cells, 3).
     """
-    wx = area_weights(width, cells)
-    wy = area_weights(height, rows or cells)
-    acc = np.einsum("yh,nhwc,xw->nyxc", wy, images.astype(np.int64), wx, optimize=True)
+    # Sums are integers below 2**53, which floating-point matrix products give exactly, and much faster.
+    wx = area_weights(width, cells).astype(np.float64)
+    wy = area_weights(height, rows or cells).astype(np.float64)
+    acc = np.einsum("yh,nhwc,xw->nyxc", wy, images.astype(np.float64), wx, optimize=True).astype(np.int64)
     area = width * height
     return ((2 * acc + area) // (2 * area)).astype(np.uint8)
 

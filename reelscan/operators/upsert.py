@@ -39,6 +39,10 @@ def merge_into(
             touched = incoming.select(*partition_by).distinct()
             stored = stored.join(touched, list(partition_by), "left_semi")
         combined = stored.select(*incoming.columns).unionByName(incoming)
+    if partition_by:
+        # Rows of one partition meet in one task, else each task would add a file to every partition. Keys that
+        # include the partition's columns are resolved there too.
+        combined = combined.repartition(*partition_by)
     save_version(resolve(combined), path, partition_by, partition_by)
     if not partition_by:
         drop_superseded(spark, path)
