@@ -286,7 +286,8 @@ def run_search_frames(spark: SparkSession, root: str, max_files: int | None = No
     probe_ids = inputs.readable_probe_ids(probes)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        valid = frame_ops.valid_frames(batch).dropDuplicates(["video_id", "frame_no"])
+        # Repeated frames are dropped by the merge, once their pixels have become counts.
+        valid = frame_ops.valid_frames(batch)
         # Every valid frame is stored under its slot start, whether or not the
         # catalogue has that slot now; slot existence is applied when scoring.
         slotted = valid.withColumn("slot_start_us", timeline.slot_start("ts_us"))
@@ -294,7 +295,7 @@ def run_search_frames(spark: SparkSession, root: str, max_files: int | None = No
         stored = merge_into(
             hists,
             hist_store,
-            lambda df: df.dropDuplicates(["video_id", "frame_no", "bin"]),
+            lambda df: df.dropDuplicates(["video_id", "slot_start_us", "frame_no", "bin"]),
             ["video_id", "slot_start_us"],
         )
         live = timeline.time_slots(catalogue).select("video_id", "slot_start_us")

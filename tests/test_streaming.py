@@ -14,7 +14,7 @@ from reelscan.plans import fingerprints, media, search
 from reelscan.plans.outputs import job_output
 from reelscan.streaming import jobs
 
-from .helpers import TABLES, assert_same_rows
+from .helpers import TABLES, assert_same_rows, shuffled_columns
 
 STREAMED = ("frames", "videos", "clip_requests")
 
@@ -75,6 +75,19 @@ def test_search_keeps_up_with_late_frames(spark, small_root, scratch_dir):
     assert_same_rows(got, search.search_image_by_video(spark, dest).toPandas(), ["query_id", "video_id", "ts_us", "score"])
 
 
+def test_arriving_pixels_become_counts_where_they_are_read(spark, staged, monkeypatch):
+    merged = []
+
+    def stop_at_merge(rows, *args):
+        merged.append(shuffled_columns(rows))
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs, "merge_into", stop_at_merge)
+    with pytest.raises(Exception, match="InterruptedError"):
+        jobs.run_search_frames(spark, staged, max_files=1)
+    assert merged and not any("data" in columns for columns in merged[0])
+
+
 def test_validation_and_requests(spark, small_root, scratch_dir):
     dest = os.path.join(scratch_dir, "in")
     os.makedirs(dest)
