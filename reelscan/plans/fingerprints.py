@@ -359,52 +359,21 @@ def video_pairs_near_footage(spark: SparkSession, root: str, max_distance: int =
     counterpart among b's within ``max_distance`` bits (identical ones
     included), n_near_b likewise; coverage is that count over the video's
     distinct fingerprints, and min_distance the closest pair. Near pairs are
-    found once on distinct hashes with the banded join; videos are attached
-    afterwards, so a scene repeated in many frames adds no pairs.
+    counted where they are found, so a scene that recurs in many videos doesn't
+    send each of its pairs on.
     """
-    per_video = inputs.frame_fingerprints(spark, root).select("video_id", "hash_hex", *WORDS).dropDuplicates(
-        ["video_id", "hash_hex"]
-    )
-    sizes = per_video.groupBy("video_id").agg(F.count(F.lit(1)).alias("n"))
-    near = sim_ops.hash_pairs(per_video, max_distance, 1)
-    same = per_video.select(F.col("hash_hex").alias("hash_a")).distinct().select(
-        "hash_a", F.col("hash_a").alias("hash_b"), F.lit(0).alias("distance")
-    )
-    edges = (
-        near.unionByName(near.select(F.col("hash_b").alias("hash_a"), F.col("hash_a").alias("hash_b"), "distance"))
-        .unionByName(same)
-    )
-    owners = per_video.select("video_id", "hash_hex")
-    directed = (
-        edges.join(owners.select(F.col("hash_hex").alias("hash_a"), F.col("video_id").alias("video_x")), "hash_a")
-        .join(owners.select(F.col("hash_hex").alias("hash_b"), F.col("video_id").alias("video_y")), "hash_b")
-        .where(F.col("video_x") != F.col("video_y"))
-        .groupBy("video_x", "video_y", "hash_a")
-        .agg(F.min("distance").alias("distance"))
-        .groupBy("video_x", "video_y")
-        .agg(F.count(F.lit(1)).alias("n_near"), F.min("distance").alias("min_distance"))
-    )
-    fwd = directed.where(F.col("video_x") < F.col("video_y")).select(
-        F.col("video_x").alias("video_a"), F.col("video_y").alias("video_b"), F.col("n_near").alias("n_near_a"), "min_distance"
-    )
-    back = directed.where(F.col("video_x") > F.col("video_y")).select(
-        F.col("video_y").alias("video_a"), F.col("video_x").alias("video_b"), F.col("n_near").alias("n_near_b")
-    )
-    return (
-        fwd.join(back, ["video_a", "video_b"])
-        .join(sizes.select(F.col("video_id").alias("video_a"), F.col("n").alias("n_a")), "video_a")
-        .join(sizes.select(F.col("video_id").alias("video_b"), F.col("n").alias("n_b")), "video_b")
-        .select(
-            "video_a",
-            "video_b",
-            "n_a",
-            "n_b",
-            "n_near_a",
-            "n_near_b",
-            (F.col("n_near_a") / F.col("n_a")).alias("coverage_a"),
-            (F.col("n_near_b") / F.col("n_b")).alias("coverage_b"),
-            F.col("min_distance").cast("int").alias("min_distance"),
-        )
+    per_video = inputs.frame_fingerprints(spark, root).select("video_id", "hash_hex", *WORDS)
+    near = sim_ops.hash_pairs(per_video, max_distance, 0, between="video_id")
+    return near.select(
+        F.col("video_id_a").alias("video_a"),
+        F.col("video_id_b").alias("video_b"),
+        "n_a",
+        "n_b",
+        "n_near_a",
+        "n_near_b",
+        (F.col("n_near_a") / F.col("n_a")).alias("coverage_a"),
+        (F.col("n_near_b") / F.col("n_b")).alias("coverage_b"),
+        F.col("min_distance").cast("int").alias("min_distance"),
     )
 
 

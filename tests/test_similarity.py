@@ -10,6 +10,8 @@ from reelscan.functions import pixels as px
 from reelscan.operators import similarity
 from reelscan.operators.components import connected_components
 
+from .helpers import shuffled_columns
+
 
 def _hash_rows(bits: np.ndarray) -> list[tuple]:
     packed = px.pack_bits(bits)
@@ -126,3 +128,32 @@ def test_probe_matches_equal_brute_force(spark):
     got = [tuple(r) for r in similarity.probe_matches(fdf, ["video_id", "frame_no"], pdf, len(probes), 15).collect()]
     assert len(got) == len(set(got))
     assert set(got) == expected
+
+
+def test_pairs_between_groups_equal_brute_force(spark):
+    bits = _planted(3, n_base=20, per=4)
+    rows = _hash_rows(bits)
+    rng = np.random.default_rng(4)
+    # Groups share hashes, hold some twice, and one holds more than are compared at once.
+    owned = [(int(g), int(i)) for g, i in zip(rng.integers(-9, 9, 150), rng.integers(0, len(rows), 150), strict=True)]
+    owned += [(50, i) for i in range(0, len(rows), 2)] + owned[:10]
+    df = spark.createDataFrame([(g, *rows[i]) for g, i in owned], "g long, hash_hex string, w0 long, w1 long, w2 long, w3 long")
+    held = {g: np.unique(np.array([bits[i] for x, i in owned if x == g]), axis=0).astype(int) for g, _ in owned}
+    for least, most in ((0, 8), (1, 15)):
+        expected = set()
+        for a, b in itertools.combinations(sorted(held), 2):
+            d = (held[a][:, None] != held[b][None]).sum(axis=2)
+            near = (d >= least) & (d <= most)
+            if near.any():
+                expected.add((a, b, len(held[a]), len(held[b]), int(near.any(1).sum()), int(near.any(0).sum()), int(d[near].min())))
+        got = [tuple(r) for r in similarity.hash_pairs(df, most, least, between="g").collect()]
+        in_blocks = similarity._pairs_between_groups(df, "g", most, least, block_hashes=60, block_groups=5)
+        assert len(got) == len(expected) > 0 and set(got) == expected
+        assert sorted(tuple(r) for r in in_blocks.collect()) == sorted(got)
+
+
+def test_pairs_between_groups_are_counted_where_they_are_found(spark, small_root):
+    from reelscan.plans.fingerprints import video_pairs_near_footage
+
+    shuffles = shuffled_columns(video_pairs_near_footage(spark, small_root))
+    assert shuffles and all("w0" in columns for columns in shuffles)
